@@ -85,29 +85,35 @@ def replace_period(df: DataFrame, target: str, period: dict) -> DataFrame:
     return stored
 
 
-def merge_by_key(batch: DataFrame, target: str, key: str, partition_by: list[str]) -> None:
+def merge_by_key(batch: DataFrame, target: str, keys: str | list[str], partition_by: list[str]) -> None:
     """Merge ``batch`` into the table at ``target``: insert new keys, replace existing ones.
 
-    Only the partitions the batch touches are rewritten (dynamic partition
-    overwrite).  Those partitions are read, the rows whose key arrives again
-    are dropped, the batch is added, and the result is checkpointed before it
-    replaces the partitions it was read from.  A key is assumed to stay in one
-    partition, as a posting stays in its posting period.
+    Keys match NULL-safely, so a NULL key value is a key of its own.  Only
+    the partitions the batch touches are rewritten (dynamic partition
+    overwrite): their current rows are read, rows whose key arrives again are
+    dropped, the batch is added, and the result is checkpointed before it
+    replaces the partitions it was read from.  A key stays in one partition,
+    as a posting stays in its posting period.  Merging the same batch again
+    leaves the same table.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    incoming = batch.dropDuplicates([key])
+    incoming = batch.dropDuplicates(keys)
     current = _existing(spark, target)
     if current is not None:
-        touched = incoming.select(*partition_by).distinct()
-        current = current.join(F.broadcast(touched), partition_by, "left_semi")
-        kept = current.join(incoming.select(key), key, "left_anti")
+        touched = incoming.select(*partition_by).distinct().alias("t")
+        cur = current.alias("c")
+        cur = cur.join(touched, [F.col(f"c.{p}").eqNullSafe(F.col(f"t.{p}")) for p in partition_by], "left_semi")
+        arriving = incoming.select(*keys).alias("i")
+        kept = cur.alias("c").join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys],
+                                   "left_anti")
         merged = kept.select(*incoming.columns).unionByName(incoming)
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(target))
 
 
 def _existing(spark: SparkSession, target: str) -> DataFrame | None:
