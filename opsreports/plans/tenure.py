@@ -75,7 +75,7 @@ def master_tenure_summary(headers: DataFrame, lines: DataFrame, agents: DataFram
     return (rows.join(masters, "agent_id", "left")
             .groupBy("master_id", "activation_month")
             .agg(F.count(F.lit(1)).alias("lines"), F.avg("loa").cast("double").alias("mean_loa"),
-                 F.avg("normalized_loa").cast("double").alias("mean_normalized_loa"),
+                 F.avg(F.col("normalized_loa").cast("double")).alias("mean_normalized_loa"),
                  F.avg((F.col("loa") < F.col("since_activation")).cast("int")).cast("double")
                  .alias("cancelled_share")))
 
