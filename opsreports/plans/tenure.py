@@ -108,17 +108,15 @@ def device_enrichment(lines: DataFrame, phone_lines: DataFrame, cell_lines: Data
 
     Path: phone line on (account, plan id) → cellular line → device unit by
     IMEI → type, and model → maker.  Each link is a left join, so a missing
-    link gives NULLs.  The three catalogue tables hold one row per type,
-    model or maker and are small enough to broadcast; the phone, cellular and
-    unit tables grow with the subscriber base and are joined by shuffle.
+    link gives NULLs.  The catalogues (one row per type, model or maker) are
+    joined to the units first, so each later join carries one row per line;
+    adaptive execution broadcasts whichever side it measures to be small.
     """
-    units = (device_units.join(F.broadcast(device_types.select("type_id", F.col("description")
-                                                               .alias("inventory_type"))), "type_id", "left")
-             .join(F.broadcast(device_models.select("model_id", "maker_id",
-                                                    F.col("model_name").alias("inventory_model"))),
+    units = (device_units.join(device_types.select("type_id", F.col("description").alias("inventory_type")),
+                               "type_id", "left")
+             .join(device_models.select("model_id", "maker_id", F.col("model_name").alias("inventory_model")),
                    "model_id", "left")
-             .join(F.broadcast(device_makers.select("maker_id", F.col("maker_name").alias("inventory_maker"))),
-                   "maker_id", "left")
+             .join(device_makers.select("maker_id", F.col("maker_name").alias("inventory_maker")), "maker_id", "left")
              .select("imei", *DEVICE_COLUMNS))
     handsets = (phone_lines.select(F.col("line_id").alias("plan_id"), "account_id")
                 .join(cell_lines.select(F.col("line_id").alias("plan_id"), "imei"), "plan_id", "left")
