@@ -11,13 +11,17 @@ exist, or form loops.
   with itself, so a chain of length d needs about log2(d) rounds, each a
   shuffle join of one row per agent.  No (ancestor, descendant) pairs are
   ever built; downline sizes are summed level by level over the doubling
-  table.  Each round's result is checkpointed, which cuts the lineage that
-  self-joins would otherwise double every round.
+  table.  Each round's result (one row per agent) is written under the
+  shared checkpoint folder and read back, which cuts the lineage that
+  self-joins would otherwise double every round; the root and downline
+  passes stop as soon as every pointer has arrived.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +71,16 @@ def _rounds(agents: DataFrame) -> int:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize one round as Parquet under the shared checkpoint folder and read it back.
+
+    Each round is one row per agent, so this is one small write; reading it
+    back gives the next round a plan of a single scan instead of a lineage
+    that doubles with every self-join.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "hierarchy", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _pointers(agents: DataFrame) -> DataFrame:
@@ -122,11 +134,15 @@ def agent_root_master(agents: DataFrame) -> DataFrame:
     # Second pass: the loop minimum becomes a root too, then count steps to the root.
     is_root = F.col("terminal") | (in_loop & (F.col("node") == F.col("loop_min")))
     cur = _cut(info.select("node", F.when(is_root, F.col("node")).otherwise(F.col("nxt")).alias("anc"),
-                           F.when(is_root, 0).otherwise(1).alias("depth")))
+                           F.when(is_root, 0).otherwise(1).alias("depth"), is_root.alias("done")))
     for _ in range(rounds):
-        other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
+        if cur.where(~F.col("done")).isEmpty():
+            break
+        other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"),
+                           F.col("done").alias("done2"))
         cur = _cut(cur.join(other, "anc", "left")
-                   .select("node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth")))
+                   .select("node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
+                           F.col("done2").alias("done")))
     return (cur.join(info.select("node", in_loop.alias("in_loop"),
                                  (F.col("end_terminal") & F.col("end_dangling")).alias("dangling")), "node")
             .select(F.col("node").alias("agent_id"), F.col("anc").alias("root_id"),
@@ -164,6 +180,8 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
     cur = _cut(cur.join(child_counts, "node", "left").select(
         "node", "up", F.coalesce("add", F.lit(0)).cast("long").alias("below")))
     for _ in range(rounds):
+        if cur.where(F.col("up").isNotNull()).isEmpty():
+            break
         sums = (cur.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node"))
                 .agg(F.sum("below").alias("add")))
         jump = cur.select(F.col("node").alias("up"), F.col("up").alias("up2"))
