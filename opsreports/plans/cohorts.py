@@ -32,6 +32,7 @@ from opsreports.functions import month_start, ratio4
 from opsreports.functions.exprs import as_date, date_lit
 from opsreports.operators.hierarchy import agent_hierarchy
 from opsreports.operators.reporting_sets import completed
+from opsreports.operators.lookups import lookup
 from opsreports.sources import Tables, distinct_rows, full_refresh
 
 TENANT = "ENTOUCH"
@@ -76,7 +77,7 @@ def submission_cohorts(headers: DataFrame, lines: DataFrame, agents: DataFrame,
             .where(month_start("activated_ts") == F.col("activity_month")))
     rows = distinct_rows(rows, "set_lines")
     masters = agent_hierarchy(agents).select("agent_id", "master_id", "master_name")
-    return (rows.join(masters, "agent_id", "left")
+    return (lookup(rows, masters, "agent_id")
             .groupBy("set_id", "activity_month", "tribal_flag", "state", "master_id")
             .agg(F.min("master_name").alias("master_name"), F.min("agent_class").alias("agent_class"),
                  F.count(F.lit(1)).alias("total_submissions"))
@@ -105,7 +106,7 @@ def passed_counts(response_lines: DataFrame, accounts: DataFrame, agents: DataFr
     return (rows.select(F.col("activity_month").alias("response_month"), "account_id",
                         month_start("activation_date").alias("activation_month"), "tribal_flag", "state")
             .join(owners, "account_id", "left")
-            .join(h, "agent_id", "left")
+            .transform(lambda df: lookup(df, h, "agent_id"))
             .groupBy("response_month", "activation_month", "tribal_flag", "state", "master_id")
             .agg(F.min("agent_class").alias("agent_class"), F.min("master_name").alias("master_name"),
                  F.count(F.lit(1)).alias("total_passed")))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsreports.functions import count_if, in_years, month_start, on_dates, ratio4, sum_if
+from opsreports.operators.lookups import lookup
 from opsreports.sources import Tables, distinct_rows
 
 START = dt.date(2023, 1, 1)
@@ -60,11 +61,12 @@ def returned_abs(measure: str, name: str):
 
 def with_route(lines: DataFrame, orders: DataFrame, column: str) -> DataFrame:
     """Attach ``column`` of the sales order; NULL for NULL or unknown orders."""
-    return lines.join(orders.select("order_id", column), "order_id", "left")
+    return lookup(lines, orders.select("order_id", column), "order_id")
 
 
 def with_supplier(lines: DataFrame, stock: DataFrame) -> DataFrame:
-    return lines.join(stock.select("stock_code", "supplier_id"), "stock_code", "left")
+    """Attach the supplier of the stock code; NULL for NULL or unknown codes."""
+    return lookup(lines, stock.select("stock_code", "supplier_id"), "stock_code")
 
 
 # ---------------------------------------------------------------- reports

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opsreports.functions import count_if, greatest_strict, local_time, month_start, ratio4, ten_minute_bucket
 from opsreports.operators.hierarchy import agent_downline_size, agent_hierarchy, agent_root_master
 from opsreports.operators.reporting_sets import completed, latest_reporting_sets, latest_set_lines
+from opsreports.operators.lookups import lookup
 from opsreports.sources import Tables, distinct_rows
 
 LIFELINE = "LIFELINE"
@@ -67,11 +68,12 @@ def submission_error_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     rows = distinct_rows(lines.select("set_line_id", "set_id", "error_code", "line_type", "activated_ts")
                          .join(F.broadcast(sets.select("set_id")), "set_id", "left_semi"), "set_lines")
     return (rows.join(F.broadcast(sets), "set_id")
-            .groupBy("set_id", "error_code")
-            .agg(F.first("tenant").alias("tenant"), F.first("set_month").alias("activity_month"),
-                 F.first("set_status").alias("set_status"), F.count(F.lit(1)).alias("lines"),
+            .groupBy("set_id", "error_code", "tenant", "set_month", "set_status")
+            .agg(F.count(F.lit(1)).alias("lines"),
                  count_if(_is("line_type", LIFELINE)).alias("lifeline_lines"),
-                 count_if(month_start("activated_ts") == F.col("set_month")).alias("in_month_lines")))
+                 count_if(month_start("activated_ts") == F.col("set_month")).alias("in_month_lines"))
+            .select("set_id", "error_code", "tenant", F.col("set_month").alias("activity_month"), "set_status",
+                    "lines", "lifeline_lines", "in_month_lines"))
 
 
 def attempts_per_bucket(attempts: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def team_enrollments(headers: DataFrame, lines: DataFrame, agents: DataFrame) ->
     """Lifeline enrollments rolled up to master and manager per tenant and activation month."""
     rows = latest_lifeline_lines(headers, lines, "agent_id", "activated_ts", "customer_status")
     h = agent_hierarchy(agents).select("agent_id", "master_id", "manager_id")
-    return (rows.join(h, "agent_id", "left")
+    return (lookup(rows, h, "agent_id")
             .groupBy("tenant", "master_id", "manager_id", month_start("activated_ts").alias("activation_month"))
             .agg(F.count(F.lit(1)).alias("enrollments"), F.count_distinct("agent_id").alias("reps"),
                  count_if(_is("customer_status", ACTIVE)).alias("active")))

@@ -103,3 +103,16 @@ def test_days_remaining_formula(spark, days):
     got = [r.n for r in df.select(working_days_remaining(F.col("d"), deadline, 3).alias("n")).collect()]
     want = [(deadline - d).days + 1 - 2 * _sundays(d, deadline) - (1 if d.weekday() >= 5 else 0) - 3 for d in days]
     assert got == want
+
+
+def test_join_strategy_changes_nothing(spark, odd):
+    from tests.jobs import job
+    names = ["route_returns", "vendor_returns", "team_enrollments", "agent_scorecard"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        default = {n: sorted(map(str, job(n)(spark, odd).collect())) for n in names}
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = {n: sorted(map(str, job(n)(spark, odd).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert default == shuffled
