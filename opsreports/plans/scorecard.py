@@ -352,7 +352,10 @@ def store_scorecard(scorecard: DataFrame, target: str, as_of=AS_OF) -> DataFrame
     its own period, and an empty result clears it.  Returns the stored rows.
     """
     period = reporting_period(as_of)
-    stored = replace_period(scorecard, target, {"period_start": period.start, "period_end": period.end})
+    # Files of a period are written in report order: tenant, master, manager and rep, NULLs first.
+    ordered = scorecard.sortWithinPartitions(*[F.asc_nulls_first(c) for c in
+                                               ("tenant", "master_name", "manager_name", "rep_name")])
+    stored = replace_period(ordered, target, {"period_start": period.start, "period_end": period.end})
     return stored.select(*SCORECARD_COLUMNS)
 
 

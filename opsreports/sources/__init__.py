@@ -1,10 +1,10 @@
 """Input tables (schemas, checked loads, copy keys) and report table sinks."""
 
 from opsreports.sources.tables import (COPY_KEYS, SCHEMAS, SchemaMismatch, Tables, check_schema,
-                                       distinct_rows, read_table, table_path)
+                                       distinct_rows, read_table, register_views, table_path)
 
 __all__ = ["COPY_KEYS", "SCHEMAS", "SchemaMismatch", "Tables", "check_schema", "distinct_rows",
-           "read_table", "table_path"]
+           "read_table", "register_views", "table_path"]
 
 from opsreports.sources.sinks import append_rows, full_refresh, merge_by_key, replace_period
 

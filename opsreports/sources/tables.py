@@ -133,6 +133,15 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.distinct()
 
 
+def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Register the input tables of ``data_dir`` as temporary views for SQL users; returns their names."""
+    registered = []
+    for name in names or SCHEMAS:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
 class Tables:
     """Lazy access to the input tables of one data folder."""
 

@@ -118,3 +118,20 @@ def test_invalid_zip_and_header_mismatch_rules(spark):
     assert {r.set_line_id: r.rule for r in bad.collect()} == {2: "bad_zip", 3: "bad_zip", 4: "bad_zip",
                                                               5: "unknown_set", 6: "header_mismatch",
                                                               7: "unknown_account"}
+
+
+def test_update_from_and_fill_missing(spark):
+    from opsreports.operators.relational import fill_missing, update_from
+    target = spark.createDataFrame([(1, "A", 5), (2, "A", 6), (3, "B", 7), (4, "A", None)], "k long, t string, v long")
+    source = spark.createDataFrame([(1, 50), (3, 70)], "k long, v long")
+    got = {r.k: r.v for r in update_from(target, source, ["k"], ["v"], F.col("t") == "A").collect()}
+    assert got == {1: 50, 2: None, 3: 7, 4: None}
+    filled = {r.k: r.v for r in fill_missing(target, ["v"]).collect()}
+    assert filled[4] == 0 and filled[1] == 5
+
+
+def test_register_views(spark, sf0001):
+    from opsreports.sources import register_views
+    names = register_views(spark, sf0001, ["bins", "count_history"])
+    assert names == ["bins", "count_history"]
+    assert spark.sql("SELECT COUNT(*) FROM bins b JOIN count_history c USING (bin_code)").first()[0] > 0
