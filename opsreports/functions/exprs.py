@@ -102,20 +102,26 @@ def count_if(cond: Column) -> Column:
 def ratio4(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to 4 decimals; NULL when ``den`` is 0 or NULL.
 
-    Both sides are cast to ``decimal(28, 2)`` first: a narrow divisor leaves
-    ten exact decimals before the final rounding, so nothing is rounded twice
-    at the fourth place.  Counts fit, since a count is below 10**26.
+    Both sides are narrowed to ``decimal(20, 2)`` (money and counts below
+    10**18), which makes Spark keep 18 decimals in the quotient.  A ratio of
+    two such numbers cannot lie within 5e-19 of a rounding boundary without
+    sitting on it, so the single rounding to 4 places is exact.
     """
-    n = num.cast("decimal(28,2)")
-    d = den.cast("decimal(28,2)")
+    n = num.cast("decimal(20,2)")
+    d = den.cast("decimal(20,2)")
     return F.when(d != 0, F.round(n / d, 4)).cast(RATE)
 
 
 def percent_text(num: Column, den: Column) -> Column:
-    """100 × num / den rounded half away from zero to 2 decimals, as text with ``%``."""
-    n = num.cast("decimal(28,4)")
-    d = den.cast("decimal(28,4)")
-    pct = F.round((n * 100) / d, 2).cast("decimal(38,2)")
+    """100 × num / den rounded half away from zero to 2 decimals, as text with ``%``.
+
+    Rounding the ratio to 4 places and scaling by 100 equals rounding the
+    percentage to 2; the operands are narrowed to ``decimal(20, 4)`` so the
+    quotient keeps 18 decimals and the rounding is exact.
+    """
+    n = num.cast("decimal(20,4)")
+    d = den.cast("decimal(20,4)")
+    pct = (F.round(n / d, 4) * 100).cast("decimal(38,2)")
     return F.when(d != 0, F.concat(pct.cast("string"), F.lit("%")))
 
 

@@ -140,6 +140,20 @@ def cohort_active_rate(active_counts: DataFrame) -> DataFrame:
         "active_rate", ratio4(F.coalesce(F.col("total_passed"), F.lit(0)), F.col("total_submissions")))
 
 
+def retention_curve(active_counts: DataFrame) -> DataFrame:
+    """Passed share of the submitted lines by months since submission, over all cohorts.
+
+    Responses before a cohort's month are left out; a cohort without passed
+    lines in a response counts 0 passed.
+    """
+    since = F.months_between("response_month", "cohort_month").cast("int")
+    rows = active_counts.where(F.col("response_month") >= F.col("cohort_month")).withColumn("months_since", since)
+    return (rows.groupBy("months_since")
+            .agg(F.count(F.lit(1)).alias("cohorts"), F.sum("total_submissions").alias("submitted"),
+                 F.sum(F.coalesce("total_passed", F.lit(0))).alias("passed"))
+            .withColumn("retention", ratio4(F.col("passed"), F.col("submitted"))))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 

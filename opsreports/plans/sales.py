@@ -266,6 +266,27 @@ def approx_route_customers(moves: DataFrame, orders: DataFrame, rsd: float = 0.0
                  F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers")))
 
 
+def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int = 4) -> DataFrame:
+    """Per route code and week: invoiced and returned value, return share, and a flag for unusual weeks.
+
+    A week (starting Monday) is flagged when its return share exceeds the
+    mean share of the route's previous ``weeks_back`` weeks with sales.  The
+    window runs over one row per route and week, so even the busiest route
+    contributes only as many rows as it has weeks.
+    """
+    lines = clean_moves(moves, "txn_ts", "order_id", "doc_type", "invoice_value")
+    weekly = (with_route(lines, orders, "route_code")
+              .groupBy("route_code", F.next_day(F.date_sub(F.to_date("txn_ts"), 7), "Mon").alias("week"))
+              .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
+                   returned_abs("invoice_value", "returned"))
+              .withColumn("return_share", ratio4(F.col("returned"), F.col("invoiced"))))
+    before = Window.partitionBy("route_code").orderBy("week").rowsBetween(-int(weeks_back), -1)
+    trailing = F.avg("return_share").over(before)
+    return weekly.select("route_code", "week", "invoiced", "returned", "return_share",
+                         F.round(trailing, 4).cast("decimal(18,4)").alias("trailing_share"),
+                         F.coalesce(F.col("return_share") > trailing, F.lit(False)).alias("hotspot"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -328,6 +349,11 @@ def customer_monthly_return_trend_job(spark: SparkSession, data_dir: str) -> Dat
     return customer_monthly_return_trend(Tables(spark, data_dir).sales_moves)
 
 
+def route_return_hotspots_job(spark: SparkSession, data_dir: str, weeks_back: int = 4) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return route_return_hotspots(t.sales_moves, t.sales_orders, weeks_back)
+
+
 def approx_route_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return approx_route_customers(t.sales_moves, t.sales_orders)

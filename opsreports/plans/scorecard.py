@@ -345,6 +345,29 @@ def agent_scorecard(t: Tables, as_of=AS_OF, run_ts: dt.datetime | None = None,
     return joined.select(*[metrics[c].alias(c) if c in metrics else F.col(c) for c in SCORECARD_COLUMNS])
 
 
+TREND_METRICS = ["total_enrollments", "cancelled_order_pct", "active_past_90day_pct", "after_hours_orders",
+                 "attempts_above_velocity"]
+
+
+def agent_scorecard_trend(t: Tables, as_of=AS_OF, metrics=TREND_METRICS,
+                          rules: ScorecardRules = ScorecardRules()) -> DataFrame:
+    """Per roster row of this week: chosen metrics this week, the week before, and the change.
+
+    The previous week is the scorecard of ``as_of - 7 days``; rows match on
+    (tenant, login, agent), NULLs matching NULLs.  A row absent last week has
+    NULL previous values.
+    """
+    now = agent_scorecard(t, as_of, rules=rules).alias("n")
+    before = agent_scorecard(t, as_date(as_of) - dt.timedelta(days=7), rules=rules).alias("b")
+    keys = ["tenant", "agent_login", "agent_id"]
+    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    cols = [F.col(f"n.{c}").alias(c) for c in ["period_start", "period_end", *keys, "rep_name", "master_name"]]
+    for m in metrics:
+        cols += [F.col(f"n.{m}").alias(m), F.col(f"b.{m}").alias(f"prev_{m}"),
+                 (F.col(f"n.{m}") - F.col(f"b.{m}")).alias(f"{m}_change")]
+    return now.join(before, cond, "left").select(*cols)
+
+
 def store_scorecard(scorecard: DataFrame, target: str, as_of=AS_OF) -> DataFrame:
     """Write one period of the scorecard table at ``target``; other periods are kept.
 
@@ -443,6 +466,10 @@ def attempts_above_velocity_job(spark: SparkSession, data_dir: str, as_of=AS_OF)
     return velocity_by_login(rows)
 
 
+def agent_scorecard_trend_job(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return agent_scorecard_trend(Tables(spark, data_dir), as_of)
+
+
 def agent_scorecard_job(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts: dt.datetime | None = None,
                         target: str | None = None) -> DataFrame:
     """Compute the scorecard of one period; with ``target``, store it there and return the stored period."""

@@ -224,6 +224,22 @@ def heavy_hitter_logins(attempts: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_attempts") >= F.lit(float(share)) * total)
 
 
+def dmd_override_effect(attempts: DataFrame) -> DataFrame:
+    """Per login and month: DMD failure share of attempts with and without an override flag."""
+    rows = distinct_rows(attempts.where(F.col("agent_login").isNotNull())
+                         .select("attempt_id", "agent_login", "order_date", "status", "dmd_override"),
+                         "order_attempts")
+    over = _is("dmd_override", "Y")
+    fail = _is("status", DMD_FAILURE)
+    counts = (rows.groupBy("agent_login", month_start("order_date").alias("month"))
+              .agg(count_if(over).alias("overridden"), count_if(over & fail).alias("overridden_failures"),
+                   count_if(~F.coalesce(over, F.lit(False))).alias("plain"),
+                   count_if(~F.coalesce(over, F.lit(False)) & fail).alias("plain_failures")))
+    return counts.select("agent_login", "month", "overridden", "plain",
+                         ratio4(F.col("overridden_failures"), F.col("overridden")).alias("overridden_failure_rate"),
+                         ratio4(F.col("plain_failures"), F.col("plain")).alias("plain_failure_rate"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -306,5 +322,9 @@ def approx_distinct_addresses_per_agent_job(spark: SparkSession, data_dir: str)
     return approx_distinct_addresses_per_agent(t.set_headers, t.set_lines)
 
 
+def dmd_override_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dmd_override_effect(Tables(spark, data_dir).order_attempts)
+
+
 def heavy_hitter_logins_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitter_logins(Tables(spark, data_dir).order_attempts)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsreports.functions import (count_if, in_months_of_year, month_start, percent_text, ratio4,
@@ -244,6 +244,36 @@ def zone_net_adjustments(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months
                     (F.col("gains") + F.col("losses")).cast("decimal(38,4)").alias("net"), "unvalued_lines"))
 
 
+def campaign_forecast(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS,
+                      deadline=DEADLINE, days_off: int = DAYS_OFF, pace_days: int = 5) -> DataFrame:
+    """Per campaign date: eligible bins covered so far, bins left, and when the recent pace would finish.
+
+    A bin is covered on the first campaign date it is counted.  The pace is
+    the mean number of newly covered bins over the last ``pace_days`` count
+    dates; ``days_to_finish`` divides the bins left by it (rounded up).  The
+    running figures are windows over one row per count date, a series bounded
+    by the calendar, so they need no partitioning key.
+    """
+    rows = campaign_rows(bins, counts, as_of, months).withColumn("count_date", F.to_date("counted_ts"))
+    first = rows.groupBy("bin_code").agg(F.min("count_date").alias("count_date"))
+    dates = rows.select("count_date").distinct()
+    new = first.groupBy("count_date").agg(F.count(F.lit(1)).alias("new_bins"))
+    total_bins = eligible_bins(bins).agg(F.count(F.lit(1))).scalar()
+    upto = Window.orderBy("count_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = Window.orderBy("count_date").rowsBetween(-(int(pace_days) - 1), Window.currentRow)
+    daily = (dates.join(new, "count_date", "left")
+             .select("count_date", F.coalesce("new_bins", F.lit(0)).alias("new_bins"))
+             .withColumn("bins_covered", F.sum("new_bins").over(upto))
+             .withColumn("pace", F.avg("new_bins").over(recent)))
+    left = total_bins - F.col("bins_covered")
+    finish = F.when(F.col("pace") > 0, F.ceil(left / F.col("pace")))
+    remaining = working_days_remaining(F.col("count_date"), deadline, days_off)
+    return daily.select("count_date", "new_bins", "bins_covered", left.alias("bins_left"),
+                        F.round(F.col("pace"), 2).cast("decimal(12,2)").alias("recent_pace"),
+                        finish.cast("long").alias("days_to_finish"), remaining.alias("days_remaining"),
+                        (F.coalesce(finish <= remaining, F.lit(False)) | (left <= 0)).alias("on_track"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -293,6 +323,12 @@ def wms_erp_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wms_erp_mismatch(t.bins, t.count_history)
 
 
+def campaign_forecast_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS,
+                          deadline=DEADLINE) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return campaign_forecast(t.bins, t.count_history, as_of, months, deadline)
+
+
 def zone_net_adjustments_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS) -> DataFrame:
     t = Tables(spark, data_dir)
     return zone_net_adjustments(t.bins, t.count_history, as_of, months)

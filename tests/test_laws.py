@@ -116,3 +116,15 @@ def test_join_strategy_changes_nothing(spark, odd):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert default == shuffled
+
+
+def test_scorecard_trend_repeats_this_weeks_scorecard(spark, odd):
+    t = Tables(spark, odd)
+    trend = scorecard.agent_scorecard_trend(t)
+    card = scorecard.agent_scorecard(t)
+    cols = ["tenant", "agent_login", "agent_id"] + scorecard.TREND_METRICS
+    assert trend.select(*cols).exceptAll(card.select(*cols)).count() == 0
+    assert card.select(*cols).exceptAll(trend.select(*cols)).count() == 0
+    bad = trend.where(F.col("prev_total_enrollments").isNotNull()
+                      & (F.col("total_enrollments_change") != F.col("total_enrollments") - F.col("prev_total_enrollments")))
+    assert bad.count() == 0

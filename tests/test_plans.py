@@ -19,7 +19,8 @@ BATCH_REPORTS = [
     "attempts_per_bucket", "local_hour_attempt_profile", "login_agent_map", "team_enrollments", "usage_lag_profile",
     "shared_address_lines", "reporting_set_changes", "accounts_with_multiple_orders",
     "approx_distinct_addresses_per_agent", "heavy_hitter_logins", "submission_cohorts", "line_tenure",
-    "master_tenure_summary", "approx_tenure_quantiles"]
+    "master_tenure_summary", "approx_tenure_quantiles", "campaign_forecast", "route_return_hotspots",
+    "dmd_override_effect", "agent_scorecard_trend"]
 
 
 def plan(spark, df) -> str:
