@@ -41,12 +41,18 @@ def is_credit():
     return F.col("doc_type") == "C"
 
 
-def clean_moves(moves: DataFrame, *columns: str, where=None) -> DataFrame:
-    """In-scope sales lines, one per ``move_id``, with only ``columns`` kept."""
+def clean_moves(moves: DataFrame, *columns: str, where=None, unique: bool = False) -> DataFrame:
+    """In-scope sales lines, one per ``move_id``, with only ``columns`` kept.
+
+    ``unique`` says ``moves`` already holds one row per ``move_id`` (the
+    merged table of :mod:`opsreports.plans.loads`); the de-duplication
+    shuffle is then skipped.
+    """
     if where is not None:
         moves = moves.where(where)
     keep = list(dict.fromkeys(("move_id",) + columns))
-    return distinct_rows(moves.select(*keep), "sales_moves")
+    moves = moves.select(*keep)
+    return moves if unique else distinct_rows(moves, "sales_moves")
 
 
 def document_split(measure: str, invoice_name: str, credit_name: str) -> list:
@@ -73,7 +79,7 @@ def with_supplier(lines: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def customer_returns(moves: DataFrame, customers: DataFrame, start=START, end=END,
-                     salesperson: str | None = None) -> DataFrame:
+                     salesperson: str | None = None, unique: bool = False) -> DataFrame:
     """Invoiced and credited value per period, customer, day and salesperson.
 
     ``salesperson`` filters exactly (case and blanks count) unless it is NULL
@@ -83,7 +89,7 @@ def customer_returns(moves: DataFrame, customers: DataFrame, start=START, end=EN
     if salesperson is not None and salesperson != "":
         cond = cond & (F.col("salesperson") == F.lit(salesperson))
     lines = clean_moves(moves, "txn_year", "txn_month", "customer_id", "txn_ts", "salesperson",
-                        "doc_type", "invoice_value", where=cond)
+                        "doc_type", "invoice_value", where=cond, unique=unique)
     agg = (lines.withColumn("txn_date", F.to_date("txn_ts"))
            .groupBy("txn_year", "txn_month", "customer_id", "txn_date", "salesperson")
            .agg(*document_split("invoice_value", "invoices", "credits")))
@@ -93,10 +99,10 @@ def customer_returns(moves: DataFrame, customers: DataFrame, start=START, end=EN
                     "invoices", "credits"))
 
 
-def route_returns(moves: DataFrame, orders: DataFrame, start=START, end=END) -> DataFrame:
+def route_returns(moves: DataFrame, orders: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Invoiced and credited value per period, route text and posting time."""
     lines = clean_moves(moves, "txn_year", "txn_month", "txn_ts", "order_id", "doc_type",
-                        "invoice_value", where=on_dates("txn_ts", start, end))
+                        "invoice_value", where=on_dates("txn_ts", start, end), unique=unique)
     return (with_route(lines, orders, "route_text")
             .groupBy("txn_year", "txn_month", "route_text", "txn_ts")
             .agg(*document_split("invoice_value", "invoices", "credits"))
@@ -104,7 +110,7 @@ def route_returns(moves: DataFrame, orders: DataFrame, start=START, end=END) ->
                     F.to_date("txn_ts").alias("txn_date"), "invoices", "credits"))
 
 
-def vendor_returns(moves: DataFrame, stock: DataFrame, start=START, end=END) -> DataFrame:
+def vendor_returns(moves: DataFrame, stock: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Units and value sold and returned per supplier and day.
 
     Lines are first summed per (stock code, day), which shrinks the join
@@ -112,7 +118,7 @@ def vendor_returns(moves: DataFrame, stock: DataFrame, start=START, end=END) ->
     supplier.  Decimal sums are exact, so the two steps equal one.
     """
     lines = clean_moves(moves, "stock_code", "txn_ts", "doc_type", "invoice_qty", "invoice_value",
-                        where=on_dates("txn_ts", start, end))
+                        where=on_dates("txn_ts", start, end), unique=unique)
     per_code = (lines.withColumn("txn_date", F.to_date("txn_ts"))
                 .groupBy("stock_code", "txn_date")
                 .agg(sum_if(is_invoice(), "invoice_qty").alias("units_sold"),
@@ -127,10 +133,10 @@ def vendor_returns(moves: DataFrame, stock: DataFrame, start=START, end=END) ->
                  F.sum("total_returned").cast("decimal(28,2)").alias("total_returned")))
 
 
-def daily_route_sales(moves: DataFrame, orders: DataFrame, years=YEARS) -> DataFrame:
+def daily_route_sales(moves: DataFrame, orders: DataFrame, years=YEARS, unique: bool = False) -> DataFrame:
     """Net, gross, cost and returns per route code and posting time in the chosen calendar years."""
     lines = clean_moves(moves, "txn_ts", "order_id", "doc_type", "invoice_value", "cost_value",
-                        where=in_years("txn_ts", years))
+                        where=in_years("txn_ts", years), unique=unique)
     return (with_route(lines, orders, "route_code")
             .groupBy("route_code", "txn_ts")
             .agg(F.sum("invoice_value").alias("net_sales"),
@@ -141,10 +147,10 @@ def daily_route_sales(moves: DataFrame, orders: DataFrame, years=YEARS) -> DataF
                     "gross_sales", "cost", "returns"))
 
 
-def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START, end=END) -> DataFrame:
+def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Share of invoiced value each customer returned over the date range."""
     lines = clean_moves(moves, "customer_id", "doc_type", "invoice_value",
-                        where=on_dates("txn_ts", start, end))
+                        where=on_dates("txn_ts", start, end), unique=unique)
     agg = (lines.groupBy("customer_id")
            .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
                 returned_abs("invoice_value", "returned")))
@@ -153,10 +159,10 @@ def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START,
                     ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate")))
 
 
-def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=END) -> DataFrame:
+def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Share of invoiced value returned per delivery route code."""
     lines = clean_moves(moves, "order_id", "doc_type", "invoice_value",
-                        where=on_dates("txn_ts", start, end))
+                        where=on_dates("txn_ts", start, end), unique=unique)
     return (with_route(lines, orders, "route_code")
             .groupBy("route_code")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -166,10 +172,10 @@ def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=E
                     ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate")))
 
 
-def return_rate_by_vendor(moves: DataFrame, stock: DataFrame, start=START, end=END) -> DataFrame:
+def return_rate_by_vendor(moves: DataFrame, stock: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Share of sold value returned per supplier, summed per stock code before the lookup."""
     lines = clean_moves(moves, "stock_code", "doc_type", "invoice_qty", "invoice_value",
-                        where=on_dates("txn_ts", start, end))
+                        where=on_dates("txn_ts", start, end), unique=unique)
     per_code = (lines.groupBy("stock_code")
                 .agg(sum_if(is_invoice(), "invoice_value").alias("gross_sales"),
                      sum_if(is_credit(), "invoice_value").alias("credit_value"),
@@ -184,14 +190,14 @@ def return_rate_by_vendor(moves: DataFrame, stock: DataFrame, start=START, end=E
 
 
 def top_returning_customers(moves: DataFrame, customers: DataFrame, start=START, end=END,
-                            k: int = 20) -> DataFrame:
+                            k: int = 20, unique: bool = False) -> DataFrame:
     """The ``k`` customers that returned the most value, ties to the smaller id.
 
     The ranking is a distributed top-k (each task keeps its best ``k``); only
     those ``k`` rows meet in one place to be numbered.
     """
     lines = clean_moves(moves, "customer_id", "doc_type", "invoice_value",
-                        where=on_dates("txn_ts", start, end) & F.col("customer_id").isNotNull())
+                        where=on_dates("txn_ts", start, end) & F.col("customer_id").isNotNull(), unique=unique)
     agg = (lines.groupBy("customer_id")
            .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
                 returned_abs("invoice_value", "returned")))
@@ -202,10 +208,10 @@ def top_returning_customers(moves: DataFrame, customers: DataFrame, start=START,
                     "returned", ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate")))
 
 
-def salesperson_returns(moves: DataFrame, start=START, end=END) -> DataFrame:
+def salesperson_returns(moves: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
     """Invoiced, returned, return rate and customers served per salesperson as stored."""
     lines = clean_moves(moves, "salesperson", "customer_id", "doc_type", "invoice_value",
-                        where=on_dates("txn_ts", start, end))
+                        where=on_dates("txn_ts", start, end), unique=unique)
     return (lines.groupBy("salesperson")
             .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
                  returned_abs("invoice_value", "returned"),
@@ -214,9 +220,9 @@ def salesperson_returns(moves: DataFrame, start=START, end=END) -> DataFrame:
                     ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate"), "customers"))
 
 
-def stock_code_returns(moves: DataFrame) -> DataFrame:
+def stock_code_returns(moves: DataFrame, unique: bool = False) -> DataFrame:
     """Units sold and returned per stock code and calendar month over all lines."""
-    lines = clean_moves(moves, "stock_code", "txn_ts", "doc_type", "invoice_qty")
+    lines = clean_moves(moves, "stock_code", "txn_ts", "doc_type", "invoice_qty", unique=unique)
     return (lines.withColumn("month", month_start("txn_ts"))
             .groupBy("stock_code", "month")
             .agg(sum_if(is_invoice(), "invoice_qty").alias("units_sold"),
@@ -225,9 +231,9 @@ def stock_code_returns(moves: DataFrame) -> DataFrame:
                     ratio4(F.col("units_returned"), F.col("units_sold")).alias("unit_return_rate")))
 
 
-def route_monthly_margin(moves: DataFrame, orders: DataFrame) -> DataFrame:
+def route_monthly_margin(moves: DataFrame, orders: DataFrame, unique: bool = False) -> DataFrame:
     """Net sales, cost and gross margin per route code and calendar month."""
-    lines = clean_moves(moves, "txn_ts", "order_id", "invoice_value", "cost_value")
+    lines = clean_moves(moves, "txn_ts", "order_id", "invoice_value", "cost_value", unique=unique)
     return (with_route(lines, orders, "route_code")
             .withColumn("month", month_start("txn_ts"))
             .groupBy("route_code", "month")
@@ -239,14 +245,14 @@ def route_monthly_margin(moves: DataFrame, orders: DataFrame) -> DataFrame:
                     ratio4(F.col("margin"), F.col("net_sales")).alias("margin_pct"), "costless_lines"))
 
 
-def customer_monthly_return_trend(moves: DataFrame) -> DataFrame:
+def customer_monthly_return_trend(moves: DataFrame, unique: bool = False) -> DataFrame:
     """Per customer and posting period: invoiced, returned, rate and change from the previous period.
 
     The window runs over one row per (customer, period) after aggregation, so
     even the largest customer contributes only as many rows as it has periods.
     """
     lines = clean_moves(moves, "customer_id", "txn_year", "txn_month", "doc_type", "invoice_value",
-                        where=F.col("customer_id").isNotNull())
+                        where=F.col("customer_id").isNotNull(), unique=unique)
     agg = (lines.groupBy("customer_id", "txn_year", "txn_month")
            .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
                 returned_abs("invoice_value", "returned"))
@@ -256,9 +262,9 @@ def customer_monthly_return_trend(moves: DataFrame) -> DataFrame:
                       (F.col("return_rate") - F.lag("return_rate").over(prev)).alias("rate_change"))
 
 
-def approx_route_customers(moves: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_route_customers(moves: DataFrame, orders: DataFrame, rsd: float = 0.01, unique: bool = False) -> DataFrame:
     """Lines and approximate distinct customers per route code and month (HyperLogLog++)."""
-    lines = clean_moves(moves, "txn_ts", "order_id", "customer_id")
+    lines = clean_moves(moves, "txn_ts", "order_id", "customer_id", unique=unique)
     return (with_route(lines, orders, "route_code")
             .withColumn("month", month_start("txn_ts"))
             .groupBy("route_code", "month")
@@ -266,7 +272,7 @@ def approx_route_customers(moves: DataFrame, orders: DataFrame, rsd: float = 0.0
                  F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers")))
 
 
-def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int = 4) -> DataFrame:
+def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int = 4, unique: bool = False) -> DataFrame:
     """Per route code and week: invoiced and returned value, return share, and a flag for unusual weeks.
 
     A week (starting Monday) is flagged when its return share exceeds the
@@ -274,7 +280,7 @@ def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int =
     window runs over one row per route and week, so even the busiest route
     contributes only as many rows as it has weeks.
     """
-    lines = clean_moves(moves, "txn_ts", "order_id", "doc_type", "invoice_value")
+    lines = clean_moves(moves, "txn_ts", "order_id", "doc_type", "invoice_value", unique=unique)
     weekly = (with_route(lines, orders, "route_code")
               .groupBy("route_code", F.next_day(F.date_sub(F.to_date("txn_ts"), 7), "Mon").alias("week"))
               .agg(sum_if(is_invoice(), "invoice_value").alias("invoiced"),
@@ -288,72 +294,108 @@ def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int =
 
 
 # ---------------------------------------------------------------- jobs over a data folder
+#
+# Every job reads the raw ``sales_moves`` feed of ``data_dir`` and drops re-sent
+# copies itself.  With ``clean_table`` (the merged table kept by
+# :func:`opsreports.plans.loads.upsert_sales_moves`) it reads that instead and
+# skips the de-duplication shuffle, the largest one of every sales report.
+
+
+def moves_of(t: Tables, clean_table: str | None) -> tuple[DataFrame, bool]:
+    """The sales lines to report on and whether they are already one per ``move_id``."""
+    if clean_table is None:
+        return t.sales_moves, False
+    from opsreports.plans.loads import read_clean_sales_moves
+    return read_clean_sales_moves(t.spark, clean_table), True
 
 
 def customer_returns_job(spark: SparkSession, data_dir: str, start=START, end=END,
-                         salesperson: str | None = None) -> DataFrame:
+                         salesperson: str | None = None, clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return customer_returns(t.sales_moves, t.trade_customers, start, end, salesperson)
+    moves, unique = moves_of(t, clean_table)
+    return customer_returns(moves, t.trade_customers, start, end, salesperson, unique=unique)
 
 
-def route_returns_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def route_returns_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                      clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return route_returns(t.sales_moves, t.sales_orders, start, end)
+    moves, unique = moves_of(t, clean_table)
+    return route_returns(moves, t.sales_orders, start, end, unique=unique)
 
 
-def vendor_returns_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def vendor_returns_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                       clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return vendor_returns(t.sales_moves, t.stock_master, start, end)
+    moves, unique = moves_of(t, clean_table)
+    return vendor_returns(moves, t.stock_master, start, end, unique=unique)
 
 
-def daily_route_sales_job(spark: SparkSession, data_dir: str, years=YEARS) -> DataFrame:
+def daily_route_sales_job(spark: SparkSession, data_dir: str, years=YEARS,
+                          clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return daily_route_sales(t.sales_moves, t.sales_orders, years)
+    moves, unique = moves_of(t, clean_table)
+    return daily_route_sales(moves, t.sales_orders, years, unique=unique)
 
 
-def return_rate_by_customer_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def return_rate_by_customer_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                                clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return return_rate_by_customer(t.sales_moves, t.trade_customers, start, end)
+    moves, unique = moves_of(t, clean_table)
+    return return_rate_by_customer(moves, t.trade_customers, start, end, unique=unique)
 
 
-def return_rate_by_route_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def return_rate_by_route_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                             clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return return_rate_by_route(t.sales_moves, t.sales_orders, start, end)
+    moves, unique = moves_of(t, clean_table)
+    return return_rate_by_route(moves, t.sales_orders, start, end, unique=unique)
 
 
-def return_rate_by_vendor_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
+def return_rate_by_vendor_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                              clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return return_rate_by_vendor(t.sales_moves, t.stock_master, start, end)
+    moves, unique = moves_of(t, clean_table)
+    return return_rate_by_vendor(moves, t.stock_master, start, end, unique=unique)
 
 
-def top_returning_customers_job(spark: SparkSession, data_dir: str, start=START, end=END,
-                                k: int = 20) -> DataFrame:
+def top_returning_customers_job(spark: SparkSession, data_dir: str, start=START, end=END, k: int = 20,
+                                clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return top_returning_customers(t.sales_moves, t.trade_customers, start, end, k)
+    moves, unique = moves_of(t, clean_table)
+    return top_returning_customers(moves, t.trade_customers, start, end, k, unique=unique)
 
 
-def salesperson_returns_job(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
-    return salesperson_returns(Tables(spark, data_dir).sales_moves, start, end)
+def salesperson_returns_job(spark: SparkSession, data_dir: str, start=START, end=END,
+                            clean_table: str | None = None) -> DataFrame:
+    moves, unique = moves_of(Tables(spark, data_dir), clean_table)
+    return salesperson_returns(moves, start, end, unique=unique)
 
 
-def stock_code_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_code_returns(Tables(spark, data_dir).sales_moves)
+def stock_code_returns_job(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
+    moves, unique = moves_of(Tables(spark, data_dir), clean_table)
+    return stock_code_returns(moves, unique=unique)
 
 
-def route_monthly_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_monthly_margin_job(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return route_monthly_margin(t.sales_moves, t.sales_orders)
+    moves, unique = moves_of(t, clean_table)
+    return route_monthly_margin(moves, t.sales_orders, unique=unique)
 
 
-def customer_monthly_return_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_monthly_return_trend(Tables(spark, data_dir).sales_moves)
+def customer_monthly_return_trend_job(spark: SparkSession, data_dir: str,
+                                      clean_table: str | None = None) -> DataFrame:
+    moves, unique = moves_of(Tables(spark, data_dir), clean_table)
+    return customer_monthly_return_trend(moves, unique=unique)
 
 
-def route_return_hotspots_job(spark: SparkSession, data_dir: str, weeks_back: int = 4) -> DataFrame:
+def route_return_hotspots_job(spark: SparkSession, data_dir: str, weeks_back: int = 4,
+                              clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return route_return_hotspots(t.sales_moves, t.sales_orders, weeks_back)
+    moves, unique = moves_of(t, clean_table)
+    return route_return_hotspots(moves, t.sales_orders, weeks_back, unique=unique)
 
 
-def approx_route_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_route_customers_job(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return approx_route_customers(t.sales_moves, t.sales_orders)
+    moves, unique = moves_of(t, clean_table)
+    return approx_route_customers(moves, t.sales_orders, unique=unique)

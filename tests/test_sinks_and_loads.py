@@ -135,3 +135,26 @@ def test_register_views(spark, sf0001):
     names = register_views(spark, sf0001, ["bins", "count_history"])
     assert names == ["bins", "count_history"]
     assert spark.sql("SELECT COUNT(*) FROM bins b JOIN count_history c USING (bin_code)").first()[0] > 0
+
+
+SALES_JOBS = ["customer_returns", "route_returns", "vendor_returns", "daily_route_sales", "return_rate_by_customer",
+              "return_rate_by_route", "return_rate_by_vendor", "top_returning_customers", "salesperson_returns",
+              "stock_code_returns", "route_monthly_margin", "customer_monthly_return_trend", "route_return_hotspots",
+              "approx_route_customers"]
+
+
+def test_sales_reports_on_the_clean_table_equal_the_raw_feed(spark, odd, scratch):
+    from tests.jobs import job
+    clean = os.path.join(scratch, "clean_moves")
+    loads.sales_moves_upsert_job(spark, odd, target=clean)
+    for name in SALES_JOBS:
+        raw = job(name)(spark, odd)
+        merged = job(name)(spark, odd, clean_table=clean)
+        assert raw.exceptAll(merged).count() == 0 and merged.exceptAll(raw).count() == 0, name
+
+    def exchanges(df):
+        return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").count("Exchange hashpartitioning")
+
+    # One shuffle fewer: no de-duplication exchange when the lines are already unique.
+    assert exchanges(job("customer_returns")(spark, odd, clean_table=clean)) == \
+        exchanges(job("customer_returns")(spark, odd)) - 1
