@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference SQL (``opsreports/plans/sql/<name>.sql``) as a multiset of rows."""
+"""Each report equals its DuckDB SQL statement (``opsreports/plans/sql/<name>.sql``) as a multiset of rows."""
 
 from __future__ import annotations
 
@@ -14,12 +14,12 @@ NAMES = sorted(p.name[:-4] for p in SQL_DIR.iterdir() if p.name.endswith(".sql")
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_its_sql_on_odd_rows(spark, odd, name):
     only_spark, only_sql, rows = compare(job(name)(spark, odd), odd, (SQL_DIR / f"{name}.sql").read_text())
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_at_sf0001(spark, sf0001, name):
+def test_matches_its_sql_at_sf0001(spark, sf0001, name):
     only_spark, only_sql, rows = compare(job(name)(spark, sf0001), sf0001, (SQL_DIR / f"{name}.sql").read_text())
     assert not only_spark and not only_sql, (only_spark, only_sql)
