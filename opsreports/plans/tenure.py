@@ -132,7 +132,8 @@ def account_tenure(headers: DataFrame, lines: DataFrame, agents: DataFrame, atte
 
     ``devices`` holds the handset tables (``phone_lines``, ``cell_lines``,
     ``device_units``, ``device_types``, ``device_models``, ``device_makers``);
-    without them the handset columns are NULL.  The override flag comes from
+    without them the handset columns are NULL.  Hierarchy columns are NULL
+    when the line's agent is unknown.  The override flag comes from
     the account's order attempts (``N`` when there are none), so an account
     with several attempts repeats its row once per attempt.
     """
@@ -152,8 +153,7 @@ def account_tenure(headers: DataFrame, lines: DataFrame, agents: DataFrame, atte
     overrides = overrides.select("account_id", "dmd_override")
     rows = rows.join(overrides, "account_id", "left")
     return rows.select(
-        F.coalesce("master_id", "agent_id").alias("master_id"), "master_name",
-        F.coalesce("manager_id", "agent_id").alias("manager_id"), "manager_name",
+        "master_id", "master_name", "manager_id", "manager_name",
         F.col("agent_id").alias("rep_id"), F.col("agent_name").alias("rep_name"), "agent_class", "rep_status",
         "manager_status", "master_status", "activation_month", "loa", "normalized_loa", "tribal_flag", "city",
         "state", F.col("zip").alias("postal_code"), "account_id", "error_code", *DEVICE_COLUMNS,
