@@ -21,16 +21,37 @@ REPORT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "opsreports") -> SparkSession:
-    """Create (or reuse) a session with the report settings applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+# Settings for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces to about 256 MB each, scan splits
+# of the same size, and a RocksDB state store so stream state can exceed memory.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+                  app_name: str = "opsreports", cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the report settings applied.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; pass ``master=None`` to keep
+    the master chosen by ``spark-submit``, and a ``shuffle_partitions`` sized
+    for the data (adaptive execution coalesces small partitions).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in REPORT_CONF.items():
+    conf = dict(REPORT_CONF, **(CLUSTER_CONF if cluster else {}))
+    for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key, value in REPORT_CONF.items():
-        if key != "spark.ui.enabled":
+    for key, value in conf.items():
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
 

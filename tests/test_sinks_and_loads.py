@@ -158,3 +158,11 @@ def test_sales_reports_on_the_clean_table_equal_the_raw_feed(spark, odd, scratch
     # One shuffle fewer: no de-duplication exchange when the lines are already unique.
     assert exchanges(job("customer_returns")(spark, odd, clean_table=clean)) == \
         exchanges(job("customer_returns")(spark, odd)) - 1
+
+
+def test_cohort_table_is_replaced_whole(spark, sf0001, scratch):
+    from opsreports.plans import cohorts
+    target = os.path.join(scratch, "cohorts")
+    first = cohorts.submission_cohorts_job(spark, sf0001, target=target).count()
+    again = cohorts.submission_cohorts_job(spark, sf0001, target=target).count()
+    assert first == again == spark.read.parquet(target).count() > 0
