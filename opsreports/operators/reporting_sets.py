@@ -35,11 +35,15 @@ def latest_set_lines(headers: DataFrame, lines: DataFrame, *columns: str, where=
     A line belongs to its tenant's latest set when both its tenant and its
     set id match that header.  ``where`` is applied at the scan.
     """
+    latest = latest_sets(headers, set_type)
+    # At most one id per tenant, read from the small header table: as a literal
+    # list the filter reaches the Parquet reader, which skips row groups of older sets.
+    ids = [r.set_id for r in latest.collect()]
+    lines = lines.where(F.col("set_id").isin(ids))
     if where is not None:
         lines = lines.where(where)
     keep = list(dict.fromkeys(("set_line_id", "tenant", "set_id") + columns))
-    picked = lines.select(*keep).join(F.broadcast(latest_sets(headers, set_type)), ["tenant", "set_id"],
-                                      "left_semi")
+    picked = lines.select(*keep).join(F.broadcast(latest), ["tenant", "set_id"], "left_semi")
     return distinct_rows(picked, "set_lines")
 
 

@@ -57,3 +57,8 @@ def test_scorecard_reads_the_set_lines_once(spark, sf0001):
     text = plan(spark, job("agent_scorecard")(spark, sf0001))
     assert len(_scan_blocks(text, "set_lines")) == 1
     assert len(_scan_blocks(text, "order_attempts")) <= 2
+
+
+def test_latest_set_ids_reach_the_scan(spark, sf0001):
+    scan = _scan_blocks(plan(spark, job("total_enrollments")(spark, sf0001)), "set_lines")
+    assert scan and "In(set_id" in scan[0]
