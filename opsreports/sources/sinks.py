@@ -99,15 +99,15 @@ def merge_by_key(batch: DataFrame, target: str, keys: str | list[str], partition
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    incoming = batch.dropDuplicates(keys)
+    incoming = batch.dropDuplicates(keys).checkpoint(eager=True)
     current = _existing(spark, target)
     if current is not None:
-        touched = incoming.select(*partition_by).distinct().alias("t")
-        cur = current.alias("c")
-        cur = cur.join(touched, [F.col(f"c.{p}").eqNullSafe(F.col(f"t.{p}")) for p in partition_by], "left_semi")
+        # The partitions a batch touches are few (its periods or days); as literal
+        # values they prune the target at file listing, so only those are read.
+        touched = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
+        cur = current.where(_partition_filter(partition_by, touched)).alias("c")
         arriving = incoming.select(*keys).alias("i")
-        kept = cur.alias("c").join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys],
-                                   "left_anti")
+        kept = cur.join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys], "left_anti")
         merged = kept.select(*incoming.columns).unionByName(incoming)
     else:
         merged = incoming
@@ -116,6 +116,17 @@ def merge_by_key(batch: DataFrame, target: str, keys: str | list[str], partition
      .partitionBy(*partition_by).parquet(target))
 
 
+def _partition_filter(columns: list[str], values: list[tuple]):
+    """True for rows in one of the partitions ``values`` (NULL-safe)."""
+    cond = F.lit(False)
+    for value in values:
+        term = F.lit(True)
+        for col, v in zip(columns, value):
+            term = term & (F.col(col).isNull() if v is None else F.col(col) == F.lit(v))
+        cond = cond | term
+    return cond
+
+
 def _existing(spark: SparkSession, target: str) -> DataFrame | None:
     """The table at ``target``, or None when nothing has been written there yet."""
     try:
