@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from opsreports.functions import (count_if, in_months_of_year, month_start, percent_text, ratio4,
                                   sum_if, truncating_div, working_days_remaining)
+from opsreports.functions.exprs import as_date, date_lit
 from opsreports.sources import Tables, distinct_rows
 
 AS_OF = dt.date(2023, 12, 15)
@@ -68,7 +69,7 @@ def stock_valuation() -> list:
 
 def campaign_rows(bins: DataFrame, counts: DataFrame, as_of, months, *columns: str) -> DataFrame:
     """Eligible-bin count lines in the campaign months of the run year."""
-    year = _as_date(as_of).year
+    year = as_date(as_of).year
     return clean_counts(counts, "counted_ts", *columns, where=in_months_of_year("counted_ts", year, months),
                         bins=eligible_bins(bins))
 
@@ -83,11 +84,6 @@ def daily_figures(rows: DataFrame) -> DataFrame:
                  F.sum(value("captured_qty")).alias("counted_value")))
 
 
-def _as_date(value) -> dt.date:
-    from opsreports.functions.exprs import as_date
-    return as_date(value)
-
-
 # ---------------------------------------------------------------- reports
 
 
@@ -98,7 +94,7 @@ def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter:
     quarter filter then drops.  Counts are summed per (bin, date) before the
     eligible bins are joined to them.
     """
-    year = _as_date(as_of).year
+    year = as_date(as_of).year
     eligible = eligible_bins(bins)
     rows = clean_counts(counts, "counted_ts", "captured_qty", "wms_qty", "erp_qty", "unit_cost",
                         where=in_months_of_year("counted_ts", year, range(1, 13)), bins=eligible)
@@ -180,7 +176,7 @@ def daily_count_summary(bins: DataFrame, counts: DataFrame) -> DataFrame:
 
 def bins_not_counted(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS) -> DataFrame:
     """Eligible bins with no count in the campaign months, with their last earlier count."""
-    year = _as_date(as_of).year
+    year = as_date(as_of).year
     first_day = dt.date(year, min(int(m) for m in months), 1)
     eligible = eligible_bins(bins)
     in_campaign = counts.where(in_months_of_year("counted_ts", year, months)).select("bin_code")
@@ -274,6 +270,24 @@ def campaign_forecast(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CA
                         (F.coalesce(finish <= remaining, F.lit(False)) | (left <= 0)).alias("on_track"))
 
 
+def bin_count_gaps(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS) -> DataFrame:
+    """Per eligible bin counted in the campaign: the longest gap between consecutive count dates.
+
+    ``longest_gap_days`` is the largest number of calendar days between two
+    consecutive dates on which the bin was counted (0 for a bin counted on one
+    date only); ``days_since_last`` runs from the last count to the run date.
+    The window covers one row per (bin, count date), so a bin contributes at
+    most one row per campaign day.
+    """
+    rows = campaign_rows(bins, counts, as_of, months).select("bin_code", F.to_date("counted_ts").alias("d")).distinct()
+    prev = Window.partitionBy("bin_code").orderBy("d")
+    gaps = rows.withColumn("gap", F.datediff("d", F.lag("d").over(prev)))
+    return (gaps.groupBy("bin_code")
+            .agg(F.count(F.lit(1)).alias("count_days"), F.min("d").alias("first_count_date"),
+                 F.max("d").alias("last_count_date"), F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"))
+            .withColumn("days_since_last", F.datediff(date_lit(as_of), F.col("last_count_date"))))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -329,6 +343,11 @@ def campaign_forecast_job(spark: SparkSession, data_dir: str, as_of=AS_OF, month
     return campaign_forecast(t.bins, t.count_history, as_of, months, deadline)
 
 
+def bin_count_gaps_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bin_count_gaps(t.bins, t.count_history, as_of, months)
+
+
 def zone_net_adjustments_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS) -> DataFrame:
     t = Tables(spark, data_dir)
     return zone_net_adjustments(t.bins, t.count_history, as_of, months)

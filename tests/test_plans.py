@@ -20,7 +20,7 @@ BATCH_REPORTS = [
     "shared_address_lines", "reporting_set_changes", "accounts_with_multiple_orders",
     "approx_distinct_addresses_per_agent", "heavy_hitter_logins", "submission_cohorts", "line_tenure",
     "master_tenure_summary", "approx_tenure_quantiles", "campaign_forecast", "route_return_hotspots",
-    "dmd_override_effect", "agent_scorecard_trend"]
+    "dmd_override_effect", "agent_scorecard_trend", "bin_count_gaps"]
 
 
 def plan(spark, df) -> str:
