@@ -15,6 +15,8 @@ No watermark is set: late rows, such as postings appended at the end of the
 sales file, still update their own day or bucket.  The price is operator
 state that grows with the distinct copy keys and groups; on a cluster use the
 RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
+The velocity alerts, grouped by event-time buckets, also accept a lateness
+bound that turns on a watermark and keeps their state bounded.
 
 Each ``*_job`` runs its query until the input available at start is consumed
 (``availableNow``) and returns the result table.  Its table and checkpoint
@@ -210,24 +212,41 @@ def streaming_login_daily_failures_job(spark: SparkSession, data_dir: str, targe
 VELOCITY_COLUMNS = ["agent", "bucket_start", "attempts", "login"]
 
 
-def velocity_stream(attempts: DataFrame) -> DataFrame:
-    """Running attempts and smallest login per (agent, clock-aligned ten-minute bucket)."""
-    rows = (attempts.select("attempt_id", "agent", "agent_login", "order_ts").dropDuplicates(["attempt_id"])
-            .where(F.col("order_ts").isNotNull()))
-    return (rows.groupBy("agent", ten_minute_bucket("order_ts").alias("bucket_start"))
-            .agg(F.count(F.lit(1)).alias("attempts"), F.min("agent_login").alias("login")))
+def velocity_stream(attempts: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Running attempts and smallest login per (agent, clock-aligned ten-minute bucket).
+
+    By default nothing is ever too late, so the de-duplication and bucket
+    state grow with the data.  ``lateness`` (e.g. ``"2 days"``) sets a
+    watermark on the attempt time instead: copies are dropped only within
+    that delay (``dropDuplicatesWithinWatermark``) and buckets older than the
+    watermark leave the state store, which bounds the state on an endless
+    stream; attempts arriving later than that are ignored.  The zone-less time
+    is read as UTC for the watermark, as the session zone is UTC.
+    """
+    rows = attempts.select("attempt_id", "agent", "agent_login", "order_ts").where(F.col("order_ts").isNotNull())
+    if lateness is None:
+        rows = rows.dropDuplicates(["attempt_id"])
+        return (rows.groupBy("agent", ten_minute_bucket("order_ts").alias("bucket_start"))
+                .agg(F.count(F.lit(1)).alias("attempts"), F.min("agent_login").alias("login")))
+    rows = (rows.withColumn("event_ts", F.col("order_ts").cast("timestamp"))
+            .withWatermark("event_ts", lateness)
+            .dropDuplicatesWithinWatermark(["attempt_id"]))
+    return (rows.groupBy("agent", F.window("event_ts", "10 minutes").alias("w"))
+            .agg(F.count(F.lit(1)).alias("attempts"), F.min("agent_login").alias("login"))
+            .select("agent", F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "attempts", "login"))
 
 
 def streaming_velocity_buckets_job(spark: SparkSession, data_dir: str, target: str | None = None,
                                    checkpoint: str | None = None, threshold: int = VELOCITY_THRESHOLD,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None,
+                                   lateness: str | None = None) -> DataFrame:
     """Write an alert row to ``target`` for every (agent, bucket) with more than ``threshold`` attempts.
 
     A bucket's count only grows, so once it passes the threshold each later
     update replaces its alert with the new total.
     """
     target, checkpoint = _paths(spark, "velocity_buckets", target, checkpoint)
-    query = velocity_stream(stream_source(spark, data_dir, "order_attempts", max_files_per_trigger))
+    query = velocity_stream(stream_source(spark, data_dir, "order_attempts", max_files_per_trigger), lateness)
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         alerts = (batch.where(F.col("attempts") > int(threshold))
