@@ -9,7 +9,8 @@ exist, or form loops.
 * :func:`agent_root_master` and :func:`agent_downline_size` work at any depth
   by pointer doubling: each round joins the table of "ancestor 2^k steps up"
   with itself, so a chain of length d needs about log2(d) rounds, each a
-  shuffle join of one row per agent.  No (ancestor, descendant) pairs are
+  shuffle join of one row per agent.  Chains ending at a top are resolved
+  first; only agents whose path enters a loop go through the loop pass.  No (ancestor, descendant) pairs are
   ever built; downline sizes are summed level by level over the doubling
   table.  Each round's result (one row per agent) is written under the
   shared checkpoint folder and read back, which cuts the lineage that
@@ -116,37 +117,82 @@ def _loop_roots(steps: DataFrame, rounds: int) -> DataFrame:
         "node", F.col("anc").alias("end"), "loop_min")
 
 
-def agent_root_master(agents: DataFrame) -> DataFrame:
-    """The true top of each agent's chain at any depth, with depth, dangling and loop flags.
+def _to_terminals(steps: DataFrame) -> DataFrame:
+    """(node, anc, depth, done): pointer doubling toward the terminal tops.
 
-    A path stops at a NULL pointer, a self-pointer or a pointer to an unknown
-    id; that agent is the root.  A path that runs into a loop of two or more
-    agents takes the loop's smallest id as root.  ``depth`` counts steps to the
-    first arrival at the root.
+    ``done`` marks nodes whose ``anc`` is their terminal top, reached after
+    ``depth`` steps.  Depths of nodes below a top form a contiguous range, so
+    a round that resolves no new node proves every such node resolved; the
+    loop stops there, after about log2 of the deepest chain.  Nodes whose path
+    runs into a loop never resolve.
     """
-    steps = _cut(_pointers(agents))
-    rounds = _rounds(agents)
-    ends = _loop_roots(steps, rounds)
-    info = (steps.join(ends, "node")
-            .join(steps.select(F.col("node").alias("end"), F.col("terminal").alias("end_terminal"),
-                               F.col("dangling").alias("end_dangling")), "end"))
-    in_loop = ~F.col("end_terminal")
-    # Second pass: the loop minimum becomes a root too, then count steps to the root.
-    is_root = F.col("terminal") | (in_loop & (F.col("node") == F.col("loop_min")))
+    tops = steps.select(F.col("node").alias("nxt"), F.col("terminal").alias("nxt_terminal"))
+    cur = _cut(steps.join(tops, "nxt").select(
+        "node", F.col("nxt").alias("anc"), F.when(F.col("terminal"), 0).otherwise(1).alias("depth"),
+        F.col("nxt_terminal").alias("done")))
+    resolved = cur.where("done").count()
+    while True:
+        other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"),
+                           F.col("done").alias("done2"))
+        cur = _cut(cur.join(other, "anc").select(
+            "node", F.col("anc2").alias("anc"),
+            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("d2")).alias("depth"),
+            (F.col("done") | F.col("done2")).alias("done")))
+        now = cur.where("done").count()
+        if now == resolved:
+            return cur
+        resolved = now
+
+
+def _loops(steps: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """(node, loop_min, on_loop, depth) for the nodes whose path runs into a loop.
+
+    Only those nodes take part, and every node on such a path is one of them,
+    so 2**rounds above their count covers any tail plus loop.
+    """
+    sub = _cut(steps.join(unresolved.select("node"), "node", "left_semi"))
+    ends = _loop_roots(sub, _rounds(sub))
+    landing = ends.select(F.col("end").alias("node")).distinct().withColumn("on_loop", F.lit(True))
+    info = _cut(sub.join(ends, "node").join(landing, "node", "left")
+                .select("node", "nxt", "loop_min", F.coalesce("on_loop", F.lit(False)).alias("on_loop")))
+    # Steps to the first arrival at the loop minimum: the minimum becomes a top and pointers double.
+    is_root = F.col("node") == F.col("loop_min")
     cur = _cut(info.select("node", F.when(is_root, F.col("node")).otherwise(F.col("nxt")).alias("anc"),
                            F.when(is_root, 0).otherwise(1).alias("depth"), is_root.alias("done")))
-    for _ in range(rounds):
-        if cur.where(~F.col("done")).isEmpty():
-            break
+    while not cur.where(~F.col("done")).isEmpty():
         other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"),
                            F.col("done").alias("done2"))
         cur = _cut(cur.join(other, "anc", "left")
                    .select("node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
                            F.col("done2").alias("done")))
-    return (cur.join(info.select("node", in_loop.alias("in_loop"),
-                                 (F.col("end_terminal") & F.col("end_dangling")).alias("dangling")), "node")
-            .select(F.col("node").alias("agent_id"), F.col("anc").alias("root_id"),
-                    F.col("depth").cast("int").alias("depth"), "dangling", "in_loop"))
+    return info.join(cur.select("node", "depth"), "node").select("node", "loop_min", "on_loop", "depth")
+
+
+def _classify(agents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pointer table, the resolved chains toward terminal tops, and the loop-bound nodes."""
+    steps = _cut(_pointers(agents))
+    chains = _to_terminals(steps)
+    loops = _loops(steps, chains.where(~F.col("done")))
+    return steps, chains, loops
+
+
+def agent_root_master(agents: DataFrame) -> DataFrame:
+    """The true top of each agent's chain at any depth, with depth, dangling and loop flags.
+
+    A path stops at a NULL pointer, a self-pointer or a pointer to an unknown
+    id; that agent is the root.  A path that runs into a loop of two or more
+    agents takes the loop's smallest id as root.  ``depth`` counts steps to the
+    first arrival at the root.
+    """
+    steps, chains, loops = _classify(agents)
+    tops = steps.select(F.col("node").alias("anc"), F.col("dangling"))
+    to_tops = (chains.where("done").join(tops, "anc")
+               .select("node", F.col("anc").alias("root_id"), "depth", "dangling", F.lit(False).alias("in_loop")))
+    to_loops = loops.select("node", F.col("loop_min").alias("root_id"), "depth", F.lit(False).alias("dangling"),
+                            F.lit(True).alias("in_loop"))
+    return (to_tops.unionByName(to_loops)
+            .select(F.col("node").alias("agent_id"), "root_id", F.col("depth").cast("int").alias("depth"),
+                    "dangling", "in_loop"))
 
 
 def agent_downline_size(agents: DataFrame) -> DataFrame:
@@ -158,17 +204,10 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
     within 2**k steps, and ``below[k+1](a) = below[k](a) + sum of below[k](c)``
     over the nodes ``c`` exactly 2**k steps under ``a``.
     """
-    steps = _cut(_pointers(agents))
-    rounds = _rounds(agents)
-    ends = _loop_roots(steps, rounds)
-    # A node is on a loop when 2**rounds steps from some node land on it and it is not terminal.
-    landing = ends.select(F.col("end").alias("node")).distinct()
-    info = _cut(steps.join(ends, "node")
-                .join(steps.select(F.col("node").alias("end"), F.col("terminal").alias("end_terminal")), "end")
-                .join(landing.withColumn("landed", F.lit(True)), "node", "left")
-                .select("node", "nxt", "terminal", (~F.col("end_terminal")).alias("in_loop"),
-                        (F.col("landed").isNotNull() & ~F.col("terminal")).alias("on_loop"),
-                        "loop_min"))
+    steps, _, loops = _classify(agents)
+    info = (steps.join(loops.select("node", "loop_min", "on_loop"), "node", "left")
+            .select("node", "nxt", "terminal", F.col("loop_min").isNotNull().alias("in_loop"),
+                    F.coalesce("on_loop", F.lit(False)).alias("on_loop"), "loop_min"))
     direct = (agents.where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("agent_id")))
               .groupBy(F.col("parent_id").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports")))
 
@@ -179,9 +218,7 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("add"))
     cur = _cut(cur.join(child_counts, "node", "left").select(
         "node", "up", F.coalesce("add", F.lit(0)).cast("long").alias("below")))
-    for _ in range(rounds):
-        if cur.where(F.col("up").isNotNull()).isEmpty():
-            break
+    while not cur.where(F.col("up").isNotNull()).isEmpty():
         sums = (cur.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node"))
                 .agg(F.sum("below").alias("add")))
         jump = cur.select(F.col("node").alias("up"), F.col("up").alias("up2"))
@@ -189,12 +226,12 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
                    .select("node", F.col("up2").alias("up"),
                            (F.col("below") + F.coalesce("add", F.lit(0))).alias("below")))
 
-    loops = (info.where(F.col("in_loop")).groupBy("loop_min")
-             .agg(F.count(F.when(F.col("on_loop"), 1)).alias("loop_size"),
-                  F.count(F.when(~F.col("on_loop"), 1)).alias("tail_size")))
+    loop_sizes = (info.where(F.col("in_loop")).groupBy("loop_min")
+                  .agg(F.count(F.when(F.col("on_loop"), 1)).alias("loop_size"),
+                       F.count(F.when(~F.col("on_loop"), 1)).alias("tail_size")))
     return (info.select("node", "on_loop", "loop_min")
             .join(cur.select("node", "below"), "node")
-            .join(loops, "loop_min", "left")
+            .join(loop_sizes, "loop_min", "left")
             .join(direct, "node", "left")
             .select(F.col("node").alias("agent_id"),
                     F.coalesce("direct_reports", F.lit(0)).cast("long").alias("direct_reports"),
