@@ -90,7 +90,8 @@ def store_cohorts(cohorts: DataFrame, target: str) -> DataFrame:
     return full_refresh(cohorts, target)
 
 
-def passed_counts(response_lines: DataFrame, accounts: DataFrame, agents: DataFrame, tenant: str = TENANT) -> DataFrame:
+def passed_counts(response_lines: DataFrame, accounts: DataFrame, agents: DataFrame,
+                  tenant: str = TENANT) -> DataFrame:
     """Passed response lines per response month, activation month, tribal flag, state and master.
 
     Only the tenant's first-revision lines (``'0'``) that passed the edits in

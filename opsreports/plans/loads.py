@@ -78,7 +78,8 @@ def validate_set_lines(lines: DataFrame, headers: DataFrame, accounts: DataFrame
     a = accounts.select("account_id", F.lit(True).alias("has_account"))
     checked = rows.join(F.broadcast(h), "set_id", "left").join(a, "account_id", "left")
     rule = (F.when(F.col("has_set").isNull(), "unknown_set")
-            .when(~F.col("tenant").eqNullSafe(F.col("h_tenant")) | ~F.col("activity_month").eqNullSafe(F.col("h_month")),
+            .when(~F.col("tenant").eqNullSafe(F.col("h_tenant"))
+                  | ~F.col("activity_month").eqNullSafe(F.col("h_month")),
                   "header_mismatch")
             .when(F.col("has_account").isNull(), "unknown_account")
             .when(F.col("zip").isNotNull() & ~F.col("zip").rlike("^[0-9]{5}$"), "bad_zip"))

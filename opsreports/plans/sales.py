@@ -147,7 +147,8 @@ def daily_route_sales(moves: DataFrame, orders: DataFrame, years=YEARS, unique:
                     "gross_sales", "cost", "returns"))
 
 
-def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
+def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START, end=END,
+                            unique: bool = False) -> DataFrame:
     """Share of invoiced value each customer returned over the date range."""
     lines = clean_moves(moves, "customer_id", "doc_type", "invoice_value",
                         where=on_dates("txn_ts", start, end), unique=unique)
@@ -159,7 +160,8 @@ def return_rate_by_customer(moves: DataFrame, customers: DataFrame, start=START,
                     ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate")))
 
 
-def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
+def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=END,
+                         unique: bool = False) -> DataFrame:
     """Share of invoiced value returned per delivery route code."""
     lines = clean_moves(moves, "order_id", "doc_type", "invoice_value",
                         where=on_dates("txn_ts", start, end), unique=unique)
@@ -172,7 +174,8 @@ def return_rate_by_route(moves: DataFrame, orders: DataFrame, start=START, end=E
                     ratio4(F.col("returned"), F.col("invoiced")).alias("return_rate")))
 
 
-def return_rate_by_vendor(moves: DataFrame, stock: DataFrame, start=START, end=END, unique: bool = False) -> DataFrame:
+def return_rate_by_vendor(moves: DataFrame, stock: DataFrame, start=START, end=END,
+                          unique: bool = False) -> DataFrame:
     """Share of sold value returned per supplier, summed per stock code before the lookup."""
     lines = clean_moves(moves, "stock_code", "doc_type", "invoice_qty", "invoice_value",
                         where=on_dates("txn_ts", start, end), unique=unique)
@@ -272,7 +275,8 @@ def approx_route_customers(moves: DataFrame, orders: DataFrame, rsd: float = 0.0
                  F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers")))
 
 
-def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int = 4, unique: bool = False) -> DataFrame:
+def route_return_hotspots(moves: DataFrame, orders: DataFrame, weeks_back: int = 4,
+                          unique: bool = False) -> DataFrame:
     """Per route code and week: invoiced and returned value, return share, and a flag for unusual weeks.
 
     A week (starting Monday) is flagged when its return share exceeds the

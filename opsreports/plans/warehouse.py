@@ -279,7 +279,8 @@ def bin_count_gaps(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPA
     The window covers one row per (bin, count date), so a bin contributes at
     most one row per campaign day.
     """
-    rows = campaign_rows(bins, counts, as_of, months).select("bin_code", F.to_date("counted_ts").alias("d")).distinct()
+    rows = (campaign_rows(bins, counts, as_of, months)
+            .select("bin_code", F.to_date("counted_ts").alias("d")).distinct())
     prev = Window.partitionBy("bin_code").orderBy("d")
     gaps = rows.withColumn("gap", F.datediff("d", F.lag("d").over(prev)))
     return (gaps.groupBy("bin_code")

@@ -41,7 +41,8 @@ from opsreports.session import checkpoint_dir
 VELOCITY_THRESHOLD = 5
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, data_dir: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of table ``name`` in ``data_dir``, with its declared schema.
 
     The table may be a folder of files (``<name>.parquet/``) or a single
