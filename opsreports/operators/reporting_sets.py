@@ -20,6 +20,17 @@ def completed(headers: DataFrame, set_type: str) -> DataFrame:
     return headers.where((F.col("set_type") == set_type) & (F.col("set_status") == "COMPLETED"))
 
 
+def only_sets(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """Set lines whose ``set_id`` is one of ``sets``, as a literal filter the Parquet reader can use.
+
+    ``sets`` comes from the set-header table, which holds one row per data
+    set and stays small, so its ids are read once on the driver; the literal
+    ``set_id IN (...)`` list then lets the scan skip row groups of other sets.
+    """
+    ids = [r.set_id for r in sets.select("set_id").distinct().collect()]
+    return lines.where(F.col("set_id").isin(ids))
+
+
 def latest_sets(headers: DataFrame, set_type: str = "REPORTING") -> DataFrame:
     """(tenant, set_id): the highest completed set id of each tenant and type.
 
@@ -36,10 +47,7 @@ def latest_set_lines(headers: DataFrame, lines: DataFrame, *columns: str, where=
     set id match that header.  ``where`` is applied at the scan.
     """
     latest = latest_sets(headers, set_type)
-    # At most one id per tenant, read from the small header table: as a literal
-    # list the filter reaches the Parquet reader, which skips row groups of older sets.
-    ids = [r.set_id for r in latest.collect()]
-    lines = lines.where(F.col("set_id").isin(ids))
+    lines = only_sets(lines, latest)
     if where is not None:
         lines = lines.where(where)
     keep = list(dict.fromkeys(("set_line_id", "tenant", "set_id") + columns))
@@ -50,7 +58,7 @@ def latest_set_lines(headers: DataFrame, lines: DataFrame, *columns: str, where=
 def latest_reporting_sets(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The newest completed reporting set per tenant with its line and account counts."""
     latest = latest_sets(headers).join(headers.select("set_id", "activity_month", "created_ts"), "set_id")
-    counts = (lines.select("set_id", "set_line_id", "account_id")
+    counts = (only_sets(lines, latest).select("set_id", "set_line_id", "account_id")
               .join(F.broadcast(latest.select("set_id")), "set_id", "left_semi")
               .groupBy("set_id")
               .agg(F.count_distinct("set_line_id").alias("line_count"),

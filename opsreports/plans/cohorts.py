@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from opsreports.functions import month_start, ratio4
 from opsreports.functions.exprs import as_date, date_lit
 from opsreports.operators.hierarchy import agent_hierarchy
-from opsreports.operators.reporting_sets import completed
+from opsreports.operators.reporting_sets import completed, only_sets
 from opsreports.operators.lookups import lookup
 from opsreports.sources import Tables, distinct_rows, full_refresh
 
@@ -69,8 +69,9 @@ def submission_cohorts(headers: DataFrame, lines: DataFrame, agents: DataFrame,
     sets = (completed(headers, "SUBMISSION")
             .where((F.col("tenant") == tenant) & (F.col("activity_month") >= date_lit(window_start(as_of, months))))
             .select("set_id"))
-    rows = (lines.where((F.col("line_type") == "LIFELINE") & F.col("error_code").isNotNull()
-                        & (F.col("error_code") != REJECTED_CODE))
+    rows = (only_sets(lines, sets)
+            .where((F.col("line_type") == "LIFELINE") & F.col("error_code").isNotNull()
+                   & (F.col("error_code") != REJECTED_CODE))
             .select("set_line_id", "set_id", "activity_month", "activated_ts", "tribal_flag", "state", "agent_id",
                     "agent_class")
             .join(F.broadcast(sets), "set_id", "left_semi")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from opsreports.functions import count_if, greatest_strict, local_time, month_start, ratio4, ten_minute_bucket
 from opsreports.operators.hierarchy import agent_downline_size, agent_hierarchy, agent_root_master
-from opsreports.operators.reporting_sets import completed, latest_reporting_sets, latest_set_lines
+from opsreports.operators.reporting_sets import (completed, latest_reporting_sets, latest_set_lines,
+                                                 only_sets)
 from opsreports.operators.lookups import lookup
 from opsreports.sources import Tables, distinct_rows
 
@@ -65,7 +66,8 @@ def submission_error_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines per submission set and error code, with lifeline and in-month counts."""
     sets = headers.where(_is("set_type", "SUBMISSION")).select(
         "set_id", "tenant", F.col("activity_month").alias("set_month"), "set_status")
-    rows = distinct_rows(lines.select("set_line_id", "set_id", "error_code", "line_type", "activated_ts")
+    rows = distinct_rows(only_sets(lines, sets).select("set_line_id", "set_id", "error_code", "line_type",
+                                                       "activated_ts")
                          .join(F.broadcast(sets.select("set_id")), "set_id", "left_semi"), "set_lines")
     return (rows.join(F.broadcast(sets), "set_id")
             .groupBy("set_id", "error_code", "tenant", "set_month", "set_status")
@@ -174,7 +176,8 @@ def reporting_set_changes(headers: DataFrame, lines: DataFrame) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 2))
     two = pair.groupBy("tenant").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 2).select("tenant")
     pair = pair.join(two, "tenant", "left_semi")
-    status = (lines.select("tenant", "set_id", "account_id", "set_line_id", "customer_status")
+    status = (only_sets(lines, pair)
+              .select("tenant", "set_id", "account_id", "set_line_id", "customer_status")
               .join(F.broadcast(pair), ["tenant", "set_id"])
               .groupBy("tenant", "rank", "account_id")
               .agg(F.max(F.struct("set_line_id", "customer_status")).alias("last")))
