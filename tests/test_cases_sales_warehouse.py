@@ -102,3 +102,17 @@ def test_zero_divisors_give_null(spark):
          "wms_qty": 4}])
     r = warehouse.cycle_count_variance(bins, counts, D(2023, 12, 15), deadline=D(2023, 12, 15)).first()
     assert r.days_remaining == 0 and r.bins_per_day is None and r.daily_variance is None
+
+
+def test_campaign_forecast_and_count_gaps(spark):
+    bins, counts = _warehouse(spark)
+    as_of = D(2023, 12, 15)
+    f = {r.count_date: r for r in warehouse.campaign_forecast(bins, counts, as_of, deadline=as_of).collect()}
+    a, b = f[D(2023, 12, 11)], f[D(2023, 12, 12)]
+    assert (a.new_bins, a.bins_covered, a.bins_left, a.recent_pace, a.days_to_finish, a.days_remaining, a.on_track) \
+        == (2, 2, 1, Decimal("2.00"), 1, 2, True)
+    assert (b.new_bins, b.bins_covered, b.bins_left, b.recent_pace, b.days_to_finish, b.days_remaining, b.on_track) \
+        == (0, 2, 1, Decimal("1.00"), 1, 1, True)
+    gaps = {r.bin_code: (r.count_days, r.longest_gap_days, r.days_since_last)
+            for r in warehouse.bin_count_gaps(bins, counts, as_of).collect()}
+    assert gaps == {"1": (2, 1, 3), "2": (1, 0, 4)}
