@@ -15,8 +15,9 @@ No watermark is set: late rows, such as postings appended at the end of the
 sales file, still update their own day or bucket.  The price is operator
 state that grows with the distinct copy keys and groups; on a cluster use the
 RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
-The velocity alerts, grouped by event-time buckets, also accept a lateness
-bound that turns on a watermark and keeps their state bounded.
+The route-day board and the velocity alerts, grouped by event-time days and
+buckets, also accept a lateness bound that turns on a watermark and keeps
+their state bounded.
 
 Each ``*_job`` runs its query until the input available at start is consumed
 (``availableNow``) and returns the result table.  Its table and checkpoint
@@ -96,26 +97,44 @@ def _paths(spark, name, target, checkpoint):
 ROUTE_DAY_COLUMNS = ["route_code", "txn_date", "net_sales", "gross_sales", "returns", "lines"]
 
 
-def route_day_sales_stream(moves: DataFrame, orders: DataFrame) -> DataFrame:
-    """Running net, gross and returned sales and distinct lines per route code and posting day."""
-    lines = (moves.select("move_id", "txn_ts", "order_id", "doc_type", "invoice_value")
-             .dropDuplicates(["move_id"]))
+def route_day_sales_stream(moves: DataFrame, orders: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Running net, gross and returned sales and distinct lines per route code and posting day.
+
+    ``lateness`` (e.g. ``"35 days"``) bounds the state as for the velocity
+    alerts: copies are dropped within that delay, days older than the
+    watermark leave the state store, and postings later than that are
+    ignored.  Days are one-day event-time windows, which match calendar dates
+    because the session zone is UTC.
+    """
+    lines = moves.select("move_id", "txn_ts", "order_id", "doc_type", "invoice_value")
+    if lateness is None:
+        lines = lines.dropDuplicates(["move_id"])
+        day = F.to_date("txn_ts").alias("txn_date")
+    else:
+        lines = (lines.withColumn("event_ts", F.col("txn_ts").cast("timestamp"))
+                 .withWatermark("event_ts", lateness)
+                 .dropDuplicatesWithinWatermark(["move_id"]))
+        day = F.window("event_ts", "1 day").alias("w")
     routes = orders.select("order_id", "route_code")
-    return (lines.join(routes, "order_id", "left")
-            .groupBy("route_code", F.to_date("txn_ts").alias("txn_date"))
-            .agg(F.sum("invoice_value").alias("net_sales"),
-                 sum_if(F.col("doc_type") == "I", "invoice_value").alias("gross_sales"),
-                 sum_if(F.col("doc_type") == "C", "invoice_value").alias("returns"),
-                 F.count(F.lit(1)).alias("lines")))
+    out = (lines.join(routes, "order_id", "left")
+           .groupBy("route_code", day)
+           .agg(F.sum("invoice_value").alias("net_sales"),
+                sum_if(F.col("doc_type") == "I", "invoice_value").alias("gross_sales"),
+                sum_if(F.col("doc_type") == "C", "invoice_value").alias("returns"),
+                F.count(F.lit(1)).alias("lines")))
+    if lateness is not None:
+        out = out.select("route_code", F.to_date(F.col("w.start")).alias("txn_date"), "net_sales", "gross_sales",
+                         "returns", "lines")
+    return out
 
 
 def streaming_route_day_sales_job(spark: SparkSession, data_dir: str, target: str | None = None,
-                                  checkpoint: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                                  lateness: str | None = None) -> DataFrame:
     """Keep the route-day sales table at ``target`` up to date with the posted lines in ``data_dir``."""
     target, checkpoint = _paths(spark, "route_day_sales", target, checkpoint)
     query = route_day_sales_stream(stream_source(spark, data_dir, "sales_moves", max_files_per_trigger),
-                                   read_table(spark, data_dir, "sales_orders"))
+                                   read_table(spark, data_dir, "sales_orders"), lateness)
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         merge_by_key(batch.withColumn("month", month_start("txn_date")), target, ["route_code", "txn_date"],

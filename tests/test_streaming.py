@@ -85,3 +85,13 @@ def test_velocity_with_a_lateness_bound_covering_the_data(spark, odd, scratch):
     cols, expected = duckdb_rows(odd, (SQL_DIR / "streaming_velocity_buckets.sql").read_text())
     only_stream, only_sql = differences([tuple(r) for r in result.select(*cols).collect()], expected)
     assert not only_stream and not only_sql, (only_stream, only_sql)
+
+
+def test_route_day_sales_with_a_lateness_bound_covering_the_data(spark, odd, scratch):
+    data_dir = os.path.join(scratch, "in")
+    files = _split(odd, data_dir, "sales_moves", 3, ["sales_orders"])
+    _arrive(files, data_dir, "sales_moves")
+    result = jobs.streaming_route_day_sales_job(spark, data_dir, max_files_per_trigger=1, lateness="3650 days")
+    cols, expected = duckdb_rows(odd, (SQL_DIR / "streaming_route_day_sales.sql").read_text())
+    only_stream, only_sql = differences([tuple(r) for r in result.select(*cols).collect()], expected)
+    assert not only_stream and not only_sql, (only_stream, only_sql)
