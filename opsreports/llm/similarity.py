@@ -39,6 +39,8 @@ COMMON_SHINGLES = 200_000
 #: Ids of documents to reread are sent to all tasks up to this number, and joined beyond it.
 SENT_IDS = 1_000_000
 _PARITIES = 8
+#: Parities of the sets that are reread, enough for texts of tens of thousands of words.
+_MORE_PARITIES = 256
 
 
 @dataclass(frozen=True)
@@ -117,9 +119,7 @@ def _describe(docs: DataFrame, measure: Measure) -> DataFrame:
         for seed in (0x51, 0xA7):
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(seed)))])
             sums.append(np.diff(total[np.concatenate([[0], np.cumsum(n)])]).view(np.int64))
-        bit = (shingles >> np.uint64(20)).astype(np.int64) % (64 * _PARITIES)
-        parity = (np.bincount(text * 64 * _PARITIES + bit, minlength=batch.num_rows * 64 * _PARITIES) & 1).astype(np.uint8)
-        parity = np.packbits(parity.reshape(-1, 64), axis=1, bitorder="little").view(np.int64).reshape(-1, _PARITIES)
+        parity = _parities(shingles, text, batch.num_rows, _PARITIES)
         key = (shingles >> np.uint64(2)).view(np.int64)
         if len(common):
             at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -146,6 +146,15 @@ def _may_link(measure: Measure, n: Column, place: Column, other: Column, other_p
     return F.least(n - place, other - other_place) >= measure.needed(n, other)
 
 
+def _parities(shingles: np.ndarray, text: np.ndarray, texts: int, longs: int) -> np.ndarray:
+    """For each text, whether an odd number of its shingles fall to each of ``64 * longs`` bits."""
+    bits, n = np.unique(text * (64 * longs) + (shingles >> np.uint64(20)).astype(np.int64) % (64 * longs), return_counts=True)
+    bits = bits[n % 2 == 1]
+    out = np.zeros(texts * longs, np.uint64)
+    np.bitwise_or.at(out, bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64))
+    return out.view(np.int64).reshape(texts, longs)
+
+
 def _check(pairs: DataFrame, sets: DataFrame, docs: DataFrame, measure: Measure) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
     parities = [f"parity{i}" for i in range(_PARITIES)]
@@ -163,13 +172,22 @@ def _check(pairs: DataFrame, sets: DataFrame, docs: DataFrame, measure: Measure)
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, text = shingle_sets(text_bytes(batch.column("text")), measure.words)
         offsets = np.searchsorted(text, np.arange(batch.num_rows + 1))
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))})
+        parity = _parities(shingles, text, batch.num_rows, _MORE_PARITIES)
+        return pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id"), "n": pa.array(np.diff(offsets)),
+            "parity": pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * _MORE_PARITIES, pa.int32()),
+                                               pa.array(parity.ravel())),
+            "shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     full = keep(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), whole,
-                          f"doc_id {kind}, shingles array<long>"), "near-sets")
-    a, b = (full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+                          f"doc_id {kind}, n long, parity array<long>, shingles array<long>"), "near-sets")
+    # The finer parities of long texts spare most of their sets the exchange.
+    a, b = (full.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("parity").alias(f"{x}_parity")) for x in "ab")
+    differ = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    near = keep(near.join(a, "a").join(b, "b").where(differ <= F.col("a_n") + F.col("b_n") - 2 * measure.needed(
+        F.col("a_n"), F.col("b_n"))).select("a", "b").distinct(), "nearer-pairs")
+    a, b = (full.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
     return near.join(a, "a").join(b, "b").where(
         100 * both >= measure.percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b").distinct()
