@@ -20,6 +20,11 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@functools.cache
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 class ByteTokenizer:
     """Encodes texts as ``tokenizers`` does with the same file and ``add_special_tokens=False``.
 
@@ -29,8 +34,7 @@ class ByteTokenizer:
     """
 
     def __init__(self, path: str):
-        self._plain = Tokenizer.from_file(path)
-        self._fast = None
+        self._path, self._fast = path, None
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model, split = spec["model"], spec.get("pre_tokenizer") or {}
@@ -50,7 +54,7 @@ class ByteTokenizer:
                 return self._fast.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
             except ValueError:
                 pass
-        return np.array(self._plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(_plain_tokenizer(self._path).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.cache

@@ -105,7 +105,7 @@ def _pack_partition(level: int, capacity: int, last: bool):
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
-        rows = pa.Table.from_batches(parts).drop_columns(["sequence_id", "offset", "final"])
+        rows = pa.Table.from_batches(parts).select(["row", "length"])
         bins, offsets, room = best_fit(rows["length"].to_numpy(), capacity)
         final = np.ones(len(room), bool)
         if not last:
@@ -124,29 +124,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a sequence and its place there: adds ``sequence_id`` and ``offset``.
 
     ``pieces`` needs a ``length`` between 1 and ``capacity``; its other columns
-    are carried along, except that its own ``sequence_id``, ``offset`` and
-    ``final`` are replaced.  The pieces of a sequence lie without gaps from 0.
+    are carried along, except that its own ``sequence_id`` and ``offset`` are
+    replaced.  The pieces of a sequence lie without gaps from 0.
     An empty table gives an empty table.
     """
-    rows = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"),
-                               "final": F.lit(False)})
-    schema = rows.drop("sequence_id", "offset", "final").schema
-    for name, kind in (("sequence_id", "long"), ("offset", "long"), ("final", "boolean")):
-        schema = schema.add(name, kind)
-    rows = keep(rows, "pieces")
+    pieces = keep(pieces.drop("sequence_id", "offset").withColumn("piece_row", F.monotonically_increasing_id()), "pieces")
+    rows = pieces.select(F.col("piece_row").alias("row"), "length")  # what the tasks hold in memory
     tasks = max(1, -(-rows.count() // TASK_PIECES))
-    packed, level = [], 0
+    packed, level = None, 0
     while True:
         dealt = rows.repartition(tasks) if tasks > 1 else rows.coalesce(1)
-        done = keep(dealt.mapInArrow(_pack_partition(level, capacity, tasks == 1), schema), f"packed-{level}")
-        packed.append(done.where("final"))
+        done = keep(dealt.mapInArrow(_pack_partition(level, capacity, tasks == 1),
+                                     "row long, length long, sequence_id long, offset long, final boolean"), f"packed-{level}")
+        final = done.where("final").select(F.col("row").alias("piece_row"), "sequence_id", "offset")
+        packed = final if packed is None else packed.unionByName(final)
         if tasks == 1:
-            break
-        rows, tasks, level = done.where(~F.col("final")), -(-tasks // FAN_IN), level + 1
-    out = packed[0]
-    for more in packed[1:]:
-        out = out.unionByName(more)
-    return out.drop("final")
+            return pieces.join(packed, "piece_row").drop("piece_row")
+        rows, tasks, level = done.where(~F.col("final")).select("row", "length"), -(-tasks // FAN_IN), level + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,

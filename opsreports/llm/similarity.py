@@ -92,7 +92,7 @@ def common_shingles(docs: DataFrame, measure: Measure) -> np.ndarray:
         for batch in batches:
             for part in slices(batch, "text"):
                 fresh.append(shingle_sets(text_bytes(part.column("text")), measure.words)[0])
-                if sum(map(len, fresh)) > 4_000_000:
+                if sum(map(len, fresh)) > 1_500_000:
                     keys, counts = merge()
                     keys, counts, fresh = keys[counts > 1], counts[counts > 1], []
         if fresh:
