@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,30 +100,33 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _ten_thousandths(num: Column, den: Column, kind: str) -> Column:
+    """10000 × num / den as a whole number, rounded half away from zero; NULL when ``den`` is 0 or NULL.
+
+    Integer division of (20000 |num| + |den|) by 2 |den| rounds exactly, however
+    large the operands are.
+    """
+    n, d = F.abs(num.cast(kind)), F.abs(den.cast(kind))
+    rounded = F.call_function("div", n * F.lit(20000) + d, d * F.lit(2))
+    return F.when(den != 0, F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)).cast("decimal(18,0)")
+
+
 def ratio4(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to 4 decimals; NULL when ``den`` is 0 or NULL.
 
-    Both sides are narrowed to ``decimal(20, 2)`` (money and counts below
-    10**18), which makes Spark keep 18 decimals in the quotient.  A ratio of
-    two such numbers cannot lie within 5e-19 of a rounding boundary without
-    sitting on it, so the single rounding to 4 places is exact.
+    Takes money sums and counts of up to 26 digits before the point.
     """
-    n = num.cast("decimal(20,2)")
-    d = den.cast("decimal(20,2)")
-    return F.when(d != 0, F.round(n / d, 4)).cast(RATE)
+    return (_ten_thousandths(num, den, "decimal(28,2)") * F.lit(Decimal("0.0001"))).cast(RATE)
 
 
 def percent_text(num: Column, den: Column) -> Column:
     """100 × num / den rounded half away from zero to 2 decimals, as text with ``%``.
 
     Rounding the ratio to 4 places and scaling by 100 equals rounding the
-    percentage to 2; the operands are narrowed to ``decimal(20, 4)`` so the
-    quotient keeps 18 decimals and the rounding is exact.
+    percentage to 2.  Takes values of up to 27 digits before the point.
     """
-    n = num.cast("decimal(20,4)")
-    d = den.cast("decimal(20,4)")
-    pct = (F.round(n / d, 4) * 100).cast("decimal(38,2)")
-    return F.when(d != 0, F.concat(pct.cast("string"), F.lit("%")))
+    pct = (_ten_thousandths(num, den, "decimal(31,4)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+    return F.concat(pct.cast("string"), F.lit("%"))
 
 
 def greatest_strict(*cols: Column | str) -> Column:
@@ -174,9 +178,10 @@ def local_time(ts_utc: Column | str, zone: str = "America/Chicago") -> Column:
 
 
 def ten_minute_bucket(ts: Column | str) -> Column:
-    """``ts`` rounded down to a whole multiple of ten minutes from midnight, zone-less."""
+    """``ts`` rounded down to a whole multiple of ten minutes from midnight, zone-less; NULL stays NULL."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.window(col, "10 minutes").start
+    minute = F.minute(col) - F.minute(col) % 10
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.day(col), F.hour(col), minute, F.lit(0))
 
 
 def tenant_of_company(company_id: Column | str) -> Column:

@@ -33,7 +33,7 @@ from opsreports.functions.exprs import as_date, date_lit
 from opsreports.operators.hierarchy import agent_hierarchy
 from opsreports.operators.reporting_sets import completed, only_sets
 from opsreports.operators.lookups import lookup
-from opsreports.sources import Tables, distinct_rows, full_refresh
+from opsreports.sources import Tables, distinct_rows, full_refresh, new_folder
 
 TENANT = "ENTOUCH"
 AS_OF = dt.date(2024, 1, 31)
@@ -161,7 +161,7 @@ def retention_curve(active_counts: DataFrame) -> DataFrame:
 
 def submission_cohorts_job(spark: SparkSession, data_dir: str, tenant: str = TENANT, as_of=AS_OF,
                            months: int = MONTHS, target: str | None = None) -> DataFrame:
-    """Submission cohorts; with ``target``, replace the cohort table there and return its rows."""
+    """Replace the cohort table at ``target`` (a new folder by default) and return its rows."""
     t = Tables(spark, data_dir)
     cohorts = submission_cohorts(t.set_headers, t.set_lines, t.agents, tenant, as_of, months)
-    return cohorts if target is None else store_cohorts(cohorts, target)
+    return store_cohorts(cohorts, target or new_folder(spark, "submission_cohorts"))

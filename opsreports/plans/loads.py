@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsreports.session import checkpoint_dir
-from opsreports.sources import SCHEMAS, distinct_rows, full_refresh, merge_by_key, read_table
+from opsreports.sources import SCHEMAS, distinct_rows, full_refresh, merge_by_key, new_folder, read_table
 
 PERIOD = ["txn_year", "txn_month"]
 
@@ -62,7 +62,17 @@ GOOD_COLUMNS = ["set_line_id", "set_id", "tenant", "account_id", "activated_ts",
 
 
 def validate_set_lines(lines: DataFrame, headers: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split set lines into good rows and quarantined (set_line_id, rule) rows.
+    """Split set lines into good rows and quarantined (set_line_id, rule) rows; see :func:`check_set_lines`."""
+    return _split(check_set_lines(lines, headers, accounts))
+
+
+def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (checked.where(F.col("rule").isNull()).select(*GOOD_COLUMNS),
+            checked.where(F.col("rule").isNotNull()).select("set_line_id", "rule"))
+
+
+def check_set_lines(lines: DataFrame, headers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every set line once, with the first rule it fails, or NULL.
 
     A row fails, in this order: ``unknown_set`` (no header for its set id),
     ``header_mismatch`` (tenant or activity month differs from the header's),
@@ -82,21 +92,19 @@ def validate_set_lines(lines: DataFrame, headers: DataFrame, accounts: DataFrame
                   | ~F.col("activity_month").eqNullSafe(F.col("h_month")),
                   "header_mismatch")
             .when(F.col("has_account").isNull(), "unknown_account")
-            .when(F.col("zip").isNotNull() & ~F.col("zip").rlike("^[0-9]{5}$"), "bad_zip"))
-    checked = checked.withColumn("rule", rule)
-    good = checked.where(F.col("rule").isNull()).select(*GOOD_COLUMNS)
-    bad = checked.where(F.col("rule").isNotNull()).select("set_line_id", "rule")
-    return good, bad
+            .when(F.col("zip").isNotNull() & ~F.col("zip").rlike(r"^[0-9]{5}\z"), "bad_zip"))
+    return checked.select(*GOOD_COLUMNS, rule.alias("rule"))
 
 
 def load_set_lines(lines: DataFrame, headers: DataFrame, accounts: DataFrame, target: str,
                    quarantine: str) -> DataFrame:
     """Write good rows partitioned by (tenant, set_id) and the quarantine; a rerun replaces both."""
-    good, bad = validate_set_lines(lines, headers, accounts)
+    checked = full_refresh(check_set_lines(lines, headers, accounts), new_folder(lines.sparkSession, "checked_lines"))
+    good, bad = _split(checked)
     good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant", "set_id") \
         .parquet(target)
     full_refresh(bad, quarantine)
-    return lines.sparkSession.read.parquet(target).select(*GOOD_COLUMNS)
+    return lines.sparkSession.read.schema(good.schema).parquet(target).select(*GOOD_COLUMNS)
 
 
 def set_lines_validated_load_job(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -34,7 +34,7 @@ from opsreports.functions import (count_if, from_midnight_to_midnight, greatest_
 from opsreports.functions.exprs import as_date, date_lit, ts_lit
 from opsreports.operators.hierarchy import agent_hierarchy
 from opsreports.operators.reporting_sets import latest_set_lines
-from opsreports.sources import Tables, distinct_rows, replace_period
+from opsreports.sources import Tables, distinct_rows, new_folder, replace_period
 
 AS_OF = dt.date(2024, 1, 31)
 
@@ -377,7 +377,7 @@ def store_scorecard(scorecard: DataFrame, target: str, as_of=AS_OF) -> DataFrame
     period = reporting_period(as_of)
     # Files of a period are written in report order: tenant, master, manager and rep, NULLs first.
     ordered = scorecard.sortWithinPartitions(*[F.asc_nulls_first(c) for c in
-                                               ("tenant", "master_name", "manager_name", "rep_name")])
+                                               ("tenant", "master_id", "manager_id", "agent_id")])
     stored = replace_period(ordered, target, {"period_start": period.start, "period_end": period.end})
     return stored.select(*SCORECARD_COLUMNS)
 
@@ -472,8 +472,6 @@ def agent_scorecard_trend_job(spark: SparkSession, data_dir: str, as_of=AS_OF) -
 
 def agent_scorecard_job(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts: dt.datetime | None = None,
                         target: str | None = None) -> DataFrame:
-    """Compute the scorecard of one period; with ``target``, store it there and return the stored period."""
+    """Compute the scorecard of one period, store it at ``target`` (a new folder by default) and return it."""
     card = agent_scorecard(Tables(spark, data_dir), as_of, run_ts)
-    if target is None:
-        return card
-    return store_scorecard(card, target, as_of)
+    return store_scorecard(card, target or new_folder(spark, "agent_scorecard"), as_of)

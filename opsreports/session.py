@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,8 +60,9 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset
-    (a local session, as in tests) do we create a private folder for it.
+    On a cluster this must be set to shared storage, and an unset folder is an
+    error: executors could not see each other's files.  Only a local session
+    gets a private folder for it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -68,6 +70,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="opsreports-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -6,6 +6,6 @@ from opsreports.sources.tables import (COPY_KEYS, SCHEMAS, SchemaMismatch, Table
 __all__ = ["COPY_KEYS", "SCHEMAS", "SchemaMismatch", "Tables", "check_schema", "distinct_rows",
            "read_table", "register_views", "table_path"]
 
-from opsreports.sources.sinks import append_rows, full_refresh, merge_by_key, replace_period
+from opsreports.sources.sinks import append_rows, full_refresh, merge_by_key, new_folder, replace_period
 
-__all__ += ["append_rows", "full_refresh", "merge_by_key", "replace_period"]
+__all__ += ["append_rows", "full_refresh", "merge_by_key", "new_folder", "replace_period"]

@@ -3,14 +3,15 @@
 All sinks write Parquet.  A report table is replaced whole
 (:func:`full_refresh`), added to (:func:`append_rows`), replaced one period
 at a time with other periods kept (:func:`replace_period`), or merged by a
-unique key (:func:`merge_by_key`).  Each write is idempotent: running it again
-with the same input leaves the same table.
+unique key (:func:`merge_by_key`).  All but appending are idempotent: running
+one again with the same input leaves the same table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from opsreports.session import checkpoint_dir
 def full_refresh(df: DataFrame, target: str) -> DataFrame:
     """Replace the table at ``target`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
@@ -45,16 +46,26 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a stored table, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def _location(target: str) -> str:
+    """``target`` as an absolute location; storage URIs are kept as they are."""
+    return target if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", target) else os.path.abspath(target)
+
+
 def _catalog_table(spark: SparkSession, df_schema, target: str, partition_cols: list[str]) -> str:
     """Register the Parquet folder ``target`` as a partitioned catalog table and return its name."""
-    name = "report_" + hashlib.sha1(os.path.abspath(target).encode()).hexdigest()[:16]
+    name = "report_" + hashlib.sha1(_location(target).encode()).hexdigest()[:16]
     if not spark.catalog.tableExists(name):
         data_cols = [f for f in df_schema.fields if f.name not in partition_cols]
         part_cols = [df_schema[c] for c in partition_cols]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
                   f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) "
-                  f"LOCATION '{os.path.abspath(target)}'")
+                  f"LOCATION '{_location(target)}'")
     return name
 
 
@@ -79,7 +90,7 @@ def replace_period(df: DataFrame, target: str, period: dict) -> DataFrame:
     finally:
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(df.schema).parquet(target)  # a table without rows left has no files to infer from
     for col, value in period.items():
         stored = stored.where(F.col(col) == F.lit(value))
     return stored
