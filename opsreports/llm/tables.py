@@ -31,7 +31,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
 def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
               column: str = "text") -> DataFrame:
-    """Apply ``fn`` to Arrow batches of ``df``, each with a few MB of text at most or one longer text."""
+    """Apply ``fn`` to Arrow batches of ``df``, each with about 2 MB of text at most or one longer text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column):

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT = 1 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BYTES = np.arange(256)
 #: Bytes of words that white space separates (blank, tab, line feed, vertical tab, form feed, return).
