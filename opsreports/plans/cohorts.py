@@ -165,3 +165,35 @@ def submission_cohorts_job(spark: SparkSession, data_dir: str, tenant: str = TEN
     t = Tables(spark, data_dir)
     cohorts = submission_cohorts(t.set_headers, t.set_lines, t.agents, tenant, as_of, months)
     return store_cohorts(cohorts, target or new_folder(spark, "submission_cohorts"))
+
+
+def _response_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program's response lines, each once although some were sent again."""
+    return spark.read.parquet(f"{data_dir}/response_lines.parquet").select(
+        "response_line_id", "tenant", "activity_month", "account_id", "revision", "passed_edits", "file_type",
+        "activation_date", "tribal_flag", "state").distinct()
+
+
+def passed_counts_job(spark: SparkSession, data_dir: str, tenant: str = TENANT) -> DataFrame:
+    """Lines that passed the program's monthly validation, per month, activation month, place and master."""
+    t = Tables(spark, data_dir)
+    return passed_counts(_response_lines(spark, data_dir), t.subscriber_accounts, t.agents, tenant).select(
+        "response_month", "activation_month", "tribal_flag", "state", "master_id", "total_passed")
+
+
+def cohort_active_counts_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Pair every response with every cohort, replace the table at ``target`` (a new folder by default), return it."""
+    t = Tables(spark, data_dir)
+    counts = cohort_active_counts(submission_cohorts(t.set_headers, t.set_lines, t.agents),
+                                  spark.read.parquet(f"{data_dir}/responses.parquet"), passed_counts_job(spark, data_dir))
+    return store_cohorts(counts, target or new_folder(spark, "cohort_active_counts"))
+
+
+def cohort_active_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed share of every cohort's submissions in every response."""
+    return cohort_active_rate(cohort_active_counts_job(spark, data_dir))
+
+
+def cohort_retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed share of submissions by months since submission."""
+    return retention_curve(cohort_active_counts_job(spark, data_dir))
