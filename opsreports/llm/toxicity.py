@@ -9,7 +9,9 @@ beyond a threshold count.  Their sum gives the document's score through a logist
 fitted on the same documents.
 
 A match costs zstandard a few bytes however short it is, so every letter is
-written as three bytes; even a short stem then outweighs that cost.
+written as three bytes; even a short stem then outweighs that cost.  These bytes
+depend on the letter's place in the word as well: only beginnings match beginnings,
+and neither syllables further on nor a word's own repeats look like savings.
 """
 
 from __future__ import annotations
@@ -39,15 +41,17 @@ THRESHOLD = 1.0
 _WIDTH = 3
 _WIDE = np.random.default_rng(3).integers(0, 256, (256, _WIDTH), dtype=np.uint8)
 _WIDE[0x41:0x5B] = _WIDE[0x61:0x7B]
-_BLANK = _WIDE[0x20].tobytes()
+_PLACES = np.random.default_rng(5).integers(0, 256, (1 << 12, _WIDTH), dtype=np.uint8)
 _CELLS = (16, 8)
 _CACHE = 400_000
 _COMPRESSION = dict(min_match=7, write_content_size=0, write_checksum=0, write_dict_id=0,
                     format=zstandard.FORMAT_ZSTD1_MAGICLESS)
 
 
-def _widen(text: bytes) -> bytes:
-    return _WIDE[np.frombuffer(text, np.uint8)].tobytes()
+def _widen(word: bytes) -> bytes:
+    """Three bytes for each byte of a word, or of a beginning of one, that starts with the blank before it."""
+    places = _PLACES[:len(word)] if len(word) <= len(_PLACES) else np.resize(_PLACES, (len(word), _WIDTH))
+    return (_WIDE[np.frombuffer(word, np.uint8)] ^ places).tobytes()
 
 
 def fold(doc_id: str = "doc_id"):
@@ -75,7 +79,7 @@ class Compressor:
         if self._tools is None:
             settings = zstandard.ZstdCompressionParameters.from_level(3, **_COMPRESSION)
             self._tools = [zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                _widen(b"".join(reversed(pieces)).rjust(16)), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+                b"".join(map(_widen, reversed(pieces))).rjust(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
                 for pieces in (self.toxic, self.ordinary)]
         return self._tools
 
@@ -85,14 +89,14 @@ class Compressor:
         words = find_words(texts, ALPHANUMERIC_ANY_CASE)
         hashes, first, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         toxic, ordinary = self._compressors()
-        wide, known = memoryview(_WIDE[texts.data].tobytes()), self._cells
+        data, known = texts.data.tobytes(), self._cells
         if len(known) > _CACHE:
             known.clear()
         out = np.zeros(len(hashes), np.int64)
         for i, (key, a, b) in enumerate(zip(hashes.tolist(), words.starts[first].tolist(), words.ends[first].tolist())):
             cell = known.get(key)
             if cell is None:
-                window = b"".join((_BLANK, wide[a * _WIDTH:b * _WIDTH], _BLANK))
+                window = _widen(b" " + data[a:b] + b" ")
                 plain = len(window) + 5
                 saved = max(plain - len(toxic.compress(window)), 0) // 2, max(plain - len(ordinary.compress(window)), 0) // 4
                 cell = known[key] = min(saved[0], _CELLS[0] - 1) * _CELLS[1] + min(saved[1], _CELLS[1] - 1)
