@@ -42,7 +42,7 @@ _WIDTH = 3
 _WIDE = np.random.default_rng(3).integers(0, 256, (256, _WIDTH), dtype=np.uint8)
 _WIDE[0x41:0x5B] = _WIDE[0x61:0x7B]
 _PLACES = np.random.default_rng(5).integers(0, 256, (1 << 12, _WIDTH), dtype=np.uint8)
-_CELLS = (16, 8)
+_CELLS = (40, 8)
 _CACHE = 400_000
 _COMPRESSION = dict(min_match=7, write_content_size=0, write_checksum=0, write_dict_id=0,
                     format=zstandard.FORMAT_ZSTD1_MAGICLESS)
@@ -98,7 +98,7 @@ class Compressor:
             if cell is None:
                 window = _widen(b" " + data[a:b] + b" ")
                 plain = len(window) + 5
-                saved = max(plain - len(toxic.compress(window)), 0) // 2, max(plain - len(ordinary.compress(window)), 0) // 4
+                saved = max(plain - len(toxic.compress(window)), 0), max(plain - len(ordinary.compress(window)), 0) // 4
                 cell = known[key] = min(saved[0], _CELLS[0] - 1) * _CELLS[1] + min(saved[1], _CELLS[1] - 1)
             out[i] = cell
         return out[back], words.text
