@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,32 +100,77 @@ def replace_period(df: DataFrame, target: str, period: dict) -> DataFrame:
 def merge_by_key(batch: DataFrame, target: str, keys: str | list[str], partition_by: list[str]) -> None:
     """Merge ``batch`` into the table at ``target``: insert new keys, replace existing ones.
 
-    Keys match NULL-safely, so a NULL key value is a key of its own.  Only
-    the partitions the batch touches are rewritten (dynamic partition
-    overwrite): their current rows are read, rows whose key arrives again are
-    dropped, the batch is added, and the result is checkpointed before it
-    replaces the partitions it was read from.  A key stays in one partition,
-    as a posting stays in its posting period.  Merging the same batch again
-    leaves the same table.
+    Keys match NULL-safely, so a NULL key value is a key of its own, and they
+    match within their partition: a key must stay in one, as a posting stays in
+    its posting period.  Only the partitions the batch touches are rewritten:
+    their current rows are read, rows whose key arrives again are dropped and
+    the batch is added.  Merging the same batch again leaves the same table.
+
+    Replacing a partition deletes its old files before the new ones are in
+    place.  The merged partitions are therefore stored beside the table first,
+    in ``<target>_journal``; if a merge is cut off, the next one finishes it
+    before it starts (see :func:`finish_merges`).  One writer at a time.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = batch.sparkSession
+    finish_merges(spark, target, partition_by)
+    current = _existing(spark, target)
+    if current is None:
+        _replace_partitions(batch.dropDuplicates(keys), target, partition_by)
+        return
     checkpoint_dir(spark)
     incoming = batch.dropDuplicates(keys).checkpoint(eager=True)
-    current = _existing(spark, target)
-    if current is not None:
-        # The partitions a batch touches are few (its periods or days); as literal
-        # values they prune the target at file listing, so only those are read.
-        touched = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
-        cur = current.where(_partition_filter(partition_by, touched)).alias("c")
-        arriving = incoming.select(*keys).alias("i")
-        kept = cur.join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys], "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
+    # The partitions a batch touches are few (its periods or days); as literal
+    # values they prune the target at file listing, so only those are read.
+    touched = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
+    cur = current.where(_partition_filter(partition_by, touched)).alias("c")
+    arriving = incoming.select(*keys).alias("i")
+    kept = cur.join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys], "left_anti")
+    merged = kept.select(*incoming.columns).unionByName(incoming)
+
+    entry = f"{_journal(target)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    merged.write.parquet(entry)
+    fs, path = _file_system(spark, entry)
+    _mark(spark, entry, "_complete")
+    _replace_partitions(spark.read.schema(merged.schema).parquet(entry), target, partition_by)
+    fs.delete(path, True)
+
+
+def finish_merges(spark: SparkSession, target: str, partition_by: list[str]) -> None:
+    """Finish merges into ``target`` that were cut off while they replaced partitions.
+
+    Their merged partitions are complete in the journal, so writing them again
+    restores every row.  Such entries are marked as applied and left in place.
+    """
+    fs, journal = _file_system(spark, _journal(target))
+    if not fs.exists(journal):
+        return
+    for entry in sorted(status.getPath().toString() for status in fs.listStatus(journal)):
+        complete, applied = (fs.exists(_file_system(spark, f"{entry}/{mark}")[1]) for mark in ("_complete", "_applied"))
+        if complete and not applied:
+            _replace_partitions(spark.read.parquet(entry), target, partition_by)
+            _mark(spark, entry, "_applied")
+
+
+def _replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; adaptive execution sizes their files and splits large ones."""
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
+
+
+def _journal(target: str) -> str:
+    return target.rstrip("/") + "_journal"
+
+
+def _file_system(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and the location as its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, path = _file_system(spark, f"{folder}/{name}")
+    fs.create(path).close()
 
 
 def _partition_filter(columns: list[str], values: list[tuple]):
@@ -142,5 +188,7 @@ def _existing(spark: SparkSession, target: str) -> DataFrame | None:
     """The table at ``target``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from opsreports.plans import loads, scorecard
-from opsreports.sources import SchemaMismatch, merge_by_key, read_table, replace_period
+from opsreports.sources import SchemaMismatch, merge_by_key, read_table, replace_period, sinks
 from tests.frames import frame
 
 
@@ -54,6 +55,34 @@ def test_merge_by_key_is_order_free_and_idempotent(spark, scratch):
     assert got_a == got_b and len(got_a) == 4
 
 
+def test_a_merge_cut_off_while_replacing_partitions_loses_nothing(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "table")
+    schema = "k long, v string, m int"
+    merge_by_key(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], schema), target, "k", ["m"])
+    replace = sinks._replace_partitions
+
+    def cut_off(df, target, partition_by):
+        shutil.rmtree(os.path.join(target, "m=1"))  # old files are gone, new ones not there yet
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(sinks, "_replace_partitions", cut_off)
+    with pytest.raises(RuntimeError):
+        merge_by_key(spark.createDataFrame([(2, "B", 1)], schema), target, "k", ["m"])
+    monkeypatch.setattr(sinks, "_replace_partitions", replace)
+    for _ in range(2):
+        merge_by_key(spark.createDataFrame([(4, "d", 2)], schema), target, "k", ["m"])
+        stored = sorted(tuple(r) for r in spark.read.parquet(target).select("k", "v", "m").collect())
+        assert stored == [(1, "a", 1), (2, "B", 1), (3, "c", 2), (4, "d", 2)]
+
+
+def test_append_rows_adds_and_full_refresh_replaces(spark, scratch):
+    target, rows = os.path.join(scratch, "rows"), spark.range(3)
+    sinks.append_rows(rows, target)
+    sinks.append_rows(rows, target)
+    assert spark.read.parquet(target).count() == 6
+    assert sinks.full_refresh(rows, target).count() == 3
+
+
 def test_sales_upsert_by_period_batches(spark, odd, scratch):
     moves = read_table(spark, odd, "sales_moves")
     periods = sorted(tuple(r) for r in moves.select("txn_year", "txn_month").distinct().collect())
