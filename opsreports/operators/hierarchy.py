@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsreports.functions import full_name
+from opsreports.operators.lookups import lookup
 from opsreports.session import checkpoint_dir
 
 
@@ -117,31 +118,33 @@ def _loop_roots(steps: DataFrame, rounds: int) -> DataFrame:
         "node", F.col("anc").alias("end"), "loop_min")
 
 
-def _to_terminals(steps: DataFrame) -> DataFrame:
-    """(node, anc, depth, done): pointer doubling toward the terminal tops.
+def _to_terminals(steps: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, anc, depth) of the nodes whose path ends at the terminal top ``anc`` after ``depth`` steps, and
+    (node) of all others, whose path runs into a loop; None without any.
 
-    ``done`` marks nodes whose ``anc`` is their terminal top, reached after
-    ``depth`` steps.  Depths of nodes below a top form a contiguous range, so
-    a round that resolves no new node proves every such node resolved; the
-    loop stops there, after about log2 of the deepest chain.  Nodes whose path
-    runs into a loop never resolve.
+    Pointers double toward the tops, and a node takes part only until it has
+    arrived, so that no round joins on a top that many nodes share.  Depths of
+    nodes below a top form a contiguous range: a round in which no node arrives
+    proves that none of the others ever will.  That takes about log2 of the
+    deepest chain.
     """
     tops = steps.select(F.col("node").alias("nxt"), F.col("terminal").alias("nxt_terminal"))
     cur = _cut(steps.join(tops, "nxt").select(
         "node", F.col("nxt").alias("anc"), F.when(F.col("terminal"), 0).otherwise(1).alias("depth"),
         F.col("nxt_terminal").alias("done")))
-    resolved = cur.where("done").count()
+    arrived = cur.where("done")
     while True:
-        other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"),
-                           F.col("done").alias("done2"))
-        cur = _cut(cur.join(other, "anc").select(
-            "node", F.col("anc2").alias("anc"),
-            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("d2")).alias("depth"),
-            (F.col("done") | F.col("done2")).alias("done")))
-        now = cur.where("done").count()
-        if now == resolved:
-            return cur
-        resolved = now
+        active = cur.where(~F.col("done"))
+        new, left = cur.agg(F.count_if("done"), F.count_if(~F.col("done"))).first()
+        if not left:
+            return arrived.drop("done"), None
+        if not new:
+            return arrived.drop("done"), active.select("node")
+        other = arrived.unionByName(active).select(F.col("node").alias("anc"), F.col("anc").alias("anc2"),
+                                                   F.col("depth").alias("d2"), "done")
+        cur = _cut(active.drop("done").join(other, "anc").select(
+            "node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), "done"))
+        arrived = arrived.unionByName(cur.where("done"))
 
 
 def _loops(steps: DataFrame, unresolved: DataFrame) -> DataFrame:
@@ -169,11 +172,14 @@ def _loops(steps: DataFrame, unresolved: DataFrame) -> DataFrame:
 
 
 def _classify(agents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The pointer table, the resolved chains toward terminal tops, and the loop-bound nodes."""
+    """The pointer table, the chains that end at terminal tops, and the loop-bound nodes."""
     steps = _cut(_pointers(agents))
-    chains = _to_terminals(steps)
-    loops = _loops(steps, chains.where(~F.col("done")))
-    return steps, chains, loops
+    chains, others = _to_terminals(steps)
+    if others is None:
+        kind = steps.schema["node"].dataType.simpleString()
+        return steps, chains, agents.sparkSession.createDataFrame(
+            [], f"node {kind}, loop_min {kind}, on_loop boolean, depth int")
+    return steps, chains, _loops(steps, others)
 
 
 def agent_root_master(agents: DataFrame) -> DataFrame:
@@ -186,7 +192,7 @@ def agent_root_master(agents: DataFrame) -> DataFrame:
     """
     steps, chains, loops = _classify(agents)
     tops = steps.select(F.col("node").alias("anc"), F.col("dangling"))
-    to_tops = (chains.where("done").join(tops, "anc")
+    to_tops = (chains.join(tops, "anc")
                .select("node", F.col("anc").alias("root_id"), "depth", "dangling", F.lit(False).alias("in_loop")))
     to_loops = loops.select("node", F.col("loop_min").alias("root_id"), "depth", F.lit(False).alias("dangling"),
                             F.lit(True).alias("in_loop"))
@@ -222,7 +228,7 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
         sums = (cur.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node"))
                 .agg(F.sum("below").alias("add")))
         jump = cur.select(F.col("node").alias("up"), F.col("up").alias("up2"))
-        cur = _cut(cur.join(sums, "node", "left").join(jump, "up", "left")
+        cur = _cut(lookup(cur.join(sums, "node", "left"), jump, "up")
                    .select("node", F.col("up2").alias("up"),
                            (F.col("below") + F.coalesce("add", F.lit(0))).alias("below")))
 

@@ -37,9 +37,9 @@ ELIGIBLE_WAREHOUSE = "01"
 ELIGIBLE_LEVEL = "Remove from Grid"
 
 
-def eligible_bins(bins: DataFrame) -> DataFrame:
-    """Active bins: warehouse exactly '01' and level exactly 'Remove from Grid'."""
-    return (bins.where((F.col("warehouse") == ELIGIBLE_WAREHOUSE) & (F.col("bin_level") == ELIGIBLE_LEVEL))
+def eligible_bins(bins: DataFrame, warehouse: str = ELIGIBLE_WAREHOUSE, level: str = ELIGIBLE_LEVEL) -> DataFrame:
+    """Bins of exactly this warehouse and level; by default the active bins of the main warehouse."""
+    return (bins.where((F.col("warehouse") == warehouse) & (F.col("bin_level") == level))
             .select("bin_code", "zone"))
 
 
@@ -67,11 +67,12 @@ def stock_valuation() -> list:
     return out
 
 
-def campaign_rows(bins: DataFrame, counts: DataFrame, as_of, months, *columns: str) -> DataFrame:
+def campaign_rows(bins: DataFrame, counts: DataFrame, as_of, months, *columns: str,
+                  warehouse: str = ELIGIBLE_WAREHOUSE, level: str = ELIGIBLE_LEVEL) -> DataFrame:
     """Eligible-bin count lines in the campaign months of the run year."""
     year = as_date(as_of).year
     return clean_counts(counts, "counted_ts", *columns, where=in_months_of_year("counted_ts", year, months),
-                        bins=eligible_bins(bins))
+                        bins=eligible_bins(bins, warehouse, level))
 
 
 def daily_figures(rows: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def daily_figures(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter: int | None = None) -> DataFrame:
+def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter: int | None = None,
+                       warehouse: str = ELIGIBLE_WAREHOUSE, level: str = ELIGIBLE_LEVEL) -> DataFrame:
     """Counted, WMS and ERP quantity and value per eligible bin and count date of the run year.
 
     An eligible bin without counts that year keeps one row of NULLs, which a
@@ -95,7 +97,7 @@ def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter:
     eligible bins are joined to them.
     """
     year = as_date(as_of).year
-    eligible = eligible_bins(bins)
+    eligible = eligible_bins(bins, warehouse, level)
     rows = clean_counts(counts, "counted_ts", "captured_qty", "wms_qty", "erp_qty", "unit_cost",
                         where=in_months_of_year("counted_ts", year, range(1, 13)), bins=eligible)
     per_day = (rows.withColumn("count_date", F.to_date("counted_ts"))
@@ -109,7 +111,8 @@ def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter:
 
 
 def cycle_count_progress(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS,
-                         scheduled_days: int = SCHEDULED_DAYS) -> DataFrame:
+                         scheduled_days: int = SCHEDULED_DAYS, warehouse: str = ELIGIBLE_WAREHOUSE,
+                         level: str = ELIGIBLE_LEVEL) -> DataFrame:
     """One row of campaign progress.
 
     ``bins_counted`` adds the daily distinct bin counts, so a recount counts
@@ -117,10 +120,11 @@ def cycle_count_progress(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months
     the eligible bins are stacked into one small frame and reduced by a single
     global aggregate; no join is needed to bring the two totals together.
     """
-    days = daily_figures(campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost"))
+    days = daily_figures(campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost",
+                                       warehouse=warehouse, level=level))
     stacked = (days.select(F.lit(False).alias("is_bin"), "bins_counted", "wms_value",
                            (F.col("counted_value") - F.col("wms_value")).alias("net"))
-               .unionByName(eligible_bins(bins).select(
+               .unionByName(eligible_bins(bins, warehouse, level).select(
                    F.lit(True).alias("is_bin"), F.lit(None).cast("long").alias("bins_counted"),
                    F.lit(None).cast("decimal(38,4)").alias("wms_value"),
                    F.lit(None).cast("decimal(38,4)").alias("net"))))
@@ -136,14 +140,16 @@ def cycle_count_progress(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months
 
 
 def cycle_count_variance(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS,
-                         deadline=DEADLINE, days_off: int = DAYS_OFF) -> DataFrame:
+                         deadline=DEADLINE, days_off: int = DAYS_OFF, warehouse: str = ELIGIBLE_WAREHOUSE,
+                         level: str = ELIGIBLE_LEVEL) -> DataFrame:
     """Per campaign date: bins, value, net adjustment, variance text, working days left and pace.
 
     The eligible-bin total is an uncorrelated scalar subquery, evaluated once
     and folded into every row.
     """
-    days = daily_figures(campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost"))
-    total_bins = eligible_bins(bins).agg(F.count(F.lit(1))).scalar()
+    days = daily_figures(campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost",
+                                       warehouse=warehouse, level=level))
+    total_bins = eligible_bins(bins, warehouse, level).agg(F.count(F.lit(1))).scalar()
     remaining = working_days_remaining(F.col("count_date"), deadline, days_off)
     net = F.col("counted_value") - F.col("wms_value")
     return (days.select("count_date", "bins_counted", total_bins.alias("total_bins"), "wms_value",
@@ -292,21 +298,24 @@ def bin_count_gaps(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPA
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def cycle_count_by_bin_job(spark: SparkSession, data_dir: str, as_of=AS_OF, quarter: int | None = None) -> DataFrame:
+def cycle_count_by_bin_job(spark: SparkSession, data_dir: str, as_of=AS_OF, quarter: int | None = None,
+                           warehouse: str = ELIGIBLE_WAREHOUSE, level: str = ELIGIBLE_LEVEL) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cycle_count_by_bin(t.bins, t.count_history, as_of, quarter)
+    return cycle_count_by_bin(t.bins, t.count_history, as_of, quarter, warehouse, level)
 
 
 def cycle_count_progress_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS,
-                             scheduled_days: int = SCHEDULED_DAYS) -> DataFrame:
+                             scheduled_days: int = SCHEDULED_DAYS, warehouse: str = ELIGIBLE_WAREHOUSE,
+                             level: str = ELIGIBLE_LEVEL) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cycle_count_progress(t.bins, t.count_history, as_of, months, scheduled_days)
+    return cycle_count_progress(t.bins, t.count_history, as_of, months, scheduled_days, warehouse, level)
 
 
 def cycle_count_variance_job(spark: SparkSession, data_dir: str, as_of=AS_OF, months=CAMPAIGN_MONTHS,
-                             deadline=DEADLINE, days_off: int = DAYS_OFF) -> DataFrame:
+                             deadline=DEADLINE, days_off: int = DAYS_OFF, warehouse: str = ELIGIBLE_WAREHOUSE,
+                             level: str = ELIGIBLE_LEVEL) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cycle_count_variance(t.bins, t.count_history, as_of, months, deadline, days_off)
+    return cycle_count_variance(t.bins, t.count_history, as_of, months, deadline, days_off, warehouse, level)
 
 
 def bin_stock_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,21 @@ def test_cycle_count_reports(spark):
         (1, Decimal("20"), Decimal("4"), "20.00%", 1, 2)
 
 
+def test_cycle_counts_of_another_warehouse_and_level(spark):
+    bins = frame(spark, "bins", [{"bin_code": b, "warehouse": w, "bin_level": x} for b, w, x in [
+        ("1", "01", "Remove from Grid"), ("2", "02", "Remove from Grid"), ("3", "02", "Pick"), ("4", "02", "Pick")]])
+    counts = frame(spark, "count_history", [
+        {"count_id": i, "counted_ts": "2023-12-11 08:00:00", "bin_code": b, "unit_cost": 1, "captured_qty": i, "wms_qty": 1}
+        for i, b in enumerate("1234", 1)])
+    other = {"warehouse": "02", "level": "Pick"}
+    assert {r.bin_code for r in warehouse.cycle_count_by_bin(bins, counts, **other).collect()} == {"3", "4"}
+    p = warehouse.cycle_count_progress(bins, counts, **other).first()
+    assert (p.total_bins, p.bins_counted, p.value_counted, p.net_adjustments) == (2, 2, 2, 5)
+    v = warehouse.cycle_count_variance(bins, counts, **other).first()
+    assert (v.bins_counted, v.total_bins, v.net_adjustment) == (2, 2, 5)
+    assert warehouse.cycle_count_progress(bins, counts).first().total_bins == 1
+
+
 def test_no_campaign_rows_give_nulls(spark):
     bins, _ = _warehouse(spark)
     p = warehouse.cycle_count_progress(bins, frame(spark, "count_history", []), D(2023, 12, 15)).first()
