@@ -12,6 +12,9 @@ with a small dimension the join is broadcast and the salt costs nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,15 +32,14 @@ def _spread_key(facts: DataFrame, key: str):
     return F.coalesce(F.col(key), filler)
 
 
-def lookup(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """``facts`` left-joined to ``dim`` on ``key``; a NULL key gets NULL lookup columns.
+def lookup(facts: DataFrame, dim: DataFrame, *keys: str) -> DataFrame:
+    """``facts`` left-joined to ``dim`` on all ``keys``; a NULL in any of them gets NULL lookup columns.
 
-    ``dim`` must be unique on ``key`` for the result to keep one row per fact.
+    ``dim`` must be unique on ``keys`` for the result to keep one row per fact.
     """
-    spread = "__lookup_key"
-    f = facts.withColumn(spread, _spread_key(facts, key)).alias("f")
-    d = dim.withColumnRenamed(key, "__dim_key").alias("d")
-    cond = (F.col(f"f.{spread}") == F.col("d.__dim_key")) & F.col(f"f.{key}").isNotNull()
-    extra = [c for c in dim.columns if c != key]
+    f = facts.withColumns({f"__lookup_{k}": _spread_key(facts, k) for k in keys}).alias("f")
+    d = dim.withColumnsRenamed({k: f"__dim_{k}" for k in keys}).alias("d")
+    cond = reduce(and_, [(F.col(f"f.__lookup_{k}") == F.col(f"d.__dim_{k}")) & F.col(f"f.{k}").isNotNull() for k in keys])
+    extra = [c for c in dim.columns if c not in keys]
     return f.join(d, cond, "left").select(*[F.col(f"f.{c}") for c in facts.columns],
                                           *[F.col(f"d.{c}") for c in extra])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from opsreports.functions import month_start, ratio4
 from opsreports.functions.exprs import date_lit, ts_lit
 from opsreports.operators.hierarchy import agent_hierarchy
+from opsreports.operators.lookups import lookup
 from opsreports.operators.reporting_sets import latest_set_lines
 from opsreports.sources import Tables, distinct_rows
 
@@ -99,64 +100,45 @@ def approx_tenure_quantiles(headers: DataFrame, lines: DataFrame, as_of=AS_OF, s
 # ---------------------------------------------------------------- handsets
 
 
-DEVICE_COLUMNS = ["inventory_type", "inventory_maker", "inventory_model"]
+DEVICE_COLUMNS = ["device_type", "device_maker", "device_model"]
 
 
-def device_enrichment(lines: DataFrame, phone_lines: DataFrame, cell_lines: DataFrame, device_units: DataFrame,
-                      device_types: DataFrame, device_models: DataFrame, device_makers: DataFrame) -> DataFrame:
-    """Attach handset type, maker and model to subscriber lines.
+def device_enrichment(lines: DataFrame, phone_lines: DataFrame, device_units: DataFrame) -> DataFrame:
+    """Attach phone line, IMEI and handset type, maker and model to subscriber lines.
 
-    Path: phone line on (account, plan id) → cellular line → device unit by
-    IMEI → type, and model → maker.  Each link is a left join, so a missing
-    link gives NULLs.  The catalogues (one row per type, model or maker) are
-    joined to the units first, so each later join carries one row per line;
-    adaptive execution broadcasts whichever side it measures to be small.
+    Path: phone line on account and plan, then device unit on the phone line's
+    IMEI.  A missing link leaves NULL in everything behind it.  A line whose
+    account has several phone lines on its plan repeats once per phone line.
+    Handsets are looked up first, as there are fewer phone lines than
+    subscriber lines: an account is in many sets.
     """
-    units = (device_units.join(device_types.select("type_id", F.col("description").alias("inventory_type")),
-                               "type_id", "left")
-             .join(device_models.select("model_id", "maker_id", F.col("model_name").alias("inventory_model")),
-                   "model_id", "left")
-             .join(device_makers.select("maker_id", F.col("maker_name").alias("inventory_maker")), "maker_id", "left")
-             .select("imei", *DEVICE_COLUMNS))
-    handsets = (phone_lines.select(F.col("line_id").alias("plan_id"), "account_id")
-                .join(cell_lines.select(F.col("line_id").alias("plan_id"), "imei"), "plan_id", "left")
-                .join(units, "imei", "left")
-                .select("account_id", "plan_id", *DEVICE_COLUMNS))
-    return lines.join(handsets, ["account_id", "plan_id"], "left")
+    phones = phone_lines.select("phone_line_id", "account_id", "plan_id", "imei")
+    return lookup(lines, lookup(phones, device_units.select("imei", *DEVICE_COLUMNS), "imei"), "account_id", "plan_id")
 
 
 def account_tenure(headers: DataFrame, lines: DataFrame, agents: DataFrame, attempts: DataFrame,
-                   devices: dict[str, DataFrame] | None = None, tenant: str = TENANT, as_of=AS_OF, since=SINCE,
+                   phone_lines: DataFrame, device_units: DataFrame, tenant: str = TENANT, as_of=AS_OF, since=SINCE,
                    excluded_agents=EXCLUDED_AGENTS) -> DataFrame:
     """Per recent lifeline line of one tenant: hierarchy, tenure, location, error, handset and override flag.
 
-    ``devices`` holds the handset tables (``phone_lines``, ``cell_lines``,
-    ``device_units``, ``device_types``, ``device_models``, ``device_makers``);
-    without them the handset columns are NULL.  Hierarchy columns are NULL
-    when the line's agent is unknown.  The override flag comes from
-    the account's order attempts (``N`` when there are none), so an account
-    with several attempts repeats its row once per attempt.
+    Hierarchy columns are NULL when the line's agent is unknown.  Handsets are
+    those of :func:`device_enrichment`.  The override flag comes from the
+    account's order attempts (``N`` when there are none), so an account with
+    several attempts repeats its row once per attempt.
     """
     rows = tenure_lines(headers, lines, tenant, as_of, since, excluded_agents, "agent_class", "tribal_flag", "city",
                         "state", "zip", "error_code", "plan_id")
     h = agent_hierarchy(agents).select("agent_id", "agent_name", "rep_status", "manager_id", "manager_name",
                                        "manager_status", "master_id", "master_name", "master_status")
-    rows = rows.join(h, "agent_id", "left")
-    if devices is not None:
-        rows = device_enrichment(rows, devices["phone_lines"], devices["cell_lines"], devices["device_units"],
-                                 devices["device_types"], devices["device_models"], devices["device_makers"])
-    else:
-        for c in DEVICE_COLUMNS:
-            rows = rows.withColumn(c, F.lit(None).cast("string"))
+    rows = device_enrichment(rows.join(h, "agent_id", "left"), phone_lines, device_units)
     overrides = distinct_rows(attempts.where(F.col("account_id").isNotNull())
                               .select("attempt_id", "account_id", "dmd_override"), "order_attempts")
     overrides = overrides.select("account_id", "dmd_override")
     rows = rows.join(overrides, "account_id", "left")
     return rows.select(
-        "master_id", "master_name", "manager_id", "manager_name",
-        F.col("agent_id").alias("rep_id"), F.col("agent_name").alias("rep_name"), "agent_class", "rep_status",
-        "manager_status", "master_status", "activation_month", "loa", "normalized_loa", "tribal_flag", "city",
-        "state", F.col("zip").alias("postal_code"), "account_id", "error_code", *DEVICE_COLUMNS,
+        "master_id", "master_name", "manager_id", "manager_name", "agent_id", F.col("agent_name").alias("rep_name"),
+        "agent_class", "rep_status", "manager_status", "master_status", "activation_month", "loa", "normalized_loa",
+        "tribal_flag", "city", "state", "zip", "account_id", "error_code", *DEVICE_COLUMNS,
         F.coalesce("dmd_override", F.lit("N")).alias("dmd_override_flag"))
 
 
@@ -179,7 +161,15 @@ def approx_tenure_quantiles_job(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return approx_tenure_quantiles(t.set_headers, t.set_lines, as_of, since)
 
 
-def account_tenure_job(spark: SparkSession, data_dir: str, devices: dict[str, DataFrame] | None = None,
-                       tenant: str = TENANT, as_of=AS_OF, since=SINCE) -> DataFrame:
+def device_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return account_tenure(t.set_headers, t.set_lines, t.agents, t.order_attempts, devices, tenant, as_of, since)
+    lines = distinct_rows(t.set_lines.select("set_line_id", "account_id", "plan_id"), "set_lines")
+    return device_enrichment(lines, t.phone_lines, t.device_units).select(
+        "set_line_id", "account_id", "phone_line_id", "imei", *DEVICE_COLUMNS)
+
+
+def account_tenure_job(spark: SparkSession, data_dir: str, tenant: str = TENANT, as_of=AS_OF,
+                       since=SINCE) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return account_tenure(t.set_headers, t.set_lines, t.agents, t.order_attempts, t.phone_lines, t.device_units, tenant,
+                          as_of, since)

@@ -73,6 +73,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("agent", T.StringType()), ("company_code", T.StringType()), ("order_date", T.DateType()),
         ("order_ts", TS), ("status", T.StringType()), ("state", T.StringType()),
         ("dmd_override", T.StringType())),
+    "phone_lines": _schema(
+        ("phone_line_id", T.LongType()), ("account_id", T.LongType()), ("plan_id", T.LongType()),
+        ("imei", T.LongType())),
+    "device_units": _schema(
+        ("imei", T.LongType()), ("device_type", T.StringType()), ("device_maker", T.StringType()),
+        ("device_model", T.StringType())),
 }
 
 # Rows equal in this column are identical copies (re-sent or re-loaded).

@@ -147,3 +147,17 @@ def test_tenure_cases(spark):
     t = Fake(spark, set_headers=HEADERS, set_lines=lines)
     got = {r.set_line_id: (r.loa, r.normalized_loa) for r in tenure.line_tenure(t.set_headers, t.set_lines).collect()}
     assert got == {i: (loa, norm) for i, (_, _, loa, norm) in enumerate(cases) if loa > 0}
+
+
+def test_handsets_come_from_phone_lines_and_device_units(spark):
+    t = Fake(spark, set_lines=[dict(set_line_id=i, account_id=a, plan_id=p) for i, a, p in
+                               [(1, 10, 7), (2, 11, 7), (3, 12, 9), (4, 10, None), (5, 13, 8)]],
+             phone_lines=[dict(phone_line_id=i, account_id=a, plan_id=p, imei=m) for i, a, p, m in
+                          [(100, 10, 7, 900), (101, 10, 7, 901), (102, 12, 8, 900), (103, 13, 8, None), (104, 11, 7, 999)]],
+             device_units=[dict(imei=900, device_type="Phone", device_maker="Acme ", device_model="A1"),
+                           dict(imei=901, device_type="Tablet")])
+    rows = tenure.device_enrichment(t.set_lines.select("set_line_id", "account_id", "plan_id"), t.phone_lines, t.device_units)
+    got = {(r.set_line_id, r.phone_line_id): (r.imei, r.device_type, r.device_maker, r.device_model) for r in rows.collect()}
+    nothing = (None,) * 4
+    assert got == {(1, 100): (900, "Phone", "Acme ", "A1"), (1, 101): (901, "Tablet", None, None),
+                   (2, 104): (999, None, None, None), (3, None): nothing, (4, None): nothing, (5, 103): nothing}

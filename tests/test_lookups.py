@@ -24,3 +24,10 @@ def test_string_keys_and_broadcast_off(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == [("a", "S1", "sup1"), ("b", None, None), ("c", "S9", None)]
+
+
+def test_two_keys_must_both_match(spark):
+    facts = spark.createDataFrame([(1, 10, 5), (2, 10, None), (3, None, 5), (4, 10, 6)], "id long, account long, plan long")
+    dim = spark.createDataFrame([(10, 5, "a"), (10, 5, "b"), (10, None, "c"), (None, 5, "d")], "account long, plan long, name string")
+    got = sorted((r.id, r.account, r.plan, r.name or "") for r in lookup(facts, dim, "account", "plan").collect())
+    assert got == [(1, 10, 5, "a"), (1, 10, 5, "b"), (2, 10, None, ""), (3, None, 5, ""), (4, 10, 6, "")]
