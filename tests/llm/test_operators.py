@@ -14,8 +14,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from opsreports.llm import (decontamination, licenses, likelihood, packing, repetition, resampling, sharding, similarity,
-                            token_counts, toxicity)
+from opsreports.llm import (decontamination, lattice, licenses, likelihood, packing, repetition, resampling, sharding,
+                            similarity, token_counts, toxicity)
 from opsreports.llm.byte_tokens import byte_tokenizer
 from opsreports.llm.words import find_words, text_bytes
 from tests.llm.conftest import sentence
@@ -197,6 +197,40 @@ def test_language_model_base_equals_counting(odd_docs, odd_rows, no_docs, tokeni
     assert len(got) == len(odd_rows) and likelihood.score_texts(no_docs, path).count() == 0
 
 
+def test_long_words_count_all_segmentations(tokenizers, monkeypatch):
+    vocab = lattice.vocabulary(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    logs = vocab.given
+    texts = ["short", "internationalization" * 9, "https://example.org/" + "some-path/of/words/" * 8, "a" * 400, "日本語のテキスト" * 12,
+             "x" * 63, "x" * 64, "x" * 65]
+    words = [t.encode() for t in texts]
+    ends = np.cumsum([len(w) for w in words])
+    starts = ends - [len(w) for w in words]
+    data, counts = np.frombuffer(b"".join(words), np.uint8), np.arange(1, len(words) + 1)
+
+    def plain(word: bytes) -> tuple[float, np.ndarray]:
+        word = b" " + word
+        edges = [(i, i + 1, vocab.n_pieces + b) for i, b in enumerate(word)]
+        for i in range(len(word)):
+            for k, _, piece in vocab.matches(np.frombuffer(word, np.uint8), np.array([i]), np.array([len(word)])):
+                edges.append((i, i + k, int(piece[0])))
+        edges.sort()
+        ahead, back = [0.0] + [-math.inf] * len(word), [-math.inf] * len(word) + [0.0]
+        for i, j, piece in edges:
+            ahead[j] = np.logaddexp(ahead[j], ahead[i] + logs[piece])
+        uses = np.zeros(vocab.size)
+        for i, j, piece in reversed(edges):
+            back[i] = np.logaddexp(back[i], back[j] + logs[piece])
+            uses[piece] += math.exp(ahead[i] + logs[piece] + back[j] - ahead[-1])
+        return ahead[-1], uses
+
+    expected = [plain(w) for w in words]
+    for block in (lattice.BLOCK, 100, 7):
+        monkeypatch.setattr(lattice, "BLOCK", block)
+        totals, uses = lattice.word_probabilities(vocab, logs, data, starts, ends, counts)
+        assert np.allclose(totals, [e[0] for e in expected], rtol=1e-12)
+        assert np.allclose(uses, sum(n * e[1] for n, e in zip(counts, expected)), rtol=1e-9, atol=1e-12)
+
+
 def test_importance_resampling_prefers_text_like_the_target(spark, odd_docs, no_docs, labels):
     rows = [(i, sentence(i) if i % 4 else " | ".join(f"#{i}%{j}" for j in range(60))) for i in range(1, 800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
