@@ -159,7 +159,7 @@ def _logistic(x: np.ndarray, n: np.ndarray, positive: np.ndarray) -> tuple[float
 def fit(docs: DataFrame, labels: DataFrame) -> Compressor | None:
     """Fit the model on labelled rows outside the held-out fold; None without toxic ones.
 
-    Documents that begin alike are taken for copies and count once.
+    Equal texts with the same label count once, as the document with the smallest id.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold() != HELD_OUT)).select(
         "doc_id", "toxic").dropDuplicates(["doc_id"])
@@ -169,8 +169,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Compressor | None:
         sample = part if sample is None else sample.unionByName(part)
     sample = keep(sample, "toxicity-sample")  # 2 * TRAINING_DOCUMENTS ids at most
     texts = keep(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.col("text").isNotNull())
-                 .withColumn("begins", F.xxhash64(F.substring("text", 1, 60))).dropDuplicates(["begins"])
-                 .select("doc_id", "text", "toxic"), "toxicity-texts")
+                 .groupBy(F.xxhash64("text").alias("copy"), "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+                 .select("first.doc_id", "first.text", "toxic"), "toxicity-texts")
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, ordinary = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not ordinary:

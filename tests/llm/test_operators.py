@@ -269,6 +269,19 @@ def test_toxicity_is_learned_from_labels(spark, odd_docs, no_docs, labels):
     assert toxicity.score_toxicity(no_docs, labels).count() == 0
 
 
+def test_toxicity_is_learned_from_texts_that_begin_alike(spark):
+    header = "This page was printed from the archive of the town library and its friends. "
+    rows = []
+    for i in range(1, 300):  # made-up words stand for insults
+        words = sentence(i, 40).split()
+        if i % 3 == 1:
+            words[5::10] = ["grumblefink", "snorvelating", "grumblefink", "blatherskite"]
+        rows.append((i, header + " ".join(words), int(i % 3 == 1)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = [r for r in toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 3 == 1) for r in held) > 0.95 * len(held)
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_docs, tmp_path, labels):
     folder = str(tmp_path / "tables")
     odd_docs.write.parquet(f"{folder}/documents.parquet")
