@@ -72,7 +72,8 @@ class PieceCounter:
                 if begin > done:
                     overlap *= 2
                     continue
-                left, end = self._starts(text, done, after), after  # nothing to splice at: one longer chunk
+                # Nothing to splice at: one longer chunk.  It begins before ``done``, as the library puts a blank first.
+                left, end = self._starts(text, max(done - self.overlap, 0), after), after
                 continue
             total += int(((left >= done) & (left < splice)).sum())
             left, done, end, overlap = right, splice, after, self.overlap

@@ -151,7 +151,8 @@ def test_token_counts_equal_the_library(odd_docs, odd_rows, no_docs, tokenizers)
         text = texts[r.doc_id] or ""
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (
             len(text.encode()), len(model.encode(text)), len(model.encode(text)) > 4096)
-    for text in [sentence(2, 300), "日本語é " * 60, "a" * 700, " " * 300 + "b", "▁ x" * 90]:
+    for text in [sentence(2, 300), "日本語é " * 60, "a" * 700, " " * 300 + "b", "▁ x" * 90,
+                 sentence(2, 300) + " " + "a" * 700]:
         assert small.count_long(text) == len(model.encode(text))
     assert token_counts.count_tokens(no_docs, path).count() == 0
 
