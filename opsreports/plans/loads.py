@@ -45,12 +45,12 @@ def _new_folder(spark: SparkSession, name: str) -> str:
 def sales_moves_upsert_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the sales lines of ``data_dir`` into the clean table at ``target`` and return it.
 
-    The posting periods are disjoint partitions of the target and every line
-    lives in one period, so merging all periods in one pass writes the same
-    table as merging them one by one in ascending order, in a single job.
+    Each posting period is a batch of its own; they are merged in ascending order.
     """
     target = target or _new_folder(spark, "sales_moves")
-    upsert_sales_moves(read_table(spark, data_dir, "sales_moves"), target)
+    moves = read_table(spark, data_dir, "sales_moves")
+    for year, month in moves.select(*PERIOD).distinct().orderBy(*PERIOD).collect():
+        upsert_sales_moves(moves.where(F.col("txn_year").eqNullSafe(year) & F.col("txn_month").eqNullSafe(month)), target)
     return read_clean_sales_moves(spark, target)
 
 

@@ -195,3 +195,17 @@ def test_cohort_table_is_replaced_whole(spark, sf0001, scratch):
     first = cohorts.submission_cohorts_job(spark, sf0001, target=target).count()
     again = cohorts.submission_cohorts_job(spark, sf0001, target=target).count()
     assert first == again == spark.read.parquet(target).count() > 0
+
+
+def test_sales_lines_are_merged_period_by_period(spark, sf0001, scratch, monkeypatch):
+    merged, merge = [], loads.upsert_sales_moves
+
+    def noted(batch, target):
+        merged.append([tuple(r) for r in batch.select(*loads.PERIOD).distinct().collect()])
+        merge(batch, target)
+
+    monkeypatch.setattr(loads, "upsert_sales_moves", noted)
+    got = loads.sales_moves_upsert_job(spark, sf0001, target=os.path.join(scratch, "moves"))
+    moves = read_table(spark, sf0001, "sales_moves")
+    assert merged == [[tuple(r)] for r in moves.select(*loads.PERIOD).distinct().orderBy(*loads.PERIOD).collect()]
+    assert got.count() == moves.select("move_id").distinct().count() and got.exceptAll(moves.distinct()).count() == 0
