@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from opsreports.llm.lattice import distinct_words, vocabulary, word_probabilities
 from opsreports.llm.tables import keep, map_texts, read_documents
-from opsreports.llm.words import find_words, slices, text_bytes
+from opsreports.llm.words import LOWER_CASE, find_words, slices, text_bytes
 
 #: Rows whose CRC-32 of the id has this remainder are held out of training.
 FOLDS, HELD_OUT = 7, 2
@@ -61,7 +61,7 @@ def _count_task(model: str):
                 words = find_words(texts)
                 hashes, first, back = distinct_words(words)
                 n = np.bincount(back, minlength=len(hashes))
-                uses += word_probabilities(vocab, vocab.given, texts.data, words.starts[first], words.ends[first], n)[1]
+                uses += word_probabilities(vocab, vocab.given, LOWER_CASE[texts.data], words.starts[first], words.ends[first], n)[1]
                 parts.append((hashes, n))
                 held += len(hashes)
                 if held > _FLUSH:
@@ -126,7 +126,7 @@ def score_texts(docs: DataFrame, model: str, common_words: int = COMMON_WORDS) -
         texts = text_bytes(batch.column("text"))
         words = find_words(texts)
         hashes, first, back = distinct_words(words)
-        log = word_probabilities(vocab, logs, texts.data, words.starts[first], words.ends[first])[0]
+        log = word_probabilities(vocab, logs, LOWER_CASE[texts.data], words.starts[first], words.ends[first])[0]
         at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
         found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
         count = np.where(found, known[at], 0) if len(keys) else np.zeros(len(hashes))

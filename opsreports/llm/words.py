@@ -35,6 +35,9 @@ _random = np.random.default_rng(20240229)
 EXACT = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
 FOLDED = EXACT.copy()
 FOLDED[0x41:0x5B] = EXACT[0x61:0x7B]
+#: Each byte with A-Z in lower case.
+LOWER_CASE = _BYTES.astype(np.uint8)
+LOWER_CASE[0x41:0x5B] += 0x20
 _BASE = 0x9E3779B97F4A7C15
 _ORDER = _random.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -198,6 +199,52 @@ def test_language_model_base_equals_counting(odd_docs, odd_rows, no_docs, tokeni
     assert len(got) == len(odd_rows) and likelihood.score_texts(no_docs, path).count() == 0
 
 
+def test_text_scores_add_up_all_segmentations_of_lower_case_words(spark, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    texts = ["THE Government said", "the government said", "The GOVERNMENT the", "", None, "Zwölf ÄPFEL äpfel", "said THE said"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    vocab = lattice.vocabulary(path)
+    pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+    numbers = {}
+    for i in range(pieces.get_piece_size()):
+        piece = pieces.id_to_piece(i).replace("▁", " ")
+        usable = not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))
+        if usable and piece.strip(" ") and " " not in piece[1:]:
+            numbers.setdefault(piece.encode(), len(numbers))
+    numbers.setdefault(b" ", len(numbers))
+
+    def spellings(word: bytes, logs: np.ndarray) -> tuple[float, np.ndarray]:
+        """The probability of a word and the expected uses of all pieces, one segmentation after the other."""
+        def split(rest: bytes, used: tuple[int, ...]):
+            if not rest:
+                yield used
+            if rest:
+                yield from split(rest[1:], used + (vocab.n_pieces + rest[0],))
+            for k in range(1, len(rest) + 1):
+                if rest[:k] in numbers:
+                    yield from split(rest[k:], used + (numbers[rest[:k]],))
+        total, uses = 0.0, np.zeros(vocab.size)
+        for used in split(b" " + word, ()):
+            p = math.exp(sum(logs[i] for i in used))
+            total += p
+            np.add.at(uses, list(used), p)
+        return total, uses / total
+
+    training = [t for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    uses = np.zeros(vocab.size)
+    uses[vocab.end] = len(training)
+    for text in training:
+        for word in words_of(folded(text)):
+            uses += spellings(word.encode(), vocab.given)[1]
+    logs = np.log((uses + likelihood.SMOOTHING) / (uses + likelihood.SMOOTHING).sum())
+    expected = {i: (sum(math.log(spellings(w.encode(), logs)[0]) for w in words_of(folded(t))) + logs[vocab.end]) / math.log(10)
+                for i, t in rows}
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r.score for r in likelihood.score_texts(docs, path).collect()}
+        assert got == pytest.approx(expected, rel=1e-9)
+
+
 def test_long_words_count_all_segmentations(tokenizers, monkeypatch):
     vocab = lattice.vocabulary(os.path.join(tokenizers, "piece_bpe_32k.model"))
     logs = vocab.given
