@@ -62,6 +62,15 @@ class _Counts:
                 same - less + ((part == symbol[:, None]) & inside).sum(1))
 
 
+    def all(self, place: np.ndarray) -> np.ndarray:
+        """For each place, the symbols before it that are smaller than symbol 0, 1 and so on."""
+        block, rest = np.divmod(place, STEP)
+        kinds = self.before.shape[1]
+        row, column = np.nonzero(np.arange(STEP) < rest[:, None])
+        inside = np.bincount(row * kinds + self.symbols[block[row], column] + 1, minlength=len(place) * kinds)
+        return self.before[block] + np.cumsum(inside.reshape(-1, kinds), 1)
+
+
 class WordIndex:
     """Both directions of the index over ``words``, a list of different non-empty words."""
 
@@ -91,6 +100,19 @@ class WordIndex:
         out[:, 2] = same_to - same
         return out
 
+    def letters(self, side: int, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(pattern, letter, range) for every letter that stands before (or after) a pattern somewhere, see :meth:`grow`."""
+        less, less_to = self.counts[side].all(ranges[:, side]), self.counts[side].all(ranges[:, side] + ranges[:, 2])
+        same = np.diff(less, axis=1)
+        size = np.diff(less_to, axis=1) - same
+        pattern, letter = np.nonzero(size[:, _DELIMITER + 1:])
+        letter += _DELIMITER + 1
+        out = np.empty((len(pattern), 3), np.int64)
+        out[:, side] = self.smaller[letter] + same[pattern, letter]
+        out[:, 1 - side] = ranges[pattern, 1 - side] + less_to[pattern, letter] - less[pattern, letter]
+        out[:, 2] = size[pattern, letter]
+        return pattern, letter, out
+
     def neighbours(self, queries: list[str], half: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, word) for all words that differ from a query by one letter inserted, deleted or replaced.
 
@@ -135,17 +157,14 @@ class WordIndex:
         query, ranges = (np.concatenate(column) for column in zip(*ready))
 
         at, wrong = kept[query], []
-        every = np.arange(_DELIMITER + 1, self.kinds)
         while len(query):
             own, left = symbol(query, at), at < lengths[query]
             # The query's letter is too many.  In a run of one letter only the last counts, and in front of it none is added.
             extra = np.flatnonzero(left & (own != symbol(query, at + 1)))
             wrong.append((query[extra], at[extra] + 1, ranges[extra]))
-            pairs, other = np.repeat(np.arange(len(query)), len(every)), np.tile(every, len(query))
+            pairs, other, more = self.letters(inwards, ranges)
             differ = other != own[pairs]
-            pairs, other = pairs[differ], other[differ]
-            which, more = grown(inwards, other, ranges[pairs])
-            pairs = pairs[which]
+            pairs, more = pairs[differ], more[differ]
             wrong.append((query[pairs], at[pairs], more))  # one letter was missing
             replaced = left[pairs]
             wrong.append((query[pairs][replaced], at[pairs][replaced] + 1, more[replaced]))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from opsreports.llm.fm_index import CHUNK, WordIndex
 from opsreports.llm.tables import keep, read_documents
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words shorter than this are left out, as halves of fewer than three letters say little.
 SHORTEST = 6
@@ -32,12 +32,12 @@ TIMES = 5
 PART_WORDS = 10_000
 
 
-def runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, run``: every maximal run of Latin letters in the texts of ``docs``, with A-Z in lower case."""
+def runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
+    """``doc_id, run``: every maximal run of at least ``shortest`` Latin letters in the texts, with A-Z in lower case."""
     run = F.col("run")
     # lower() is much faster than translate() but changes accented letters too.
     folded = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(F.translate(run, UPPER, LOWER))
-    return (docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
+    return (docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{shortest},}}"), F.lit(0))).alias("run"))
             .select("doc_id", folded.alias("run")))
 
 
@@ -152,4 +152,4 @@ def group_spellings(found: DataFrame) -> DataFrame:
 
 def spelling_variants_job(spark: SparkSession, data_dir: str, one_in: int = 199) -> DataFrame:
     """Spelling variants among the words of all documents, one of ``one_in`` of which has lost a letter."""
-    return group_spellings(with_slips(runs(read_documents(spark, data_dir)), one_in))
+    return group_spellings(with_slips(runs(read_documents(spark, data_dir), SHORTEST), one_in))
