@@ -41,19 +41,6 @@ def runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
             .select("doc_id", folded.alias("run")))
 
 
-def with_slips(words: DataFrame, one_in: int) -> DataFrame:
-    """``run`` of every row, without one letter in about one of ``one_in`` rows.
-
-    The choice and the letter's place depend on the row's ``doc_id`` and run alone.
-    """
-    slip = F.crc32(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "run").cast("binary"))
-    place = F.pmod("slip", F.length("run")).cast("int")
-    return words.withColumn("slip", slip).select(
-        F.when(F.col("slip") % one_in == 0, F.concat(F.substring("run", F.lit(1), place),
-                                                     F.substring("run", place + 2, F.length("run"))))
-        .otherwise(F.col("run")).alias("run"))
-
-
 def _parts(words: DataFrame) -> DataFrame:
     """``part, half, word, n, indexed``: words with the parts that they search, marked in the one whose index holds them."""
     count = words.count()
@@ -150,6 +137,6 @@ def group_spellings(found: DataFrame) -> DataFrame:
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def spelling_variants_job(spark: SparkSession, data_dir: str, one_in: int = 199) -> DataFrame:
-    """Spelling variants among the words of all documents, one of ``one_in`` of which has lost a letter."""
-    return group_spellings(with_slips(runs(read_documents(spark, data_dir), SHORTEST), one_in))
+def spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents."""
+    return group_spellings(runs(read_documents(spark, data_dir), SHORTEST))

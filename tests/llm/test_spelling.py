@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -66,13 +65,9 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, part_words):
     assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in got} == expected
 
 
-def test_slips_take_one_letter_of_some_runs(spark, odd_docs, odd_rows, no_docs):
-    got = Counter(r.run for r in spelling.with_slips(spelling.runs(odd_docs.where("doc_id IS NOT NULL")), 7).collect())
-    plain = Counter()
-    for doc_id, text in odd_rows:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or "") if doc_id is not None else []:
-            run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
-            h = zlib.crc32(f"{doc_id}:{run}".encode())
-            plain[run[:h % len(run)] + run[h % len(run) + 1:] if h % 7 == 0 else run] += 1
-    assert got == plain
-    assert spelling.group_spellings(spelling.with_slips(spelling.runs(no_docs), 7)).count() == 0
+def test_runs_are_maximal_and_lower_case(odd_docs, odd_rows, no_docs):
+    for shortest in (1, 6):
+        got = Counter(tuple(r) for r in spelling.runs(odd_docs, shortest).collect())
+        assert got == Counter((i, re.sub("[A-Z]", lambda m: m[0].lower(), run)) for i, t in odd_rows
+                              for run in re.findall("[A-Za-zÀ-ÿ]+", t or "") if len(run) >= shortest)
+    assert spelling.group_spellings(spelling.runs(no_docs)).count() == 0
