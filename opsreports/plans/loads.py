@@ -18,24 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsreports.session import checkpoint_dir
-from opsreports.sources import SCHEMAS, distinct_rows, full_refresh, merge_by_key, new_folder, read_table
+from opsreports.sources import (SCHEMAS, create_own_table, create_table, detach, distinct_rows, full_refresh, merge_period,
+                                new_folder, read_table)
 
 PERIOD = ["txn_year", "txn_month"]
 
 
-def upsert_sales_moves(batch: DataFrame, target: str) -> None:
-    """Merge one batch of sales lines into the clean table at ``target``.
+def upsert_sales_moves(batch: DataFrame, table: str, period: tuple[int, int]) -> None:
+    """Merge sales lines of one posting period, ``(txn_year, txn_month)``, into the clean table ``table``.
 
-    New ``move_id`` values are inserted and known ones replaced; only the
-    posting periods in the batch are rewritten.  Merging a batch twice, or
-    batches in another order, gives the same table, because a line and its
+    New ``move_id`` values are added and known ones replaced.  Merging a batch
+    twice, or batches in another order, gives the same table, because a line and its
     copies are identical and stay in their posting period.
     """
-    merge_by_key(batch.select(*SCHEMAS["sales_moves"].fieldNames()), target, "move_id", PERIOD)
+    rows = distinct_rows(batch.select(*SCHEMAS["sales_moves"].fieldNames()), "sales_moves")
+    merge_period(rows, table, ["move_id"], dict(zip(PERIOD, period)))
 
 
-def read_clean_sales_moves(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*SCHEMAS["sales_moves"].fieldNames())
+def read_clean_sales_moves(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).select(*SCHEMAS["sales_moves"].fieldNames())
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -43,15 +44,22 @@ def _new_folder(spark: SparkSession, name: str) -> str:
 
 
 def sales_moves_upsert_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the sales lines of ``data_dir`` into the clean table at ``target`` and return it.
+    """Merge the sales lines of ``data_dir`` into the clean catalog table ``target`` and return it.
 
-    Each posting period is a batch of its own; they are merged in ascending order.
+    The feed is read once, rid of copies and dealt to posting periods; these are merged one after the
+    other in ascending order.  Without ``target`` the table is the run's own.
     """
-    target = target or _new_folder(spark, "sales_moves")
-    moves = read_table(spark, data_dir, "sales_moves")
-    for year, month in moves.select(*PERIOD).distinct().orderBy(*PERIOD).collect():
-        upsert_sales_moves(moves.where(F.col("txn_year").eqNullSafe(year) & F.col("txn_month").eqNullSafe(month)), target)
-    return read_clean_sales_moves(spark, target)
+    schema = SCHEMAS["sales_moves"]
+    table = target or create_own_table(spark, "sales_moves", schema, PERIOD)
+    create_table(spark, table, schema, PERIOD)
+    arrived = _new_folder(spark, "arrived")
+    distinct_rows(read_table(spark, data_dir, "sales_moves"), "sales_moves").hint("rebalance", *[F.col(c) for c in PERIOD]).write.partitionBy(*PERIOD) \
+        .parquet(arrived)
+    batches = spark.read.schema(schema).parquet(arrived)
+    for row in batches.select(*PERIOD).distinct().orderBy(*PERIOD).collect():
+        period = row.asDict()
+        merge_period(batches.where(" AND ".join(f"{c} = {v}" for c, v in period.items())), table, ["move_id"], period)
+    return read_clean_sales_moves(spark, table) if target else detach(spark, table).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- set lines

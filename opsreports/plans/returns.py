@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsreports.functions import month_start, sum_if
 from opsreports.operators.lookups import lookup
 from opsreports.plans.sales import clean_moves, is_credit, is_invoice, moves_of, with_route
-from opsreports.sources import Tables
+from opsreports.sources import Tables, full_refresh, new_folder
 
 
 def credits_matched_to_sales(moves: DataFrame, unique: bool = False) -> DataFrame:
@@ -68,6 +72,32 @@ def sales_dashboard_totals(moves: DataFrame, orders: DataFrame, stock: DataFrame
         .select(*LEVELS, *LEVELS.values(), "net_sales", "gross_sales", "returns", "cost", "customers"))
 
 
+def goods_returned_together(moves: DataFrame, min_share: float = 0.001, min_baskets: int = 3, unique: bool = False) -> DataFrame:
+    """Sets of two or more stock codes that often come back from the same order.
+
+    A basket holds the different codes credited on one order.  ``baskets`` is how many
+    hold the whole set: at least ``min_baskets`` and ``min_share`` of all.  ``lift`` says
+    how much more often the codes come back together than they would by chance.
+
+    FP-growth finds the sets: it deals the baskets to groups of codes and counts within
+    each, so no pairs of codes that are rare together are ever listed.
+    """
+    lines = clean_moves(moves, "order_id", "stock_code", unique=unique,
+                        where=is_credit() & F.col("order_id").isNotNull() & F.col("stock_code").isNotNull())
+    baskets = full_refresh(lines.groupBy("order_id").agg(F.collect_set("stock_code").alias("items")).select("items"),
+                           new_folder(moves.sparkSession, "return_baskets"))
+    total = baskets.count()
+    least = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
+    # The share is half a basket short, so that rounding can't ask for one basket more.
+    sets = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(total, least))).fit(baskets).freqItemsets
+    sets = full_refresh(sets.select(F.sort_array("items").alias("stock_codes"), F.col("freq").alias("baskets")),
+                        new_folder(moves.sparkSession, "returned_sets"))
+    single = sets.where(F.size("stock_codes") == 1).select(F.col("stock_codes")[0].alias("code"), F.col("baskets").alias("alone"))
+    return (sets.where(F.size("stock_codes") > 1).withColumn("code", F.explode("stock_codes")).join(single, "code")
+            .groupBy("stock_codes", "baskets").agg(F.product(F.col("alone") / total).alias("chance"))
+            .select("stock_codes", "baskets", (F.col("baskets") / total / F.col("chance")).alias("lift")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -80,3 +110,8 @@ def sales_dashboard_totals_job(spark: SparkSession, data_dir: str, clean_table:
     t = Tables(spark, data_dir)
     moves, unique = moves_of(t, clean_table)
     return sales_dashboard_totals(moves, t.sales_orders, t.stock_master, unique=unique)
+
+
+def goods_returned_together_job(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
+    moves, unique = moves_of(Tables(spark, data_dir), clean_table)
+    return goods_returned_together(moves, unique=unique)

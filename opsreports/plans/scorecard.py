@@ -24,9 +24,10 @@ so a later time on the last day falls out of the window.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsreports.functions import (count_if, from_midnight_to_midnight, greatest_strict, local_time, ratio4,
@@ -34,7 +35,7 @@ from opsreports.functions import (count_if, from_midnight_to_midnight, greatest_
 from opsreports.functions.exprs import as_date, date_lit, ts_lit
 from opsreports.operators.hierarchy import agent_hierarchy
 from opsreports.operators.reporting_sets import latest_set_lines
-from opsreports.sources import Tables, distinct_rows, new_folder, replace_period
+from opsreports.sources import Tables, create_own_table, detach, distinct_rows, replace_period
 
 AS_OF = dt.date(2024, 1, 31)
 
@@ -368,8 +369,12 @@ def agent_scorecard_trend(t: Tables, as_of=AS_OF, metrics=TREND_METRICS,
     return now.join(before, cond, "left").select(*cols)
 
 
+PERIOD = ["period_start", "period_end"]
+METRICS = SCORECARD_COLUMNS[SCORECARD_COLUMNS.index("total_enrollments"):-1]
+
+
 def store_scorecard(scorecard: DataFrame, target: str, as_of=AS_OF) -> DataFrame:
-    """Write one period of the scorecard table at ``target``; other periods are kept.
+    """Write one period of the catalog table ``target``; other periods are kept.
 
     The table is partitioned by (period_start, period_end).  A rerun replaces
     its own period, and an empty result clears it.  Returns the stored rows.
@@ -378,10 +383,24 @@ def store_scorecard(scorecard: DataFrame, target: str, as_of=AS_OF) -> DataFrame
     # Files of a period are written in report order: tenant, master, manager and rep, NULLs first.
     ordered = scorecard.sortWithinPartitions(*[F.asc_nulls_first(c) for c in
                                                ("tenant", "master_id", "manager_id", "agent_id")])
-    stored = replace_period(ordered, target, {"period_start": period.start, "period_end": period.end})
+    stored = replace_period(ordered, target, dict(zip(PERIOD, (period.start, period.end))))
     return stored.select(*SCORECARD_COLUMNS)
 
 
+def scorecard_metric_history(stored: DataFrame) -> DataFrame:
+    """One row per stored scorecard row and metric, with the row's rank within its tenant and period.
+
+    ``metric_rank`` is 1 for the largest value; equal values share a rank, and the next
+    smaller one follows without a gap.  A NULL value has none.  Each rank compares rows of
+    one period only, so a period that is added or run again changes no other's ranks.
+    """
+    keys = [*PERIOD, "tenant", "agent_login", "agent_id"]
+    values = stored.select(*keys, *[F.col(m).cast("decimal(18,4)").alias(m) for m in METRICS])
+    order = Window.partitionBy(*PERIOD, "tenant", "metric").orderBy(F.desc_nulls_last("value"))
+    return (values.unpivot(keys, METRICS, "metric", "value")
+            .withColumn("metric_rank", F.when(F.col("value").isNotNull(), F.dense_rank().over(order)).cast("long")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -472,6 +491,27 @@ def agent_scorecard_trend_job(spark: SparkSession, data_dir: str, as_of=AS_OF) -
 
 def agent_scorecard_job(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts: dt.datetime | None = None,
                         target: str | None = None) -> DataFrame:
-    """Compute the scorecard of one period, store it at ``target`` (a new folder by default) and return it."""
+    """Compute the scorecard of one period, store it in the catalog table ``target`` and return it.
+
+    Without ``target`` the table is the run's own.
+    """
     card = agent_scorecard(Tables(spark, data_dir), as_of, run_ts)
-    return store_scorecard(card, target or new_folder(spark, "agent_scorecard"), as_of)
+    table = target or create_own_table(spark, "agent_scorecard", card.schema, PERIOD)
+    stored = store_scorecard(card, table, as_of)
+    return stored if target else detach(spark, table).select(*SCORECARD_COLUMNS)
+
+
+def scorecard_metric_history_job(spark: SparkSession, data_dir: str, as_of=AS_OF, weeks: int = 13,
+                                 target: str | None = None) -> DataFrame:
+    """Store the scorecards of the ``weeks`` weekly run dates up to ``as_of`` and return the history of all stored metrics.
+
+    ``target`` is the scorecard's catalog table; periods that it already holds from
+    other run dates are part of the history.  Without it the table is the run's own.
+    """
+    t = Tables(spark, data_dir)
+    dates = [as_date(as_of) - dt.timedelta(weeks=w) for w in reversed(range(weeks))]
+    table = target or create_own_table(spark, "agent_scorecard", agent_scorecard(t, dates[0]).schema, PERIOD)
+    # Each run replaces its own period only, so several can run at a time.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda date: store_scorecard(agent_scorecard(t, date), table, date), dates))
+    return scorecard_metric_history(spark.table(table) if target else detach(spark, table))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsreports.functions import month_start, ratio4
@@ -31,11 +31,14 @@ EXCLUDED_AGENTS = (2446,)
 NOT_CANCELLED = dt.date(1969, 12, 31)
 
 
+def end_date() -> Column:
+    """The day a line left service (see the module docstring); NULL for a live one."""
+    return F.when(F.col("cancel_date") == date_lit(NOT_CANCELLED), F.to_date("denied_ts")).otherwise(F.col("cancel_date"))
+
+
 def tenure_days(as_of) -> Column:
-    """Days from the activation date to the end date (see the module docstring)."""
-    end = F.when(F.col("cancel_date") == date_lit(NOT_CANCELLED), F.to_date("denied_ts")).otherwise(
-        F.col("cancel_date"))
-    return F.datediff(F.coalesce(end, date_lit(as_of)), F.to_date("activated_ts"))
+    """Days from the activation date to the end date, or to the run date for a live line."""
+    return F.datediff(F.coalesce(end_date(), date_lit(as_of)), F.to_date("activated_ts"))
 
 
 def days_since_activation(as_of) -> Column:
@@ -100,6 +103,31 @@ def approx_tenure_quantiles(headers: DataFrame, lines: DataFrame, as_of=AS_OF, s
 # ---------------------------------------------------------------- handsets
 
 
+def tenure_survival_curve(headers: DataFrame, lines: DataFrame, as_of=AS_OF, excluded_agents=EXCLUDED_AGENTS) -> DataFrame:
+    """Share of lifeline lines still in service after each number of days, per tenant and agent class.
+
+    This is the Kaplan-Meier estimate: a line that is live on the run date counts as at
+    risk for the days it has been in service and says nothing about later ones, where an
+    average of tenures would take it for one that ended.  One row per day on which a line
+    ended.  The lines are counted per group and day first, so the running figures go over
+    as many rows as there are days.
+    """
+    rows = latest_set_lines(headers, lines, "agent_id", "agent_class", "line_type", "activated_ts", "cancel_date", "denied_ts",
+                            where=(F.col("line_type") == "LIFELINE") & F.col("agent_id").isNotNull()
+                            & ~F.col("agent_id").isin(*excluded_agents))
+    ended = F.coalesce(end_date() <= date_lit(as_of), F.lit(False))
+    last = F.when(ended, end_date()).otherwise(date_lit(as_of))
+    group = ["tenant", "agent_class"]
+    days = (rows.select(*group, ended.alias("has_ended"), F.datediff(last, F.to_date("activated_ts")).alias("day"))
+            .where(F.col("day") >= 0).groupBy(*group, "day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("has_ended").alias("ended")))
+    at_risk = F.sum("lines").over(Window.partitionBy(*group).orderBy(F.desc("day")))
+    so_far = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("at_risk", at_risk).where(F.col("ended") > 0)
+            .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+            .select(*group, "day", "at_risk", "ended", "survival"))
+
+
 DEVICE_COLUMNS = ["device_type", "device_maker", "device_model"]
 
 
@@ -161,6 +189,11 @@ def approx_tenure_quantiles_job(spark: SparkSession, data_dir: str, as_of=AS_OF,
     return approx_tenure_quantiles(t.set_headers, t.set_lines, as_of, since)
 
 
+def tenure_survival_curve_job(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tenure_survival_curve(t.set_headers, t.set_lines, as_of)
+
+
 def device_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lines = distinct_rows(t.set_lines.select("set_line_id", "account_id", "plan_id"), "set_lines")

@@ -36,17 +36,20 @@ CLUSTER_CONF = {
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "opsreports", cluster: bool = False) -> SparkSession:
+                  app_name: str = "opsreports", cluster: bool = False, warehouse: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the report settings applied.
 
     ``cluster=True`` adds :data:`CLUSTER_CONF`; pass ``master=None`` to keep
     the master chosen by ``spark-submit``, and a ``shuffle_partitions`` sized
-    for the data (adaptive execution coalesces small partitions).
+    for the data (adaptive execution coalesces small partitions).  ``warehouse``
+    is the folder of new catalog tables.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     conf = dict(REPORT_CONF, **(CLUSTER_CONF if cluster else {}))
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -6,6 +6,8 @@ from opsreports.sources.tables import (COPY_KEYS, SCHEMAS, SchemaMismatch, Table
 __all__ = ["COPY_KEYS", "SCHEMAS", "SchemaMismatch", "Tables", "check_schema", "distinct_rows",
            "read_table", "register_views", "table_path"]
 
-from opsreports.sources.sinks import append_rows, full_refresh, merge_by_key, new_folder, replace_period
+from opsreports.sources.sinks import (append_rows, create_own_table, create_table, detach, full_refresh, merge_period,
+                                      new_folder, replace_period, stored_period)
 
-__all__ += ["append_rows", "full_refresh", "merge_by_key", "new_folder", "replace_period"]
+__all__ += ["append_rows", "create_own_table", "create_table", "detach", "full_refresh", "merge_period", "new_folder",
+            "replace_period", "stored_period"]

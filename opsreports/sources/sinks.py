@@ -1,194 +1,120 @@
-"""Report table sinks: full refresh, append, replace one period, and merge by key.
-
-All sinks write Parquet.  A report table is replaced whole
-(:func:`full_refresh`), added to (:func:`append_rows`), replaced one period
-at a time with other periods kept (:func:`replace_period`), or merged by a
-unique key (:func:`merge_by_key`).  All but appending are idempotent: running
-one again with the same input leaves the same table.
+"""Stored report tables: replaced whole, added to, or replaced one period at a time.
+
+:func:`full_refresh` and :func:`append_rows` write plain Parquet folders.  A table
+whose periods are replaced one by one lives in Spark's catalog, partitioned by period
+(:func:`replace_period`, :func:`merge_period`).  Each write of a period goes to a new
+folder, and only when that is complete does the catalog point the period to it.  So a
+write that is cut off leaves the period as it was, readers never see half of one, and
+running a write again gives the same table.
+
+Folders that a period no longer points to stay where they are, under the table's
+location, until the table's owner removes them.  Tables last as long as the catalog:
+use a persistent one (a Hive metastore) for tables that other sessions read.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import re
-import time
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsreports.session import checkpoint_dir
 
 
 def full_refresh(df: DataFrame, target: str) -> DataFrame:
-    """Replace the table at ``target`` with ``df`` and return the stored rows."""
+    """Replace the folder ``target`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Add the rows of ``df`` to the table at ``target``."""
+    """Add the rows of ``df`` to the folder ``target``."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        raise ValueError("a period value cannot be NULL")
-    if hasattr(value, "isoformat") and not isinstance(value, str):
-        kind = "TIMESTAMP_NTZ" if hasattr(value, "hour") else "DATE"
-        return f"{kind} '{value.isoformat(sep=' ') if kind == 'TIMESTAMP_NTZ' else value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("'", "''") + "'"
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder for a stored table, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
 
 
-def _location(target: str) -> str:
-    """``target`` as an absolute location; storage URIs are kept as they are."""
-    return target if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", target) else os.path.abspath(target)
-
-
-def _catalog_table(spark: SparkSession, df_schema, target: str, partition_cols: list[str]) -> str:
-    """Register the Parquet folder ``target`` as a partitioned catalog table and return its name."""
-    name = "report_" + hashlib.sha1(_location(target).encode()).hexdigest()[:16]
-    if not spark.catalog.tableExists(name):
-        data_cols = [f for f in df_schema.fields if f.name not in partition_cols]
-        part_cols = [df_schema[c] for c in partition_cols]
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) "
-                  f"LOCATION '{_location(target)}'")
-    return name
-
-
-def replace_period(df: DataFrame, target: str, period: dict) -> DataFrame:
-    """Replace the rows of one period of the table at ``target``; other periods are kept.
-
-    ``period`` maps each partition column to its value, e.g. the period start
-    and end.  The write names that partition statically (``INSERT OVERWRITE
-    ... PARTITION``), so an empty result clears the period too, which a
-    dynamic partition overwrite would not do.  Returns the stored period.
-    """
-    spark = df.sparkSession
-    partition_cols = list(period)
-    for col, value in period.items():
-        df = df.withColumn(col, F.lit(value).cast(df.schema[col].dataType) if col in df.columns else F.lit(value))
-    table = _catalog_table(spark, df.schema, target, partition_cols)
-    view = "incoming_" + uuid.uuid4().hex
-    df.select(*[c for c in df.columns if c not in partition_cols]).createOrReplaceTempView(view)
-    spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in period.items())
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(table)
-    stored = spark.read.schema(df.schema).parquet(target)  # a table without rows left has no files to infer from
-    for col, value in period.items():
-        stored = stored.where(F.col(col) == F.lit(value))
-    return stored
-
-
-def merge_by_key(batch: DataFrame, target: str, keys: str | list[str], partition_by: list[str]) -> None:
-    """Merge ``batch`` into the table at ``target``: insert new keys, replace existing ones.
+def _literal(value) -> str:
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, (int, str)):
+        return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise ValueError(f"a period is named by dates, whole numbers or texts, not by {value!r}")
 
-    Keys match NULL-safely, so a NULL key value is a key of its own, and they
-    match within their partition: a key must stay in one, as a posting stays in
-    its posting period.  Only the partitions the batch touches are rewritten:
-    their current rows are read, rows whose key arrives again are dropped and
-    the batch is added.  Merging the same batch again leaves the same table.
 
-    Replacing a partition deletes its old files before the new ones are in
-    place.  The merged partitions are therefore stored beside the table first,
-    in ``<target>_journal``; if a merge is cut off, the next one finishes it
-    before it starts (see :func:`finish_merges`).  One writer at a time.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = batch.sparkSession
-    finish_merges(spark, target, partition_by)
-    current = _existing(spark, target)
-    if current is None:
-        _replace_partitions(batch.dropDuplicates(keys), target, partition_by)
-        return
-    checkpoint_dir(spark)
-    incoming = batch.dropDuplicates(keys).checkpoint(eager=True)
-    # The partitions a batch touches are few (its periods or days); as literal
-    # values they prune the target at file listing, so only those are read.
-    touched = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
-    cur = current.where(_partition_filter(partition_by, touched)).alias("c")
-    arriving = incoming.select(*keys).alias("i")
-    kept = cur.join(arriving, [F.col(f"c.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys], "left_anti")
-    merged = kept.select(*incoming.columns).unionByName(incoming)
-
-    entry = f"{_journal(target)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    merged.write.parquet(entry)
-    fs, path = _file_system(spark, entry)
-    _mark(spark, entry, "_complete")
-    _replace_partitions(spark.read.schema(merged.schema).parquet(entry), target, partition_by)
-    fs.delete(path, True)
-
-
-def finish_merges(spark: SparkSession, target: str, partition_by: list[str]) -> None:
-    """Finish merges into ``target`` that were cut off while they replaced partitions.
-
-    Their merged partitions are complete in the journal, so writing them again
-    restores every row.  Such entries are marked as applied and left in place.
-    """
-    fs, journal = _file_system(spark, _journal(target))
-    if not fs.exists(journal):
+def create_table(spark: SparkSession, table: str, schema: T.StructType, partition_by: list[str],
+                 folder: str | None = None) -> None:
+    """Create the catalog table ``table`` if there is none, at ``folder`` or else in Spark's warehouse."""
+    if spark.catalog.tableExists(table):
         return
-    for entry in sorted(status.getPath().toString() for status in fs.listStatus(journal)):
-        complete, applied = (fs.exists(_file_system(spark, f"{entry}/{mark}")[1]) for mark in ("_complete", "_applied"))
-        if complete and not applied:
-            _replace_partitions(spark.read.parquet(entry), target, partition_by)
-            _mark(spark, entry, "_applied")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table.replace('.', '/')}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) LOCATION {_literal(folder)}")
 
 
-def _replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Replace the partitions that ``df`` has rows for; adaptive execution sizes their files and splits large ones."""
-    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target))
+def create_own_table(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str]) -> str:
+    """A table for this run alone, to be given up with :func:`detach`; returns its name."""
+    table = f"{name}_{uuid.uuid4().hex}"
+    create_table(spark, table, schema, partition_by, new_folder(spark, name))
+    return table
 
 
-def _journal(target: str) -> str:
-    return target.rstrip("/") + "_journal"
+def detach(spark: SparkSession, table: str) -> DataFrame:
+    """Take ``table`` out of the catalog and return its rows, whose files stay."""
+    rows = spark.table(table)
+    files = rows.inputFiles()
+    spark.sql(f"DROP TABLE {table}")
+    return spark.read.schema(rows.schema).parquet(*files) if files else spark.createDataFrame([], rows.schema)
 
 
-def _file_system(spark: SparkSession, location: str):
-    """The Hadoop file system of a location, and the location as its path."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+def stored_period(spark: SparkSession, table: str, period: dict) -> DataFrame:
+    """The rows of one period of ``table``."""
+    rows = spark.table(table)
+    for column, value in period.items():
+        rows = rows.where(F.col(column) == F.lit(value))
+    return rows
 
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
-    fs, path = _file_system(spark, f"{folder}/{name}")
-    fs.create(path).close()
+def replace_period(df: DataFrame, table: str, period: dict) -> DataFrame:
+    """Replace the rows of one period of ``table`` by ``df``; other periods are kept.
 
+    ``period`` maps each partition column to its value, e.g. the period's start and
+    end.  An empty ``df`` clears the period.  Returns the stored rows.
+    """
+    spark = df.sparkSession
+    df = df.withColumns({c: F.lit(v) for c, v in period.items()})
+    create_table(spark, table, df.schema, list(period))
+    location = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
+    folder = f"{location}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spec = f"PARTITION ({', '.join(f'`{c}` = {_literal(v)}' for c, v in period.items())})"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {_literal(folder)}")
+    spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {_literal(folder)}")  # for a period that was there before
+    spark.catalog.refreshTable(table)
+    return stored_period(spark, table, period)
 
-def _partition_filter(columns: list[str], values: list[tuple]):
-    """True for rows in one of the partitions ``values`` (NULL-safe)."""
-    cond = F.lit(False)
-    for value in values:
-        term = F.lit(True)
-        for col, v in zip(columns, value):
-            term = term & (F.col(col).isNull() if v is None else F.col(col) == F.lit(v))
-        cond = cond | term
-    return cond
 
+def merge_period(batch: DataFrame, table: str, keys: list[str], period: dict) -> DataFrame:
+    """Merge ``batch`` into one period of ``table``: add new keys, replace the rows of existing ones.
 
-def _existing(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table at ``target``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    Keys match NULL-safely.  They match within their period, so a key must stay in
+    one.  Returns the stored rows.
+    """
+    spark = batch.sparkSession
+    if spark.catalog.tableExists(table):
+        old = stored_period(spark, table, period)
+        if old.inputFiles():
+            arriving = batch.select(*keys).distinct().alias("new")
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            batch = batch.unionByName(old.alias("old").join(arriving, same, "left_anti").select(*batch.columns))
+    return replace_period(batch, table, period)

@@ -73,6 +73,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("agent", T.StringType()), ("company_code", T.StringType()), ("order_date", T.DateType()),
         ("order_ts", TS), ("status", T.StringType()), ("state", T.StringType()),
         ("dmd_override", T.StringType())),
+    "responses": _schema(
+        ("response_id", T.LongType()), ("tenant", T.StringType()), ("revision", T.StringType()),
+        ("activity_month", T.DateType())),
+    "response_lines": _schema(
+        ("response_line_id", T.LongType()), ("tenant", T.StringType()), ("activity_month", T.DateType()),
+        ("account_id", T.LongType()), ("revision", T.StringType()), ("passed_edits", T.StringType()),
+        ("file_type", T.StringType()), ("activation_date", T.DateType()), ("tribal_flag", T.StringType()),
+        ("state", T.StringType())),
     "phone_lines": _schema(
         ("phone_line_id", T.LongType()), ("account_id", T.LongType()), ("plan_id", T.LongType()),
         ("imei", T.LongType())),
@@ -88,6 +96,7 @@ COPY_KEYS: dict[str, str] = {
     "set_lines": "set_line_id",
     "order_states": "order_ref",
     "order_attempts": "attempt_id",
+    "response_lines": "response_line_id",
 }
 
 

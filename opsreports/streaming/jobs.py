@@ -1,43 +1,36 @@
 """Continuous versions of the daily boards, on Structured Streaming.
 
-Every job reads its fact table as a stream of Parquet files in arrival order,
-drops re-sent copies with a stateful ``dropDuplicates`` on the copy key (so a
-copy arriving in a later batch is still dropped), aggregates in ``update``
-mode, and hands each micro-batch's changed groups, which carry their full
-running totals, to ``foreachBatch``.  The batch function merges those rows by
-key into a Parquet table partitioned by month or day (see
-:func:`opsreports.sources.merge_by_key`).  Because the merged values are
-totals, not increments, replaying a batch after a failure rewrites the same
-rows; the checkpoint folder holds the source offsets and the operator state,
-so a stopped query restarts where it left off, without loss or double counts.
-
-No watermark is set: late rows, such as postings appended at the end of the
-sales file, still update their own day or bucket.  The price is operator
-state that grows with the distinct copy keys and groups; on a cluster use the
-RocksDB state store provider (``spark.sql.streaming.stateStore.providerClass``).
-The route-day board and the velocity alerts, grouped by event-time days and
-buckets, also accept a lateness bound that turns on a watermark and keeps
-their state bounded.
-
-Each ``*_job`` runs its query until the input available at start is consumed
-(``availableNow``) and returns the result table.  Its table and checkpoint
-default to a new folder under the session's ``spark.checkpoint.dir``; pass
-``target`` and ``checkpoint`` to keep a board running across restarts.
+A board holds totals per day.  Its job reads the fact table as a stream of Parquet
+files and handles each micro-batch in two steps (:func:`keep_board`): it adds the
+batch's rows to a table of all rows so far, partitioned by month, and then works out
+the totals of the days that the batch touches anew, from that table.  So the stream
+itself keeps no state, however long it runs, and a row counts however late it comes.
+Copies are dropped when a day is worked out, also those that arrived batches apart.
+
+A batch that is handled again after a failure adds copies of its rows and works out the
+same days, which changes nothing.  The checkpoint folder holds how far the stream has
+read, so a stopped job resumes where it left off.
+
+Each ``*_job`` handles the input available at its start and returns the board.  Pass
+``target``, a catalog table, and ``checkpoint``, a folder, to keep a board running
+across restarts; without ``target`` the board is the run's own.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from opsreports.functions import count_if, month_start, ratio4, sum_if, ten_minute_bucket
+from opsreports.operators.lookups import lookup
 from opsreports.plans.warehouse import eligible_bins
-from opsreports.sources import SCHEMAS, merge_by_key, read_table
-from opsreports.session import checkpoint_dir
+from opsreports.sources import (SCHEMAS, append_rows, create_own_table, create_table, detach, new_folder, read_table,
+                                replace_period, stored_period)
 
 VELOCITY_THRESHOLD = 5
 
@@ -66,213 +59,124 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
+def keep_board(spark: SparkSession, rows: DataFrame, day: Column, totals: Callable[[DataFrame], DataFrame], schema: str,
+               target: str | None, checkpoint: str | None) -> DataFrame:
+    """Bring a board up to date with the stream ``rows`` and return it.
 
-
-def run_until_caught_up(query: DataFrame, on_batch, checkpoint: str) -> None:
-    """Run a streaming query over the input available now, then stop."""
-    (query.writeStream.outputMode("update").foreachBatch(on_batch)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-
-
-def read_result(spark: SparkSession, target: str, columns: list[str], schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(target).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _paths(spark, name, target, checkpoint):
-    if target is None or checkpoint is None:
-        base = _run_folder(spark, name)
-        target = target or os.path.join(base, "table")
-        checkpoint = checkpoint or os.path.join(base, "state")
-    return target, checkpoint
+    ``day`` is the date a row belongs to.  ``totals`` makes board rows (``schema``, with
+    the date in ``board_day``) from all rows of some days, each row once.
+    """
+    columns = T.StructType.fromDDL(schema).fieldNames()
+    layout = T.StructType.fromDDL(f"{schema}, board_day date, board_year int")
+    checkpoint = checkpoint or new_folder(spark, "stream")
+    board = target or create_own_table(spark, "board", layout, ["board_year"])
+    create_table(spark, board, layout, ["board_year"])
+    arrived = os.path.join(checkpoint, "rows")
+    stored = T.StructType([*rows.schema.fields, T.StructField("row_day", T.DateType()), T.StructField("row_month", T.DateType())])
+
+    def update(batch: DataFrame, _number: int) -> None:
+        batch = batch.withColumn("row_day", day).withColumn("row_month", month_start("row_day"))
+        append_rows(batch.hint("rebalance", F.col("row_month")), arrived, ["row_month"])
+        years = defaultdict(list)
+        for row in batch.select("row_day").distinct().collect():  # at most one row for each day of the calendar
+            years[row.row_day.year].append(row.row_day)
+        session = batch.sparkSession
+        for year, days in years.items():
+            touched = session.read.schema(stored).parquet(arrived).where(
+                F.col("row_month").isin(sorted({d.replace(day=1) for d in days})) & F.col("row_day").isin(days))
+            others = stored_period(session, board, {"board_year": year}).where(~F.col("board_day").isin(days))
+            new = totals(touched.drop("row_month").distinct()).select(*columns, "board_day")
+            replace_period(new.unionByName(others.select(*new.columns)), board, {"board_year": year})
+
+    (rows.writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(checkpoint, "progress"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return (spark.table(board) if target else detach(spark, board)).select(*columns)
 
 
 # ---------------------------------------------------------------- route-day sales
 
 
-ROUTE_DAY_COLUMNS = ["route_code", "txn_date", "net_sales", "gross_sales", "returns", "lines"]
-
-
-def route_day_sales_stream(moves: DataFrame, orders: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Running net, gross and returned sales and distinct lines per route code and posting day.
-
-    ``lateness`` (e.g. ``"35 days"``) bounds the state as for the velocity
-    alerts: copies are dropped within that delay, days older than the
-    watermark leave the state store, and postings later than that are
-    ignored.  Days are one-day event-time windows, which match calendar dates
-    because the session zone is UTC.
-    """
-    lines = moves.select("move_id", "txn_ts", "order_id", "doc_type", "invoice_value")
-    if lateness is None:
-        lines = lines.dropDuplicates(["move_id"])
-        day = F.to_date("txn_ts").alias("txn_date")
-    else:
-        lines = (lines.withColumn("event_ts", F.col("txn_ts").cast("timestamp"))
-                 .withWatermark("event_ts", lateness)
-                 .dropDuplicatesWithinWatermark(["move_id"]))
-        day = F.window("event_ts", "1 day").alias("w")
-    routes = orders.select("order_id", "route_code")
-    out = (lines.join(routes, "order_id", "left")
-           .groupBy("route_code", day)
-           .agg(F.sum("invoice_value").alias("net_sales"),
-                sum_if(F.col("doc_type") == "I", "invoice_value").alias("gross_sales"),
-                sum_if(F.col("doc_type") == "C", "invoice_value").alias("returns"),
-                F.count(F.lit(1)).alias("lines")))
-    if lateness is not None:
-        out = out.select("route_code", F.to_date(F.col("w.start")).alias("txn_date"), "net_sales", "gross_sales",
-                         "returns", "lines")
-    return out
+def route_day_sales(moves: DataFrame, orders: DataFrame) -> DataFrame:
+    """Net, gross and returned sales and lines per route code and posting day (``row_day``)."""
+    return (lookup(moves, orders.select("order_id", "route_code"), "order_id")
+            .groupBy("route_code", F.col("row_day").alias("txn_date"))
+            .agg(F.sum("invoice_value").alias("net_sales"),
+                 sum_if(F.col("doc_type") == "I", "invoice_value").alias("gross_sales"),
+                 sum_if(F.col("doc_type") == "C", "invoice_value").alias("returns"), F.count(F.lit(1)).alias("lines"))
+            .withColumn("board_day", F.col("txn_date")))
 
 
 def streaming_route_day_sales_job(spark: SparkSession, data_dir: str, target: str | None = None,
-                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                                  lateness: str | None = None) -> DataFrame:
-    """Keep the route-day sales table at ``target`` up to date with the posted lines in ``data_dir``."""
-    target, checkpoint = _paths(spark, "route_day_sales", target, checkpoint)
-    query = route_day_sales_stream(stream_source(spark, data_dir, "sales_moves", max_files_per_trigger),
-                                   read_table(spark, data_dir, "sales_orders"), lateness)
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        merge_by_key(batch.withColumn("month", month_start("txn_date")), target, ["route_code", "txn_date"],
-                     ["month"])
-
-    run_until_caught_up(query, merge, checkpoint)
-    return read_result(spark, target, ROUTE_DAY_COLUMNS,
-                       "route_code string, txn_date date, net_sales decimal(28,2), gross_sales decimal(28,2), "
-                       "returns decimal(28,2), lines bigint")
+                                  checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the route-day sales board up to date with the posted lines in ``data_dir``."""
+    moves = stream_source(spark, data_dir, "sales_moves", max_files_per_trigger).select(
+        "move_id", "txn_ts", "order_id", "doc_type", "invoice_value")
+    orders = read_table(spark, data_dir, "sales_orders")
+    return keep_board(spark, moves, F.to_date("txn_ts"), lambda rows: route_day_sales(rows, orders),
+                      "route_code string, txn_date date, net_sales decimal(28,2), gross_sales decimal(28,2), "
+                      "returns decimal(28,2), lines bigint", target, checkpoint)
 
 
 # ---------------------------------------------------------------- cycle-count board
 
 
-COUNT_BOARD_COLUMNS = ["count_date", "bins_counted", "wms_value", "counted_value", "net_adjustment"]
-
-
-def count_progress_stream(counts: DataFrame, bins: DataFrame) -> DataFrame:
-    """Running WMS and counted value per (count date, eligible bin).
-
-    Distinct counts are not available on a stream, so the stream keeps one
-    group per date and bin; the board's per-date figures are re-derived from
-    those groups for the dates a batch touches.
-    """
-    rows = (counts.select("count_id", "bin_code", "counted_ts", "captured_qty", "wms_qty", "unit_cost")
-            .join(eligible_bins(bins).select("bin_code"), "bin_code")
-            .dropDuplicates(["count_id"]))
-    return (rows.groupBy(F.to_date("counted_ts").alias("count_date"), "bin_code")
-            .agg(F.sum(F.col("unit_cost") * F.col("wms_qty")).alias("wms_value"),
-                 F.sum(F.col("unit_cost") * F.col("captured_qty")).alias("counted_value")))
+def count_progress(counts: DataFrame, bins: DataFrame) -> DataFrame:
+    """Eligible bins counted, WMS and counted value and net adjustment per count date (``row_day``)."""
+    return (counts.join(eligible_bins(bins).select("bin_code"), "bin_code").groupBy(F.col("row_day").alias("count_date"))
+            .agg(F.count_distinct("bin_code").alias("bins_counted"),
+                 F.sum(F.col("unit_cost") * F.col("wms_qty")).alias("wms_value"),
+                 F.sum(F.col("unit_cost") * F.col("captured_qty")).alias("counted_value"))
+            .withColumn("net_adjustment", F.col("counted_value") - F.col("wms_value"))
+            .withColumn("board_day", F.col("count_date")))
 
 
 def streaming_count_progress_job(spark: SparkSession, data_dir: str, target: str | None = None,
-                                 checkpoint: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the per-day campaign board at ``target`` up to date with the count lines in ``data_dir``."""
-    target, checkpoint = _paths(spark, "count_progress", target, checkpoint)
-    per_bin = target.rstrip("/") + "_bins"
-    query = count_progress_stream(stream_source(spark, data_dir, "count_history", max_files_per_trigger),
-                                  read_table(spark, data_dir, "bins"))
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.withColumn("month", month_start("count_date")).checkpoint(eager=True)
-        merge_by_key(batch, per_bin, ["count_date", "bin_code"], ["month"])
-        dates = batch.select("count_date").distinct()
-        days = (spark.read.parquet(per_bin).join(dates, "count_date", "left_semi")
-                .groupBy("count_date", "month")
-                .agg(F.count(F.lit(1)).alias("bins_counted"), F.sum("wms_value").alias("wms_value"),
-                     F.sum("counted_value").alias("counted_value"))
-                .withColumn("net_adjustment", F.col("counted_value") - F.col("wms_value")))
-        merge_by_key(days, target, ["count_date"], ["month"])
-
-    run_until_caught_up(query, merge, checkpoint)
-    return read_result(spark, target, COUNT_BOARD_COLUMNS,
-                       "count_date date, bins_counted bigint, wms_value decimal(38,4), "
-                       "counted_value decimal(38,4), net_adjustment decimal(38,4)")
+                                 checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the per-day campaign board up to date with the count lines in ``data_dir``."""
+    counts = stream_source(spark, data_dir, "count_history", max_files_per_trigger).select(
+        "count_id", "bin_code", "counted_ts", "captured_qty", "wms_qty", "unit_cost")
+    bins = read_table(spark, data_dir, "bins")
+    return keep_board(spark, counts, F.to_date("counted_ts"), lambda rows: count_progress(rows, bins),
+                      "count_date date, bins_counted bigint, wms_value decimal(38,4), counted_value decimal(38,4), "
+                      "net_adjustment decimal(38,4)", target, checkpoint)
 
 
 # ---------------------------------------------------------------- login daily failures
 
 
-LOGIN_DAY_COLUMNS = ["agent_login", "order_date", "attempts", "failures", "failure_pct"]
-
-
-def login_daily_failures_stream(attempts: DataFrame) -> DataFrame:
-    """Running attempts and DMD failures per login and order date."""
-    rows = (attempts.select("attempt_id", "agent_login", "order_date", "status").dropDuplicates(["attempt_id"])
-            .where(F.col("agent_login").isNotNull()))
-    return (rows.groupBy("agent_login", "order_date")
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 count_if(F.col("status") == "DMD Failure").alias("failures")))
+def login_daily_failures(attempts: DataFrame) -> DataFrame:
+    """Attempts and DMD failures per login and order date (``row_day``)."""
+    return (attempts.where(F.col("agent_login").isNotNull()).groupBy("agent_login", F.col("row_day").alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("attempts"), count_if(F.col("status") == "DMD Failure").alias("failures"))
+            .withColumn("failure_pct", ratio4(F.col("failures"), F.col("attempts")))
+            .withColumn("board_day", F.col("order_date")))
 
 
 def streaming_login_daily_failures_job(spark: SparkSession, data_dir: str, target: str | None = None,
-                                       checkpoint: str | None = None,
-                                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-login daily attempt and failure counts at ``target`` up to date."""
-    target, checkpoint = _paths(spark, "login_daily_failures", target, checkpoint)
-    query = login_daily_failures_stream(stream_source(spark, data_dir, "order_attempts", max_files_per_trigger))
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = (batch.withColumn("failure_pct", ratio4(F.col("failures"), F.col("attempts")))
-                .withColumn("month", month_start("order_date")))
-        merge_by_key(rows, target, ["agent_login", "order_date"], ["month"])
-
-    run_until_caught_up(query, merge, checkpoint)
-    return read_result(spark, target, LOGIN_DAY_COLUMNS,
-                       "agent_login string, order_date date, attempts bigint, failures bigint, "
-                       "failure_pct decimal(18,4)")
+                                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the board of each login's daily attempts and failures up to date."""
+    attempts = stream_source(spark, data_dir, "order_attempts", max_files_per_trigger).select(
+        "attempt_id", "agent_login", "order_date", "status")
+    return keep_board(spark, attempts, F.col("order_date"), login_daily_failures,
+                      "agent_login string, order_date date, attempts bigint, failures bigint, failure_pct decimal(18,4)",
+                      target, checkpoint)
 
 
 # ---------------------------------------------------------------- velocity alerts
 
 
-VELOCITY_COLUMNS = ["agent", "bucket_start", "attempts", "login"]
-
-
-def velocity_stream(attempts: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Running attempts and smallest login per (agent, clock-aligned ten-minute bucket).
-
-    By default nothing is ever too late, so the de-duplication and bucket
-    state grow with the data.  ``lateness`` (e.g. ``"2 days"``) sets a
-    watermark on the attempt time instead: copies are dropped only within
-    that delay (``dropDuplicatesWithinWatermark``) and buckets older than the
-    watermark leave the state store, which bounds the state on an endless
-    stream; attempts arriving later than that are ignored.  The zone-less time
-    is read as UTC for the watermark, as the session zone is UTC.
-    """
-    rows = attempts.select("attempt_id", "agent", "agent_login", "order_ts").where(F.col("order_ts").isNotNull())
-    if lateness is None:
-        rows = rows.dropDuplicates(["attempt_id"])
-        return (rows.groupBy("agent", ten_minute_bucket("order_ts").alias("bucket_start"))
-                .agg(F.count(F.lit(1)).alias("attempts"), F.min("agent_login").alias("login")))
-    rows = (rows.withColumn("event_ts", F.col("order_ts").cast("timestamp"))
-            .withWatermark("event_ts", lateness)
-            .dropDuplicatesWithinWatermark(["attempt_id"]))
-    return (rows.groupBy("agent", F.window("event_ts", "10 minutes").alias("w"))
+def velocity_alerts(attempts: DataFrame, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
+    """Every (agent, clock-aligned ten-minute bucket) with more than ``threshold`` attempts, and its smallest login."""
+    return (attempts.groupBy("agent", ten_minute_bucket("order_ts").alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("attempts"), F.min("agent_login").alias("login"))
-            .select("agent", F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "attempts", "login"))
+            .where(F.col("attempts") > int(threshold)).withColumn("board_day", F.to_date("bucket_start")))
 
 
 def streaming_velocity_buckets_job(spark: SparkSession, data_dir: str, target: str | None = None,
                                    checkpoint: str | None = None, threshold: int = VELOCITY_THRESHOLD,
-                                   max_files_per_trigger: int | None = None,
-                                   lateness: str | None = None) -> DataFrame:
-    """Write an alert row to ``target`` for every (agent, bucket) with more than ``threshold`` attempts.
-
-    A bucket's count only grows, so once it passes the threshold each later
-    update replaces its alert with the new total.
-    """
-    target, checkpoint = _paths(spark, "velocity_buckets", target, checkpoint)
-    query = velocity_stream(stream_source(spark, data_dir, "order_attempts", max_files_per_trigger), lateness)
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        alerts = (batch.where(F.col("attempts") > int(threshold))
-                  .withColumn("bucket_date", F.to_date("bucket_start")))
-        merge_by_key(alerts, target, ["agent", "bucket_start"], ["bucket_date"])
-
-    run_until_caught_up(query, merge, checkpoint)
-    return read_result(spark, target, VELOCITY_COLUMNS,
-                       "agent string, bucket_start timestamp_ntz, attempts bigint, login string")
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the board of attempts that come too fast up to date; attempts without a time are left out."""
+    attempts = stream_source(spark, data_dir, "order_attempts", max_files_per_trigger).select(
+        "attempt_id", "agent", "agent_login", "order_ts").where(F.col("order_ts").isNotNull())
+    return keep_board(spark, attempts, F.to_date("order_ts"), lambda rows: velocity_alerts(rows, threshold),
+                      "agent string, bucket_start timestamp_ntz, attempts bigint, login string", target, checkpoint)

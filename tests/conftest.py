@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -19,7 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="opsreports-tests")
+    session = build_session("local[*]", shuffle_partitions=8, app_name="opsreports-tests",
+                            warehouse=tempfile.mkdtemp(prefix="opsreports-test-tables-"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opsreports-test-ckpt-"))
@@ -48,6 +50,12 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture()
+def table():
+    """The name of a catalog table that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="opsreports-test-")

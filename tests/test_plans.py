@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from opsreports.plans import cohorts, scorecard
+from opsreports.sources import Tables
 from tests.jobs import job
 
 BATCH_REPORTS = [
@@ -20,7 +22,16 @@ BATCH_REPORTS = [
     "shared_address_lines", "reporting_set_changes", "accounts_with_multiple_orders",
     "approx_distinct_addresses_per_agent", "heavy_hitter_logins", "submission_cohorts", "line_tenure",
     "master_tenure_summary", "approx_tenure_quantiles", "campaign_forecast", "route_return_hotspots",
-    "dmd_override_effect", "agent_scorecard_trend", "bin_count_gaps"]
+    "dmd_override_effect", "agent_scorecard_trend", "bin_count_gaps", "credits_matched_to_sales", "sales_dashboard_totals"]
+
+
+# Reports whose jobs return stored rows: the plan that makes the rows is that of the report itself.
+STORED = {"agent_scorecard": lambda t: scorecard.agent_scorecard(t),
+          "submission_cohorts": lambda t: cohorts.submission_cohorts(t.set_headers, t.set_lines, t.agents)}
+
+
+def report(spark, data_dir, name):
+    return STORED[name](Tables(spark, data_dir)) if name in STORED else job(name)(spark, data_dir)
 
 
 def plan(spark, df) -> str:
@@ -29,7 +40,8 @@ def plan(spark, df) -> str:
 
 @pytest.mark.parametrize("name", BATCH_REPORTS)
 def test_no_python_and_no_cartesian_product(spark, sf0001, name):
-    text = plan(spark, job(name)(spark, sf0001))
+    text = plan(spark, report(spark, sf0001, name))
+    assert "Scan parquet" in text
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"
 
@@ -54,7 +66,7 @@ def test_count_year_reaches_the_scan(spark, sf0001):
 
 
 def test_scorecard_reads_the_set_lines_once(spark, sf0001):
-    text = plan(spark, job("agent_scorecard")(spark, sf0001))
+    text = plan(spark, report(spark, sf0001, "agent_scorecard"))
     assert len(_scan_blocks(text, "set_lines")) == 1
     assert len(_scan_blocks(text, "order_attempts")) <= 2
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsreports.plans import loads, scorecard
-from opsreports.sources import SchemaMismatch, merge_by_key, read_table, replace_period, sinks
+from opsreports.sources import SchemaMismatch, merge_period, read_table, replace_period, sinks
 from tests.frames import frame
 
 
@@ -19,60 +20,81 @@ def _card(spark, start, n):
                                  "period_start date, period_end date, agent_login string, total bigint")
 
 
-def test_replace_period_keeps_other_periods_and_clears_on_empty(spark, scratch):
-    target = os.path.join(scratch, "card")
+def test_replace_period_keeps_other_periods_and_clears_on_empty(spark, table):
     p1 = {"period_start": dt.date(2024, 1, 1), "period_end": dt.date(2024, 1, 8)}
     p2 = {"period_start": dt.date(2024, 1, 8), "period_end": dt.date(2024, 1, 15)}
-    replace_period(_card(spark, 1, 3), target, p1)
-    replace_period(_card(spark, 8, 2), target, p2)
-    replace_period(_card(spark, 8, 2), target, p2)  # a rerun replaces, never duplicates
-    stored = spark.read.parquet(target)
-    assert stored.count() == 5
-    replace_period(_card(spark, 8, 0), target, p2)  # an empty result clears its period
-    stored = spark.read.parquet(target)
-    assert stored.count() == 3 and stored.where(F.col("period_start") == p2["period_start"]).count() == 0
-
-
-def test_scorecard_store_rerun_is_idempotent(spark, sf0001, scratch):
-    target = os.path.join(scratch, "scorecard")
-    first = scorecard.agent_scorecard_job(spark, sf0001, target=target).count()
-    again = scorecard.agent_scorecard_job(spark, sf0001, target=target).count()
-    assert first == again == spark.read.parquet(target).count() > 0
-    other = scorecard.agent_scorecard_job(spark, sf0001, as_of=dt.date(2024, 1, 24), target=target).count()
-    assert spark.read.parquet(target).count() == first + other
-
-
-def test_merge_by_key_is_order_free_and_idempotent(spark, scratch):
-    rows = [(1, "a", 2023, 1), (2, "b", 2023, 1), (3, "c", 2023, 2), (None, "n", 2023, 2)]
-    df = spark.createDataFrame(rows, "k long, v string, y int, m int")
-    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
-    for part in (df.where("m = 1"), df.where("m = 2"), df.where("m = 1")):
-        merge_by_key(part, a, "k", ["y", "m"])
-    for part in (df.where("m = 2"), df.where("m = 1"), df.where("m = 2")):
-        merge_by_key(part, b, "k", ["y", "m"])
-    got_a = sorted(spark.read.parquet(a).select("k", "v").collect(), key=str)
-    got_b = sorted(spark.read.parquet(b).select("k", "v").collect(), key=str)
-    assert got_a == got_b and len(got_a) == 4
-
-
-def test_a_merge_cut_off_while_replacing_partitions_loses_nothing(spark, scratch, monkeypatch):
-    target = os.path.join(scratch, "table")
+    replace_period(_card(spark, 1, 3), table, p1)
+    replace_period(_card(spark, 8, 2), table, p2)
+    replace_period(_card(spark, 8, 2), table, p2)  # a rerun replaces, never duplicates
+    assert spark.table(table).count() == 5
+    assert replace_period(_card(spark, 8, 0), table, p2).count() == 0  # an empty result clears its period
+    assert spark.table(table).count() == 3 and spark.table(table).where(F.col("period_start") == p2["period_start"]).count() == 0
+
+
+def test_scorecard_store_rerun_is_idempotent(spark, sf0001, table):
+    first = scorecard.agent_scorecard_job(spark, sf0001, target=table).count()
+    again = scorecard.agent_scorecard_job(spark, sf0001, target=table).count()
+    assert first == again == spark.table(table).count() > 0
+    other = scorecard.agent_scorecard_job(spark, sf0001, as_of=dt.date(2024, 1, 24), target=table).count()
+    assert spark.table(table).count() == first + other
+
+
+def test_metric_history_covers_all_stored_periods(spark, sf0001, table):
+    scorecard.agent_scorecard_job(spark, sf0001, as_of=dt.date(2023, 11, 1), target=table)  # stored before the history's first run
+    history = scorecard.scorecard_metric_history_job(spark, sf0001, weeks=2, target=table)
+    before = {tuple(r) for r in history.collect()}
+    assert len(before) == 16 * spark.table(table).count()
+    assert sorted(r.period_end for r in history.select("period_end").distinct().collect()) == [
+        dt.date(2023, 10, 31), dt.date(2024, 1, 23), dt.date(2024, 1, 30)]
+    week = {"period_start": dt.date(2024, 1, 16), "period_end": dt.date(2024, 1, 23)}
+    replace_period(spark.table(table).where(F.col("period_end") == week["period_end"]).limit(1), table, week)
+    spark.catalog.refreshTable(table)
+    after = {tuple(r) for r in scorecard.scorecard_metric_history(spark.table(table)).collect()}
+    assert {r for r in after if r[1] != week["period_end"]} == {r for r in before if r[1] != week["period_end"]}
+    assert len({r for r in after if r[1] == week["period_end"]}) == 16
+
+
+def test_metric_ranks_share_places_and_skip_nulls(spark):
+    columns = ", ".join(f"{m} decimal(18,4)" for m in scorecard.METRICS)
+    first, rest = scorecard.METRICS[0], [None] * (len(scorecard.METRICS) - 1)
+    day = dt.date(2024, 1, 1)
+    rows = [(day, day, t, str(i), i, v and Decimal(v), *rest) for i, (t, v) in enumerate(
+        [("A", "5"), ("A", "9"), ("A", "9"), ("A", None), ("B", "1"), (None, "2"), (None, "3"), ("A", "1")])]
+    stored = spark.createDataFrame(rows, f"period_start date, period_end date, tenant string, agent_login string, agent_id long, {columns}")
+    got = scorecard.scorecard_metric_history(stored).where(F.col("metric") == first).collect()
+    assert {r.agent_id: r.metric_rank for r in got} == {0: 2, 1: 1, 2: 1, 3: None, 4: 1, 5: 2, 6: 1, 7: 3}
+
+
+def test_merging_is_order_free_and_idempotent(spark, table):
+    df = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2), (None, "n", 2)], "k long, v string, m int")
+    for name, order in ((table, (1, 2, 1)), (f"{table}_b", (2, 1, 2))):
+        for m in order:
+            merge_period(df.where(F.col("m") == m), name, ["k"], {"m": m})
+    got = [sorted(map(tuple, spark.table(name).select("k", "v").collect()), key=str) for name in (table, f"{table}_b")]
+    assert got[0] == got[1] and len(got[0]) == 4
+    merge_period(spark.createDataFrame([(None, "N", 2), (4, "d", 2)], df.schema), table, ["k"], {"m": 2})
+    assert sorted((r.v for r in spark.table(table).collect())) == ["N", "a", "b", "c", "d"]
+
+
+def test_a_merge_cut_off_in_mid_write_changes_nothing(spark, table):
     schema = "k long, v string, m int"
-    merge_by_key(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], schema), target, "k", ["m"])
-    replace = sinks._replace_partitions
+    merge_period(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), table, ["k"], {"m": 1})
+    # The second row of this batch can't be worked out, so its write fails after it began.
+    lost = spark.createDataFrame([(2, "B", 1), (3, "x", 1)], schema).repartition(2, "k").withColumn(
+        "v", F.when(F.col("v") == "x", F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        merge_period(lost, table, ["k"], {"m": 1})
+    spark.catalog.refreshTable(table)
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a", 1), (2, "b", 1)]
+    merge_period(spark.createDataFrame([(2, "B", 1)], schema), table, ["k"], {"m": 1})
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "a", 1), (2, "B", 1)]
 
-    def cut_off(df, target, partition_by):
-        shutil.rmtree(os.path.join(target, "m=1"))  # old files are gone, new ones not there yet
-        raise RuntimeError("lost")
 
-    monkeypatch.setattr(sinks, "_replace_partitions", cut_off)
-    with pytest.raises(RuntimeError):
-        merge_by_key(spark.createDataFrame([(2, "B", 1)], schema), target, "k", ["m"])
-    monkeypatch.setattr(sinks, "_replace_partitions", replace)
-    for _ in range(2):
-        merge_by_key(spark.createDataFrame([(4, "d", 2)], schema), target, "k", ["m"])
-        stored = sorted(tuple(r) for r in spark.read.parquet(target).select("k", "v", "m").collect())
-        assert stored == [(1, "a", 1), (2, "B", 1), (3, "c", 2), (4, "d", 2)]
+def test_a_table_can_leave_the_catalog_and_keep_its_rows(spark):
+    table = sinks.create_own_table(spark, "own", T.StructType.fromDDL("k long, m int"), ["m"])
+    replace_period(spark.createDataFrame([(1, 5), (2, 5)], "k long, m int"), table, {"m": 5})
+    assert sorted(map(tuple, sinks.detach(spark, table).collect())) == [(1, 5), (2, 5)]
+    assert not spark.catalog.tableExists(table)
 
 
 def test_append_rows_adds_and_full_refresh_replaces(spark, scratch):
@@ -83,19 +105,20 @@ def test_append_rows_adds_and_full_refresh_replaces(spark, scratch):
     assert sinks.full_refresh(rows, target).count() == 3
 
 
-def test_sales_upsert_by_period_batches(spark, odd, scratch):
+def test_sales_upsert_by_period_batches(spark, odd, table):
     moves = read_table(spark, odd, "sales_moves")
-    periods = sorted(tuple(r) for r in moves.select("txn_year", "txn_month").distinct().collect())
-    forward, backward = os.path.join(scratch, "fwd"), os.path.join(scratch, "bwd")
-    for y, m in periods[:6]:
-        loads.upsert_sales_moves(moves.where((F.col("txn_year") == y) & (F.col("txn_month") == m)), forward)
-    for y, m in reversed(periods[:6]):
-        loads.upsert_sales_moves(moves.where((F.col("txn_year") == y) & (F.col("txn_month") == m)), backward)
-    y, m = periods[0]
-    loads.upsert_sales_moves(moves.where((F.col("txn_year") == y) & (F.col("txn_month") == m)), backward)
-    a = loads.read_clean_sales_moves(spark, forward)
-    b = loads.read_clean_sales_moves(spark, backward)
-    expected = moves.join(spark.createDataFrame(periods[:6], "txn_year int, txn_month int"),
+    periods = sorted(tuple(r) for r in moves.select("txn_year", "txn_month").distinct().collect())[:4]
+    backward = f"{table}_backward"
+
+    def upsert(name, y, m):
+        loads.upsert_sales_moves(moves.where((F.col("txn_year") == y) & (F.col("txn_month") == m)), name, (y, m))
+
+    for y, m in periods:
+        upsert(table, y, m)
+    for y, m in [*reversed(periods), periods[0]]:
+        upsert(backward, y, m)
+    a, b = (loads.read_clean_sales_moves(spark, name) for name in (table, backward))
+    expected = moves.join(spark.createDataFrame(periods, "txn_year int, txn_month int"),
                           ["txn_year", "txn_month"]).select(*a.columns).distinct()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == expected.count() == a.select("move_id").distinct().count()
@@ -169,12 +192,12 @@ def test_register_views(spark, sf0001):
 SALES_JOBS = ["customer_returns", "route_returns", "vendor_returns", "daily_route_sales", "return_rate_by_customer",
               "return_rate_by_route", "return_rate_by_vendor", "top_returning_customers", "salesperson_returns",
               "stock_code_returns", "route_monthly_margin", "customer_monthly_return_trend", "route_return_hotspots",
-              "approx_route_customers"]
+              "approx_route_customers", "credits_matched_to_sales", "sales_dashboard_totals"]
 
 
-def test_sales_reports_on_the_clean_table_equal_the_raw_feed(spark, odd, scratch):
+def test_sales_reports_on_the_clean_table_equal_the_raw_feed(spark, odd, table):
     from tests.jobs import job
-    clean = os.path.join(scratch, "clean_moves")
+    clean = table
     loads.sales_moves_upsert_job(spark, odd, target=clean)
     for name in SALES_JOBS:
         raw = job(name)(spark, odd)
@@ -197,15 +220,18 @@ def test_cohort_table_is_replaced_whole(spark, sf0001, scratch):
     assert first == again == spark.read.parquet(target).count() > 0
 
 
-def test_sales_lines_are_merged_period_by_period(spark, sf0001, scratch, monkeypatch):
-    merged, merge = [], loads.upsert_sales_moves
+def test_sales_lines_are_merged_period_by_period(spark, sf0001, table, monkeypatch):
+    merged, merge = [], loads.merge_period
 
-    def noted(batch, target):
-        merged.append([tuple(r) for r in batch.select(*loads.PERIOD).distinct().collect()])
-        merge(batch, target)
+    def noted(batch, name, keys, period):
+        merged.append(tuple(period.values()))
+        assert [tuple(r) for r in batch.select(*loads.PERIOD).distinct().collect()] == merged[-1:]
+        return merge(batch, name, keys, period)
 
-    monkeypatch.setattr(loads, "upsert_sales_moves", noted)
-    got = loads.sales_moves_upsert_job(spark, sf0001, target=os.path.join(scratch, "moves"))
+    monkeypatch.setattr(loads, "merge_period", noted)
     moves = read_table(spark, sf0001, "sales_moves")
-    assert merged == [[tuple(r)] for r in moves.select(*loads.PERIOD).distinct().orderBy(*loads.PERIOD).collect()]
-    assert got.count() == moves.select("move_id").distinct().count() and got.exceptAll(moves.distinct()).count() == 0
+    for _ in range(2):  # the second time every line replaces itself
+        got = loads.sales_moves_upsert_job(spark, sf0001, target=table)
+        assert got.count() == moves.select("move_id").distinct().count() and got.exceptAll(moves.distinct()).count() == 0
+    periods = [tuple(r) for r in moves.select(*loads.PERIOD).distinct().orderBy(*loads.PERIOD).collect()]
+    assert merged == periods * 2

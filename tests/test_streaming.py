@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import time
+import uuid
 from importlib import resources
 
 import pyarrow.parquet as pq
 import pytest
 
 from opsreports.streaming import jobs
+from tests.frames import frame
 from tests.oracle import differences, duckdb_rows
 
 SQL_DIR = resources.files("opsreports.plans") / "sql"
@@ -48,15 +51,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,table,statics", CASES)
-def test_restart_resumes_without_loss_or_double_counting(spark, odd, scratch, name, table, statics):
+@pytest.mark.parametrize("name,facts,statics", CASES)
+def test_restart_resumes_without_loss_or_double_counting(spark, odd, scratch, name, facts, statics):
     data_dir = os.path.join(scratch, "in")
-    files = _split(odd, data_dir, table, 5, statics)
-    target, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "state")
+    files = _split(odd, data_dir, facts, 5, statics)
+    target, checkpoint = f"{name}_{uuid.uuid4().hex}", os.path.join(scratch, "state")
     run = getattr(jobs, f"{name}_job")
-    _arrive(files[:2], data_dir, table)
+    _arrive(files[:2], data_dir, facts)
     run(spark, data_dir, target=target, checkpoint=checkpoint, max_files_per_trigger=1)
-    _arrive(files[2:], data_dir, table)
+    _arrive(files[2:], data_dir, facts)
     run(spark, data_dir, target=target, checkpoint=checkpoint, max_files_per_trigger=1)
     result = run(spark, data_dir, target=target, checkpoint=checkpoint)  # nothing new: unchanged
     cols, expected = duckdb_rows(odd, (SQL_DIR / f"{name}.sql").read_text())
@@ -77,21 +80,14 @@ def test_copies_in_later_batches_count_once(spark, odd, scratch):
     assert not only_stream and not only_sql
 
 
-def test_velocity_with_a_lateness_bound_covering_the_data(spark, odd, scratch):
+def test_a_very_late_row_still_counts_and_a_repeated_batch_does_not(spark, scratch, table):
     data_dir = os.path.join(scratch, "in")
-    files = _split(odd, data_dir, "order_attempts", 3, [])
-    _arrive(files, data_dir, "order_attempts")
-    result = jobs.streaming_velocity_buckets_job(spark, data_dir, max_files_per_trigger=1, lateness="3650 days")
-    cols, expected = duckdb_rows(odd, (SQL_DIR / "streaming_velocity_buckets.sql").read_text())
-    only_stream, only_sql = differences([tuple(r) for r in result.select(*cols).collect()], expected)
-    assert not only_stream and not only_sql, (only_stream, only_sql)
-
-
-def test_route_day_sales_with_a_lateness_bound_covering_the_data(spark, odd, scratch):
-    data_dir = os.path.join(scratch, "in")
-    files = _split(odd, data_dir, "sales_moves", 3, ["sales_orders"])
-    _arrive(files, data_dir, "sales_moves")
-    result = jobs.streaming_route_day_sales_job(spark, data_dir, max_files_per_trigger=1, lateness="3650 days")
-    cols, expected = duckdb_rows(odd, (SQL_DIR / "streaming_route_day_sales.sql").read_text())
-    only_stream, only_sql = differences([tuple(r) for r in result.select(*cols).collect()], expected)
-    assert not only_stream and not only_sql, (only_stream, only_sql)
+    day = dt.date(2023, 5, 1)
+    row = {"agent_login": "x", "status": "DMD Failure"}
+    batches = [[dict(row, attempt_id=1, order_date=day)], [dict(row, attempt_id=2, order_date=dt.date(2024, 1, 9))],
+               [dict(row, attempt_id=3, order_date=day), dict(row, attempt_id=1, order_date=day)],
+               [dict(row, attempt_id=3, order_date=day)]]
+    for batch in batches:
+        frame(spark, "order_attempts", batch).write.mode("append").parquet(os.path.join(data_dir, "order_attempts.parquet"))
+        got = jobs.streaming_login_daily_failures_job(spark, data_dir, target=table, checkpoint=os.path.join(scratch, "state"))
+    assert {(r.order_date, r.attempts, r.failures) for r in got.collect()} == {(day, 2, 2), (dt.date(2024, 1, 9), 1, 1)}
