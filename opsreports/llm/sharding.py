@@ -7,8 +7,8 @@ hold a wanted boundary and divides those again, until a range is so small that
 its edge will do.  Then every document's shard follows from its own hashes, and
 one exchange moves the rows.
 
-Equal texts share a shard, unless a boundary falls into a group of copies too
-large for the tolerance; such a group is divided by document.
+Equal texts share a shard: a boundary that falls into a group of copies moves to its
+nearer end.  Only a group larger than a shard's fair share is divided, by document.
 """
 
 from __future__ import annotations
@@ -108,7 +108,9 @@ def find_splitters(keys: DataFrame, shards: int = SHARDS, tolerance: float = TOL
                     b = wanted.pop(0)
                     left = b * total / shards - before
                     right = row.bytes - left
-                    if min(left, right) <= slack or (row.low, row.low_id) == (row.high, row.high_id):
+                    copies = row.low == row.high and len(r.digits) < _DIGITS  # all documents with one text
+                    together = copies and row.bytes * shards <= total
+                    if together or min(left, right) <= slack or (row.low, row.low_id) == (row.high, row.high_id):
                         splitters[b] = _after(inner.digits) if right < left else _value(inner.digits)
                     else:
                         inner.wanted.append(b)
