@@ -80,7 +80,7 @@ def repeated_spans(words: Words, least: int = WINDOW) -> tuple[np.ndarray, np.nd
     edges[found] += 1
     np.subtract.at(edges, found + least, 1)
     covered = np.cumsum(edges[:-1]) > 0
-    # The covered stretches, each with an end mark of its own; no repeat reaches past its stretch.
+    # The stretches that may repeat, each with an end mark of its own; no repeat reaches past its stretch.
     kept = np.flatnonzero(covered)
     new = np.ones(len(kept), bool)
     new[1:] = (np.diff(kept) > 1) | (text[kept][1:] != text[kept][:-1])
@@ -95,7 +95,12 @@ def repeated_spans(words: Words, least: int = WINDOW) -> tuple[np.ndarray, np.nd
     suffixes, common = suffix_array(tokens)
     repeat = np.zeros(len(tokens), np.int64)
     repeat[suffixes] = np.maximum(common, np.append(common[1:], 0))
-    longest[kept] = np.where(repeat[place] >= least, repeat[place], 0)
+    repeat[repeat < least] = 0
+    longest[kept] = repeat[place]
+    # The union of all repeated passages: each covers as many words from its first as it shares with another.
+    reach = np.maximum.accumulate(np.arange(len(tokens)) + repeat)
+    covered[:] = False
+    covered[kept] = (reach > np.arange(len(tokens)))[place]
     return covered, longest
 
 
