@@ -14,6 +14,7 @@ works and the documents are never shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ MIN_EQUAL = 0.8
 #: Benchmark items in a block that is sent to every task, and characters of their texts.
 BLOCK_ITEMS = 20_000
 BLOCK_CHARS = 20_000_000
+#: Hits that are followed up at once.
+HITS = 100_000
 
 _MULTIPLIERS = np.random.default_rng(77).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER = (1 << 22) - 1
@@ -69,6 +72,7 @@ class Benchmark:
     seeds: np.ndarray
     places: np.ndarray
     known: np.ndarray
+    order: np.ndarray  # of the items by their ids
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None]) -> Benchmark:
@@ -77,20 +81,52 @@ class Benchmark:
         order = np.argsort(seeds, kind="stable")
         known = np.zeros(_FILTER + 1, bool)
         known[(seeds & np.uint64(_FILTER)).astype(np.int64)] = True
-        return cls(ids, words, seeds[order], places[order], known)
+        by_id = np.argsort(sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i])))
+        return cls(ids, words, seeds[order], places[order], known, by_id)
 
 
-def longest_overlap(equal: np.ndarray, share: float = MIN_EQUAL) -> tuple[int, int]:
-    """First place and length of the longest stretch of ``equal`` of which at least ``share`` is true."""
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1 - share, -share))])
-    lowest = np.minimum.accumulate(total)
-    first = np.searchsorted(-lowest, -(total + 1e-9), "left")
-    length = np.arange(len(total)) - first
-    end = int(np.argmax(length))
-    return int(first[end]), int(length[end])
+def longest_overlaps(equal: np.ndarray, lengths: np.ndarray, share: float = MIN_EQUAL) -> tuple[np.ndarray, np.ndarray]:
+    """First place and length of the longest stretch of which at least ``share`` is true, for many rows at once.
 
-
-def find_overlaps(texts: Texts, benchmark: Benchmark) -> list[tuple[int, int, int, int, int]]:
+    ``equal`` holds the rows one after the other and ``lengths`` their sizes.
+    """
+    part = Fraction(share).limit_denominator(1000)
+    rows, starts = np.arange(len(lengths)), np.cumsum(lengths + 1) - lengths - 1
+    weight = np.zeros(len(equal) + len(lengths), np.int64)
+    row = np.repeat(rows, lengths)
+    weight[np.arange(len(equal)) + row + 1] = np.where(equal, part.denominator - part.numerator, -part.numerator)
+    total = np.cumsum(weight)
+    # Sums from a row's beginning; each row lies below the one before, so that minima and searches stay within rows.
+    of = np.repeat(rows, lengths + 1)
+    total -= total[starts][of] + of * (2 * part.denominator * (int(lengths.max(initial=0)) + 1))
+    first = np.searchsorted(-np.minimum.accumulate(total), -total, "left")
+    size = np.arange(len(total)) - first
+    longest = np.maximum.reduceat(size, starts) if len(rows) else size
+    end = np.flatnonzero(size == longest[of])
+    end = end[np.searchsorted(of[end], rows, "left")]
+    return first[end] - starts, longest
+
+
+def _side_by_side(words: Words, benchmark: Benchmark, alignments: np.ndarray) -> np.ndarray:
+    """(text, item, first word in the text, words, equal words) of the alignments whose overlap counts."""
+    text, item, move = alignments.T
+    begin, end = benchmark.words.firsts[item], benchmark.words.firsts[item + 1]
+    a = np.maximum(begin, words.firsts[text] - move)
+    lengths = np.minimum(end, words.firsts[text + 1] - move) - a
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) + np.repeat(a - first, lengths)
+    equal = words.hashes[place + np.repeat(move, lengths)] == benchmark.words.hashes[place]
+    at, longest = longest_overlaps(equal, lengths)
+    counts = np.flatnonzero((longest >= np.minimum(MIN_OVERLAP, end - begin)) & (longest > 0))
+    # An overlap is reported from its first equal word to its last.
+    before, match = np.concatenate([[0], np.cumsum(equal)]), np.flatnonzero(equal)
+    low, high = (before[(first + at + more)[counts]] for more in (0, longest))
+    from_, to = match[low], match[high - 1] + 1
+    start = (a + move - words.firsts[text] - first)[counts] + from_
+    return np.stack([text[counts], item[counts], start, to - from_, high - low], 1)
+
+
+def find_overlaps(texts: Texts, benchmark: Benchmark) -> np.ndarray:
     """(text, item, first word in the text, words, equal words) of every overlap that counts, the longest of each pair."""
     words = _words(texts)
     seeds, places = _seeds(words)
@@ -98,23 +134,31 @@ def find_overlaps(texts: Texts, benchmark: Benchmark) -> list[tuple[int, int, in
     seeds, places = seeds[maybe], places[maybe]
     low, high = np.searchsorted(benchmark.seeds, seeds, "left"), np.searchsorted(benchmark.seeds, seeds, "right")
     n = high - low
-    if not n.sum():
-        return []
-    hit = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-    item_word = benchmark.places[hit]
-    text_of, item_of = words.text, benchmark.words.text
-    shift = np.repeat(places, n) - item_word  # equal for all hits of one alignment
-    alignments = np.unique(np.stack([text_of[np.repeat(places, n)], item_of[item_word], shift], 1), axis=0)
-    first, item_first = words.firsts, benchmark.words.firsts
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for text, item, move in alignments.tolist():
-        begin, end = int(item_first[item]), int(item_first[item + 1])
-        a, b = max(begin, int(first[text]) - move), min(end, int(first[text + 1]) - move)
-        equal = words.hashes[a + move:b + move] == benchmark.words.hashes[a:b]
-        at, length = longest_overlap(equal)
-        if length >= min(MIN_OVERLAP, end - begin) and length > best.get((text, item), (0, 0, 0))[1]:
-            best[text, item] = (a + move + at - int(first[text]), length, int(equal[at:at + length].sum()))
-    return [(*key, *found) for key, found in sorted(best.items())]
+    text_of, item_of, found = words.text, benchmark.words.text, [np.zeros((0, 5), np.int64)]
+    # A phrase that many items share has as many hits: they are taken in parts of bounded size.
+    for part in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(n) // HITS)) + 1):
+        times = n[part]
+        hit = np.arange(times.sum()) + np.repeat(low[part] - np.cumsum(times) + times, times)
+        place, item_word = np.repeat(places[part], times), benchmark.places[hit]
+        if len(hit):  # the distance between both is equal for all hits of one alignment
+            found.append(_side_by_side(words, benchmark, np.unique(
+                np.stack([text_of[place], item_of[item_word], place - item_word], 1), axis=0)))
+    overlaps = np.concatenate(found)
+    overlaps = overlaps[np.lexsort((overlaps[:, 2], -overlaps[:, 3], overlaps[:, 1], overlaps[:, 0]))]
+    new = np.ones(len(overlaps), bool)
+    new[1:] = (np.diff(overlaps[:, :2], axis=0) != 0).any(1)
+    return overlaps[new]
+
+
+def by_passage(overlaps: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One overlap for each passage of a text, with the first of its items by ``order``, and how many items hold it."""
+    passages = overlaps[:, [0, 2, 3, 4]]
+    overlaps = overlaps[np.lexsort((order[overlaps[:, 1]], *passages.T[::-1]))]
+    passages = overlaps[:, [0, 2, 3, 4]]
+    new = np.ones(len(overlaps), bool)
+    new[1:] = (np.diff(passages, axis=0) != 0).any(1)
+    first = np.flatnonzero(new)
+    return overlaps[first], np.diff(np.append(first, len(overlaps)))
 
 
 def benchmark_blocks(benchmark: DataFrame) -> list[Benchmark]:
@@ -131,7 +175,11 @@ def benchmark_blocks(benchmark: DataFrame) -> list[Benchmark]:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, first_word, n_words, n_equal`` of every document that holds a passage of an item.
+    """Every passage of a benchmark item in a document: ``doc_id, item_id, first_word, n_words, n_equal, n_items``.
+
+    Items that share the passage are one row with the smallest ``item_id`` among them and
+    their number, so a sentence that thousands of items hold gives no thousands of rows
+    for each document.  A benchmark of several blocks gives a row for each.
 
     Texts are compared by their words (ASCII letters folded, digits, and anything
     beyond ASCII); ``first_word`` counts them from 0 in the document.  Null and
@@ -140,20 +188,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word long, n_words long, n_equal long"
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word long, n_words long, n_equal long, n_items long"
     out = spark.createDataFrame([], schema)
     for block in benchmark_blocks(benchmark):
         sent = spark.sparkContext.broadcast(block)
 
         def search(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch | None:
-            found = find_overlaps(text_bytes(batch.column("text")), sent.value)
-            if not found:
+            found, items = by_passage(find_overlaps(text_bytes(batch.column("text")), sent.value), sent.value.order)
+            if not len(found):
                 return None
-            text, item, first, n, equal = zip(*found)
+            text, item, first, n, equal = found.T
             return pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(text, pa.int64())),
                 "item_id": pa.array([sent.value.ids[i] for i in item]), "first_word": pa.array(first, pa.int64()),
-                "n_words": pa.array(n, pa.int64()), "n_equal": pa.array(equal, pa.int64())})
+                "n_words": pa.array(n, pa.int64()), "n_equal": pa.array(equal, pa.int64()),
+                "n_items": pa.array(items, pa.int64())})
 
         out = out.unionByName(map_texts(docs.select("doc_id", "text"), search, schema))
     return out
@@ -166,7 +215,7 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def choose(batch: pa.RecordBatch, sent=sent) -> pa.RecordBatch:
             clean = np.ones(batch.num_rows, bool)
-            clean[[found[0] for found in find_overlaps(text_bytes(batch.column("text")), sent.value)]] = False
+            clean[find_overlaps(text_bytes(batch.column("text")), sent.value)[:, 0]] = False
             return pc.filter(batch, pa.array(clean))
 
         docs = map_texts(docs, choose, docs.schema)
