@@ -1,18 +1,23 @@
 """Find licence notices in documents: fixed phrases, and known notices in other wordings.
 
-Notices are compared as sets of words.  A text is cut into overlapping blocks, and a
-block matches a notice when it holds at least nine tenths of its words.  Which
-blocks to look at follows from exact filters: the words of each notice are put in
-order of their frequency in the whole corpus, rarest first; a block that lacks
-the first few cannot match, one with too few words cannot either, and while a
-block is compared word by word, it is dropped as soon as the words still to come
-no longer suffice.
+Every stretch of text that is up to three times as long as a notice is compared with
+it, so a notice is found wherever it stands, also with words put in between.  The
+stretch matches when it holds at least nine tenths of the notice's words in their
+order, and all of those that tell licences apart, such as a version.
+
+Which stretches to look at follows from exact filters on the words as sets.  The words
+of each notice are put in order of their frequency in the whole corpus, rarest first.
+A stretch without any of the first few cannot match (prefix filter), nor can one that
+holds too few different words of the notice (length filter); and a word of the notice
+can only count when enough of the others stand near it (positional filter).
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +49,10 @@ NOTICES = {
 }
 #: Share of a notice's words that a block must hold.
 CONTAINMENT = 0.9
-#: Blocks begin every STRIDE words and hold twice as many, so any notice of up to STRIDE words lies whole in one.
-STRIDE = 32
+#: Words of a notice that a stretch must hold, as another licence has others in their place.
+DECISIVE = "2 3 apache attribution bsd by gnu mit mozilla nc noncommercial".split()
+#: A stretch has up to so many times the words of the notice.
+STRETCH = 3
 
 
 def _words(texts: Texts) -> Words:
@@ -72,6 +79,50 @@ def word_frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _in_order(places: list[int]) -> int:
+    """Length of the longest increasing selection of ``places``."""
+    ends: list[int] = []
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
+
+@dataclass
+class _Notice:
+    """A notice's words in order and as a sorted set, the rarest of them, and what a stretch must hold."""
+
+    label: str
+    order: np.ndarray
+    words: np.ndarray
+    rarest: np.ndarray
+    needed: int
+    decisive: set[int]
+
+    def containment(self, hashes: np.ndarray) -> float:
+        """The largest share of the notice's words that a stretch of the text holds, 0 if none matches."""
+        rare = np.flatnonzero(np.isin(hashes, self.rarest))
+        if not len(rare):
+            return 0.0
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        hits = np.flatnonzero(self.words[at] == hashes)
+        width = STRETCH * len(self.order)
+        # From each word of the notice on: enough others within reach, and a rare one among them.
+        reach = np.searchsorted(hits, hits + width, "left")
+        near = np.searchsorted(rare, hits, "left")
+        possible = (reach - np.arange(len(hits)) >= self.needed) & (near < len(rare))
+        possible &= rare[np.minimum(near, len(rare) - 1)] < hits + width
+        best, first = 0, {w: i for i, w in reversed(list(enumerate(self.order.tolist())))}
+        for i in np.flatnonzero(possible).tolist():
+            found = hashes[hits[i]:hits[reach[i] - 1] + 1][hits[i:reach[i]] - hits[i]].tolist()
+            different = set(found)
+            if len(different) > max(best, self.needed - 1) and self.decisive <= different:
+                best = max(best, _in_order([first[w] for w in found]))
+                if best == len(self.words):
+                    break
+        return best / len(self.words) if best >= self.needed else 0.0
+
+
 class NoticeFinder:
     """Notices with their words in corpus order, rarest first."""
 
@@ -79,31 +130,23 @@ class NoticeFinder:
                  containment: float = CONTAINMENT):
         self.phrases = [(_hashes(p), label) for p, label in phrases.items()]
         self.notices = []
+        decisive = np.concatenate([_hashes(word) for word in DECISIVE])
         for text, label in notices.items():
-            words = np.unique(_hashes(text))
-            words = words[np.lexsort((words, frequency[np.searchsorted(known, words)]))]
+            order = _hashes(text)
+            words = np.unique(order)
             needed = math.ceil(containment * len(words) - 1e-9)
-            self.notices.append((words, needed, label))
+            rarest = words[np.lexsort((words, frequency[np.searchsorted(known, words)]))]
+            self.notices.append(_Notice(label, order, words, rarest[:len(words) - needed + 1], needed,
+                                        set(np.intersect1d(words, decisive).tolist())))
 
     def _matches(self, hashes: np.ndarray) -> tuple[set[str], float]:
-        """Labels of the notices that a block of this text matches, and the largest containment seen."""
+        """Labels of the notices that this text matches, and the largest containment seen."""
         labels, best = set(), 0.0
-        for words, needed, label in self.notices:
-            prefix = words[:len(words) - needed + 1]
-            at = np.flatnonzero(np.isin(hashes, prefix))
-            starts = np.unique(np.concatenate([at // STRIDE, np.maximum(at // STRIDE - 1, 0)])) * STRIDE
-            for start in starts.tolist():
-                block = set(hashes[start:start + 2 * STRIDE].tolist())
-                if len(block) < needed:
-                    continue
-                held = 0
-                for i, word in enumerate(words.tolist()):
-                    held += word in block
-                    if held + len(words) - i - 1 < needed:
-                        break
-                else:
-                    labels.add(label)
-                    best = max(best, held / len(words))
+        for notice in self.notices:
+            share = notice.containment(hashes)
+            if share:
+                labels.add(notice.label)
+                best = max(best, share)
         return labels, best
 
     def scan(self, texts: Texts) -> dict[str, list]:
@@ -120,7 +163,7 @@ class NoticeFinder:
             for place in at[text[at] == text[at + len(phrase) - 1]].tolist():
                 places[text[place]].append(place - int(first[text[place]]))
                 base[text[place]].add(label)
-        rare = np.unique(np.concatenate([w[:len(w) - needed + 1] for w, needed, _ in self.notices]))
+        rare = np.unique(np.concatenate([notice.rarest for notice in self.notices]))
         at = np.minimum(np.searchsorted(rare, words.hashes), len(rare) - 1)
         labels, score = [set(b) for b in base], [1.0 if b else 0.0 for b in base]
         for i in np.unique(text[rare[at] == words.hashes]).tolist():
@@ -144,7 +187,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, phrases
     ``last_word`` are the smallest and largest word at which one begins (null
     without any), ``base_labels`` their labels; ``labels`` adds those of matching
     notices.  Labels are distinct, sorted and joined by commas.  ``score`` is the
-    share of the best notice's words that a block holds, 1 for a fixed phrase and 0 where
+    share of the best notice's words that a stretch holds, 1 for a fixed phrase and 0 where
     nothing matches.  Null texts count as empty; other columns are not read.
     """
     notices, phrases = notices or NOTICES, phrases or PHRASES

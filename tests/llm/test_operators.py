@@ -85,6 +85,15 @@ def test_shards_are_even_and_numbered_without_gaps(spark, no_docs):
     assert sharding.shard_slots(no_docs).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark):
+    rows = [(i, sentence(i // 7, 40)) for i in range(2800)] + [(i, sentence(999, 40)) for i in range(3000, 3600)]
+    got = sharding.shard_slots(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    shards, texts = defaultdict(set), dict(rows)
+    for r in got:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert [len(s) > 1 for s in shards.values()].count(True) == 1 and len(shards[sentence(999, 40)]) > 1
+
+
 def test_shards_take_odd_rows(odd_docs, odd_rows):
     got = {r.doc_id: r for r in sharding.shard_slots(odd_docs).collect()}
     assert len(got) == len({i for i, _ in odd_rows}) and got[40].size == 1 and got[40].text_crc32 == 0
@@ -169,6 +178,42 @@ def test_notices_are_found_in_other_wordings(spark, odd_docs, no_docs):
     assert licenses.find_notices(odd_docs).count() == odd_docs.count() and licenses.find_notices(no_docs).count() == 0
 
 
+def test_notices_are_found_wherever_they_stand_and_told_apart(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    spread = " ".join(f"{w} xx yy" for w in mit.split())
+    rows = [(i, f"{'word ' * i} {spread} {'word ' * 40}") for i in range(70)]
+    rows += [(100, "under the terms of the GNU General Public License, version 2"),
+             (101, "This work is licensed under the GNU General Public License, version 3"),
+             (102, "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+             (103, "A license to the MIT mascot, under glass, was released"), (104, " ".join(reversed(mit.split()))),
+             (105, mit.replace("free of charge", "free charge"))]
+    got = {r.doc_id: r.labels for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[i] for i in range(70)} == {"mit"}
+    assert [got[i] for i in range(100, 106)] == ["gpl", "gpl,gpl-3", "cc-by", "", "", "mit"]
+
+
+def test_longest_overlaps_equal_trying_all_stretches():
+    r = np.random.default_rng(2)
+    rows = [r.random(n) < share for n in (0, 1, 2, 5, 13, 30) for share in (0, 0.5, 0.8, 0.9, 1)]
+    at, length = decontamination.longest_overlaps(np.concatenate(rows), np.array([len(x) for x in rows]))
+    for row, a, n in zip(rows, at, length):
+        sizes = [j - i for i in range(len(row)) for j in range(i + 1, len(row) + 1) if 10 * row[i:j].sum() >= 8 * (j - i)]
+        assert n == max(sizes, default=0) and 10 * row[a:a + n].sum() >= 8 * n
+
+
+def test_a_phrase_that_many_items_share_is_one_passage(spark):
+    phrase = sentence(77, 15)
+    items = spark.createDataFrame([(i, f"{sentence(2000 + i, 12)} {phrase} {sentence(9000 + i, 12)}") for i in range(1000)],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{sentence(i)} {phrase} {sentence(-i - 1)}") for i in range(20)], "doc_id long, text string")
+    items_of, rows = Counter(), decontamination.contaminated(docs, items).collect()
+    for r in rows:
+        items_of[r.doc_id] += r.n_items
+        assert r.first_word <= 80 and r.n_equal >= 15  # a short word beside the phrase may agree by chance
+    assert items_of == {i: 1000 for i in range(20)} and len(rows) < 400
+    assert {(r.first_word, r.n_words) for r in rows if r.n_items > 500} == {(80, 15)}
+
+
 def test_replaced_words_do_not_hide_a_benchmark_passage(spark, odd_docs, no_docs):
     item = sentence(900, 40).split()
     changed = [("other" if i % 7 == 3 else w) for i, w in enumerate(item)]
