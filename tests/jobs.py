@@ -7,7 +7,8 @@ import importlib
 MODULES = ["opsreports.plans.sales", "opsreports.plans.warehouse", "opsreports.plans.scorecard",
            "opsreports.plans.subscribers", "opsreports.plans.tenure", "opsreports.plans.cohorts",
            "opsreports.plans.loads", "opsreports.plans.returns", "opsreports.plans.rings", "opsreports.plans.stock",
-           "opsreports.plans.submissions", "opsreports.plans.risk", "opsreports.streaming.jobs"]
+           "opsreports.plans.submissions", "opsreports.plans.funnel", "opsreports.plans.history", "opsreports.plans.risk",
+           "opsreports.streaming.jobs"]
 
 
 def job(name: str):
