@@ -6,21 +6,18 @@ exist, or form loops.
 
 * :func:`agent_hierarchy` resolves manager (parent) and master (grandparent)
   with two left self-joins and per-column fallbacks, as every report does.
-* :func:`agent_root_master` and :func:`agent_downline_size` work at any depth
-  by pointer doubling: each round joins the table of "ancestor 2^k steps up"
-  with itself, so a chain of length d needs about log2(d) rounds, each a
-  shuffle join of one row per agent.  Chains ending at a top are resolved
-  first; only agents whose path enters a loop go through the loop pass.  No (ancestor, descendant) pairs are
-  ever built; downline sizes are summed level by level over the doubling
-  table.  Each round's result (one row per agent) is written under the
-  shared checkpoint folder and read back, which cuts the lineage that
-  self-joins would otherwise double every round; the root and downline
-  passes stop as soon as every pointer has arrived.
+* :func:`agent_root_master` and :func:`agent_downline_size` work at any depth:
+  each round joins a table of pointers that lead a number of steps up with
+  itself, which makes them four times as long, so a chain of length d needs about
+  log4(d) rounds of joins with one row per agent.  Chains ending at a top are
+  resolved first; only agents whose path enters a loop go through the loop pass.
+  No (ancestor, descendant) pairs are ever built.  Each round's result (one row
+  per agent) is written under the shared checkpoint folder and read back, which
+  cuts the lineage; all passes stop as soon as every pointer has arrived.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 
@@ -66,10 +63,9 @@ HIERARCHY_COLUMNS = ["agent_id", "agent_name", "rep_status", "manager_id", "mana
                      "master_id", "master_name", "master_status"]
 
 
-def _rounds(agents: DataFrame) -> int:
-    """Doubling rounds so that 2**rounds exceeds any path or loop length."""
-    n = agents.count()
-    return max(1, math.ceil(math.log2(max(n, 2))) + 1)
+# Hops of one round.  Each takes every pointer as far as the round's table does, so a round makes pointers
+# four times as long, and tables are stored half as often as if they doubled.
+_HOPS = 3
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -77,12 +73,12 @@ def _cut(df: DataFrame) -> DataFrame:
 
     Each round is one row per agent, so this is one small write; reading it
     back gives the next round a plan of a single scan instead of a lineage
-    that doubles with every self-join.
+    that grows with every self-join.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "hierarchy", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _pointers(agents: DataFrame) -> DataFrame:
@@ -101,74 +97,70 @@ def _pointers(agents: DataFrame) -> DataFrame:
                     ((~self_or_null) & F.col("parent_known").isNull()).alias("dangling"))
 
 
-def _loop_roots(steps: DataFrame, rounds: int) -> DataFrame:
-    """(node, end, loop_min): where 2**rounds steps lead, and the smallest id met from there.
+def _loop_roots(steps: DataFrame, agents: int) -> DataFrame:
+    """(node, end, loop_min): where more steps than there are ``agents`` lead, and the smallest id met from there.
 
-    ``end`` is the terminal top of the path, or a node on the loop the path
-    runs into; in the latter case the smallest id over 2**rounds steps from
-    ``end`` covers the whole loop.
+    ``end`` is a node on the loop that the path runs into, and so many steps from
+    it cover the whole loop.
     """
-    cur = _cut(steps.select("node", F.col("nxt").alias("anc"), F.col("node").alias("pmin")))
-    for _ in range(rounds):
+    cur = steps.select("node", F.col("nxt").alias("anc"), F.col("node").alias("pmin"))
+    length = 1
+    while length <= agents:
         other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("pmin").alias("pmin2"))
-        cur = _cut(cur.join(other, "anc", "left")
-                   .select("node", F.col("anc2").alias("anc"), F.least("pmin", "pmin2").alias("pmin")))
+        for _ in range(_HOPS):
+            cur = cur.join(other, "anc").select("node", F.col("anc2").alias("anc"), F.least("pmin", "pmin2").alias("pmin"))
+        cur = _cut(cur)
+        length *= _HOPS + 1
     ends = cur.select(F.col("node").alias("anc"), F.col("pmin").alias("loop_min"))
-    return cur.select("node", F.col("anc")).join(ends, "anc", "left").select(
-        "node", F.col("anc").alias("end"), "loop_min")
+    return cur.select("node", "anc").join(ends, "anc").select("node", F.col("anc").alias("end"), "loop_min")
 
 
 def _to_terminals(steps: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(node, anc, depth) of the nodes whose path ends at the terminal top ``anc`` after ``depth`` steps, and
     (node) of all others, whose path runs into a loop; None without any.
 
-    Pointers double toward the tops, and a node takes part only until it has
-    arrived, so that no round joins on a top that many nodes share.  Depths of
+    Pointers grow toward the tops, and a node takes part only until it has
+    arrived, so that no join has a top that many nodes share as its key.  Depths of
     nodes below a top form a contiguous range: a round in which no node arrives
-    proves that none of the others ever will.  That takes about log2 of the
-    deepest chain.
+    proves that none of the others ever will.
     """
-    tops = steps.select(F.col("node").alias("nxt"), F.col("terminal").alias("nxt_terminal"))
-    cur = _cut(steps.join(tops, "nxt").select(
-        "node", F.col("nxt").alias("anc"), F.when(F.col("terminal"), 0).otherwise(1).alias("depth"),
-        F.col("nxt_terminal").alias("done")))
-    arrived = cur.where("done")
+    tops = steps.select(F.col("node").alias("nxt"), F.col("terminal").alias("done"))
+    cur = steps.join(tops, "nxt").select(
+        "node", F.col("nxt").alias("anc"), F.when(F.col("terminal"), 0).otherwise(1).alias("depth"), "done")
+    arrived, active = cur.where("done"), cur.where(~F.col("done"))
     while True:
-        active = cur.where(~F.col("done"))
+        other = arrived.unionByName(active).select(F.col("node").alias("at"), F.col("anc").alias("anc2"),
+                                                   F.col("depth").alias("depth2"), F.col("done").alias("done2"))
+        cur = active
+        for _ in range(_HOPS):
+            cur = lookup(cur.withColumn("at", F.when(~F.col("done"), F.col("anc"))), other, "at").select(
+                "node", F.coalesce("anc2", "anc").alias("anc"),
+                (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"), F.coalesce("done2", "done").alias("done"))
+        cur = _cut(cur)
         new, left = cur.agg(F.count_if("done"), F.count_if(~F.col("done"))).first()
+        arrived, active = arrived.unionByName(cur.where("done")), cur.where(~F.col("done"))
         if not left:
             return arrived.drop("done"), None
         if not new:
             return arrived.drop("done"), active.select("node")
-        other = arrived.unionByName(active).select(F.col("node").alias("anc"), F.col("anc").alias("anc2"),
-                                                   F.col("depth").alias("d2"), "done")
-        cur = _cut(active.drop("done").join(other, "anc").select(
-            "node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), "done"))
-        arrived = arrived.unionByName(cur.where("done"))
 
 
 def _loops(steps: DataFrame, unresolved: DataFrame) -> DataFrame:
     """(node, loop_min, on_loop, depth) for the nodes whose path runs into a loop.
 
-    Only those nodes take part, and every node on such a path is one of them,
-    so 2**rounds above their count covers any tail plus loop.
+    Only those nodes take part, and every node on such a path is one of them.
+    ``depth`` is the number of steps to the first arrival at the loop's smallest id:
+    with that id as a top, the paths are chains.
     """
     sub = _cut(steps.join(unresolved.select("node"), "node", "left_semi"))
-    ends = _loop_roots(sub, _rounds(sub))
+    ends = _loop_roots(sub, sub.count())
     landing = ends.select(F.col("end").alias("node")).distinct().withColumn("on_loop", F.lit(True))
     info = _cut(sub.join(ends, "node").join(landing, "node", "left")
                 .select("node", "nxt", "loop_min", F.coalesce("on_loop", F.lit(False)).alias("on_loop")))
-    # Steps to the first arrival at the loop minimum: the minimum becomes a top and pointers double.
     is_root = F.col("node") == F.col("loop_min")
-    cur = _cut(info.select("node", F.when(is_root, F.col("node")).otherwise(F.col("nxt")).alias("anc"),
-                           F.when(is_root, 0).otherwise(1).alias("depth"), is_root.alias("done")))
-    while not cur.where(~F.col("done")).isEmpty():
-        other = cur.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"),
-                           F.col("done").alias("done2"))
-        cur = _cut(cur.join(other, "anc", "left")
-                   .select("node", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"),
-                           F.col("done2").alias("done")))
-    return info.join(cur.select("node", "depth"), "node").select("node", "loop_min", "on_loop", "depth")
+    chains, _ = _to_terminals(info.select("node", F.when(is_root, F.col("node")).otherwise(F.col("nxt")).alias("nxt"),
+                                          is_root.alias("terminal")))
+    return info.join(chains.select("node", "depth"), "node").select("node", "loop_min", "on_loop", "depth")
 
 
 def _classify(agents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -206,9 +198,9 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
 
     Agents on a loop are above each other and above every agent whose path
     runs into the loop.  Below the loops the pointers form a forest; there a
-    node's downline is summed by doubling: ``below[k](a)`` counts descendants
-    within 2**k steps, and ``below[k+1](a) = below[k](a) + sum of below[k](c)``
-    over the nodes ``c`` exactly 2**k steps under ``a``.
+    node's downline is summed in rounds: if ``below(a)`` counts the descendants
+    within ``n`` steps, those within ``4 * n`` are ``below(a)`` plus the sum of
+    ``below(c)`` over the nodes ``c`` exactly ``n``, ``2 * n`` and ``3 * n`` steps under ``a``.
     """
     steps, _, loops = _classify(agents)
     info = (steps.join(loops.select("node", "loop_min", "on_loop"), "node", "left")
@@ -225,12 +217,15 @@ def agent_downline_size(agents: DataFrame) -> DataFrame:
     cur = _cut(cur.join(child_counts, "node", "left").select(
         "node", "up", F.coalesce("add", F.lit(0)).cast("long").alias("below")))
     while not cur.where(F.col("up").isNotNull()).isEmpty():
-        sums = (cur.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("node"))
-                .agg(F.sum("below").alias("add")))
-        jump = cur.select(F.col("node").alias("up"), F.col("up").alias("up2"))
-        cur = _cut(lookup(cur.join(sums, "node", "left"), jump, "up")
-                   .select("node", F.col("up2").alias("up"),
-                           (F.col("below") + F.coalesce("add", F.lit(0))).alias("below")))
+        jump = cur.select(F.col("node").alias("up"), F.col("up").alias("further"))
+        climbed = cur.withColumn("ups", F.array("up"))
+        for _ in range(_HOPS):
+            climbed = lookup(climbed, jump, "up").select(
+                "node", "below", F.col("further").alias("up"), F.array_append("ups", F.col("further")).alias("ups"))
+        sums = (climbed.select(F.explode(F.slice("ups", 1, _HOPS)).alias("node"), "below").where(F.col("node").isNotNull())
+                .groupBy("node").agg(F.sum("below").alias("add")))
+        cur = _cut(climbed.join(sums, "node", "left")
+                   .select("node", "up", (F.col("below") + F.coalesce("add", F.lit(0))).alias("below")))
 
     loop_sizes = (info.where(F.col("in_loop")).groupBy("loop_min")
                   .agg(F.count(F.when(F.col("on_loop"), 1)).alias("loop_size"),
