@@ -18,7 +18,8 @@ Each source is scanned once and reduced by a single conditional aggregate
 that evaluates every metric window at the same time, instead of one scan per
 metric.  The four results are joined to the roster; metrics never add up
 across roster rows.  Every time window compares a timestamp with midnights,
-so a later time on the last day falls out of the window.
+so a later time on the last day falls out of the window, unless the rules say
+``through_end_of_day``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsreports.functions import (count_if, from_midnight_to_midnight, greatest_strict, local_time, ratio4,
+from opsreports.functions import (count_if, from_midnight_to_midnight, greatest_strict, local_time, on_dates, ratio4,
                                   ten_minute_bucket, tenant_of_code, tenant_of_company)
 from opsreports.functions.exprs import as_date, date_lit, ts_lit
 from opsreports.operators.hierarchy import agent_hierarchy
@@ -58,6 +59,12 @@ class ScorecardRules:
     velocity_threshold: int = 5
     local_zone: str = "America/Chicago"
     roster_lookback_days: int = 90
+    # Whether windows on timestamps take in the whole last day, not just its first moment.
+    through_end_of_day: bool = False
+
+    def between(self, ts: str, start: dt.date, end: dt.date) -> Column:
+        """``ts`` lies in the window from ``start`` to ``end``."""
+        return (on_dates if self.through_end_of_day else from_midnight_to_midnight)(ts, start, end)
 
 
 @dataclass(frozen=True)
@@ -110,7 +117,7 @@ def line_aggregates(headers: DataFrame, lines: DataFrame, accounts: DataFrame |
     cols = ["agent_id", "account_id", "line_type", "activated_ts", "customer_status", "program_status",
             "address1"]
     base = latest_set_lines(headers, lines, *cols,
-                            where=F.col("agent_id").isNotNull() & from_midnight_to_midnight("activated_ts", lo, hi))
+                            where=F.col("agent_id").isNotNull() & rules.between("activated_ts", lo, hi))
     if "past90_start" in groups and accounts is not None:
         usage = accounts.select("account_id", greatest_strict("last_call_ts", "last_data_ts", "last_text_ts")
                                 .alias("last_use"))
@@ -122,7 +129,7 @@ def line_aggregates(headers: DataFrame, lines: DataFrame, accounts: DataFrame |
 
     def inside(name: str) -> Column:
         a, b = wins[name]
-        return from_midnight_to_midnight("activated_ts", a, b)
+        return rules.between("activated_ts", a, b)
 
     def used_after(days: int) -> Column:
         return F.col("last_use").isNotNull() & (
@@ -271,7 +278,7 @@ def agent_roster(accounts: DataFrame, order_states: DataFrame, agents: DataFrame
                  rules: ScorecardRules = ScorecardRules()) -> DataFrame:
     """Distinct (tenant, order login, agent with hierarchy) of accounts created around the period."""
     lookback = period.start - dt.timedelta(days=rules.roster_lookback_days)
-    recent = (accounts.where(from_midnight_to_midnight("created_ts", lookback, period.end)
+    recent = (accounts.where(rules.between("created_ts", lookback, period.end)
                              & F.col("agent_id").isNotNull() & ~F.col("agent_id").isin(*rules.house_agents))
               .select("account_id", "company_id", F.col("agent_id").alias("account_agent")))
     logins = order_states.where(F.col("agent_login").isNotNull()).select("account_id", "agent_login")

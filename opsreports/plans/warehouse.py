@@ -112,16 +112,22 @@ def cycle_count_by_bin(bins: DataFrame, counts: DataFrame, as_of=AS_OF, quarter:
 
 def cycle_count_progress(bins: DataFrame, counts: DataFrame, as_of=AS_OF, months=CAMPAIGN_MONTHS,
                          scheduled_days: int = SCHEDULED_DAYS, warehouse: str = ELIGIBLE_WAREHOUSE,
-                         level: str = ELIGIBLE_LEVEL) -> DataFrame:
+                         level: str = ELIGIBLE_LEVEL, distinct_bins: bool = False) -> DataFrame:
     """One row of campaign progress.
 
     ``bins_counted`` adds the daily distinct bin counts, so a recount counts
-    again and ``bins_not_counted`` can go negative.  The per-date figures and
+    again and ``bins_not_counted`` can go negative; with ``distinct_bins`` a bin
+    counts on its first date only.  The per-date figures and
     the eligible bins are stacked into one small frame and reduced by a single
     global aggregate; no join is needed to bring the two totals together.
     """
-    days = daily_figures(campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost",
-                                       warehouse=warehouse, level=level))
+    rows = campaign_rows(bins, counts, as_of, months, "captured_qty", "wms_qty", "unit_cost",
+                         warehouse=warehouse, level=level)
+    days = daily_figures(rows)
+    if distinct_bins:
+        first_dates = (rows.groupBy("bin_code").agg(F.to_date(F.min("counted_ts")).alias("count_date"))
+                       .groupBy("count_date").agg(F.count(F.lit(1)).alias("bins_counted")))
+        days = days.drop("bins_counted").join(first_dates, "count_date", "left")
     stacked = (days.select(F.lit(False).alias("is_bin"), "bins_counted", "wms_value",
                            (F.col("counted_value") - F.col("wms_value")).alias("net"))
                .unionByName(eligible_bins(bins, warehouse, level).select(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS = T.TimestampNTZType()
@@ -157,14 +158,29 @@ def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
     return registered
 
 
+# Texts that people type, and so spell in upper or lower case as they please.
+TYPED_TEXT = ("address1", "city", "agent_login", "agent", "counter_login")
+
+
+def fold_case(df: DataFrame, columns: tuple[str, ...] = TYPED_TEXT) -> DataFrame:
+    """``df`` with ``columns`` compared without regard to upper and lower case or blanks at the end.
+
+    Texts keep their spelling; grouping, joins and comparisons with literals take
+    ``'Elm St'`` and ``'ELM ST '`` as equal.  Filters on them no longer reach the Parquet scan.
+    """
+    return df.withColumns({c: F.collate(c, "UTF8_LCASE_RTRIM") for c in columns if c in df.columns})
+
+
 class Tables:
-    """Lazy access to the input tables of one data folder."""
+    """Lazy access to the input tables of one data folder, typed text folded by :func:`fold_case` if asked."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, folded: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.folded = folded
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        table = read_table(self.spark, self.data_dir, name)
+        return fold_case(table) if self.folded else table
