@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,13 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((target + smooth * raw) / (target.sum() + smooth)) - np.log(raw)
 
 
+def _id_numbers(ids: pa.Array) -> np.ndarray:
+    """A number for every id: whole numbers stand for themselves, other ids for a hash of their text."""
+    if pa.types.is_integer(ids.type):
+        return ids.cast(pa.int64()).fill_null(-1).to_numpy().astype(np.uint64)
+    return pd.util.hash_array(ids.cast(pa.string()).fill_null("").to_numpy(zero_copy_only=False), categorize=False)
+
+
 @dataclass
 class Sampler:
     """The weights of a fitted model, and the smallest key that was drawn."""
@@ -86,7 +94,7 @@ class Sampler:
         """Log importance of the rows of a batch, and the same with Gumbel noise."""
         feature, row = _features(batch)
         weight = np.bincount(row, weights=self.ratios[feature], minlength=batch.num_rows)
-        ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy().astype(np.uint64)
+        ids = _id_numbers(batch.column("doc_id"))
         uniform = (mix(ids + np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)).astype(float) + 0.5
         return weight, weight - np.log(-np.log(uniform / 2.0**53))
 

@@ -337,6 +337,31 @@ def test_importance_resampling_prefers_text_like_the_target(spark, odd_docs, no_
     assert resampling.keep_drawn(no_docs, labels).count() == 0
 
 
+def test_importance_equals_a_plain_count_of_features(spark):
+    rows = [(f"d{i}", sentence(i) if i % 3 else f"#{i} % % {i % 7}") for i in range(1, 200)] + [("d5", sentence(5)), (None, ""), ("n", None)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    known = spark.createDataFrame([(f"d{i}", int(i % 3 > 0)) for i in range(1, 150)], "doc_id string, quality int")
+    drawn, sampler = resampling.draw_documents(docs, known)
+    fit = {r.doc_id for r in known.where("quality = 1 AND pmod(xxhash64(doc_id, 1), 5) != 0").collect()}
+    features = [resampling._features(pa.RecordBatch.from_pydict({"text": pa.array([t], pa.string())}))[0].tolist() for _, t in rows]
+    raw = Counter(f for found in features for f in found)
+    target = Counter(f for (i, _), found in zip(rows, features) if i in fit for f in found)
+    size, total = resampling.FEATURES, sum(raw.values()) + resampling.FEATURES / 2
+    smooth = resampling.PRIOR * size
+
+    def ratio(f):
+        share = (raw[f] + 0.5) / total
+        return math.log((target[f] + smooth * share) / (sum(target.values()) + smooth) / share)
+
+    expected = defaultdict(set)
+    for (i, _), found in zip(rows, features):
+        expected[i].add(round(sum(map(ratio, found)), 6))
+    got = drawn.collect()
+    assert got and all(any(abs(r.log_weight - w) < 1e-5 for w in expected[r.doc_id]) for r in got)
+    assert min(r.key for r in got) == sampler.least_key
+    assert sorted(map(repr, (r.doc_id for r in resampling.keep_drawn(docs, known).collect()))) == sorted(map(repr, (r.doc_id for r in got)))
+
+
 def test_the_kth_largest_key_is_exact(spark):
     values = [float(v) for v in np.random.default_rng(1).normal(size=3000).round(2)]
     keys = spark.createDataFrame([(v,) for v in values], "key double")
