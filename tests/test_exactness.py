@@ -33,13 +33,12 @@ def test_ratios_are_exact_for_very_large_sums(spark):
         "100.00%", "-50.00%", "0.01%", "-0.01%", "33.33%", None, None]
 
 
-def test_an_empty_first_period_and_file_uris_are_stored(spark, scratch):
+def test_an_empty_first_period_and_file_uris_are_stored(spark, scratch, table):
     empty = spark.createDataFrame([], "agent string, n long")
     day = {"period_start": dt.date(2024, 1, 1)}
-    target = f"file://{scratch}/card"
-    assert replace_period(empty, target, day).count() == 0
-    assert replace_period(spark.createDataFrame([("a", 1)], empty.schema), target, day).count() == 1
-    assert replace_period(empty, target, day).count() == 0
+    assert replace_period(empty, table, day).count() == 0
+    assert replace_period(spark.createDataFrame([("a", 1)], empty.schema), table, day).count() == 1
+    assert replace_period(empty, table, day).count() == 0
     assert full_refresh(empty, f"file://{scratch}/whole").count() == 0
 
 
