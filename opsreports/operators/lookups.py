@@ -32,12 +32,14 @@ def _spread_key(facts: DataFrame, key: str):
     return F.coalesce(F.col(key), filler)
 
 
-def lookup(facts: DataFrame, dim: DataFrame, *keys: str) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """``facts`` left-joined to ``dim`` on all ``keys``; a NULL in any of them gets NULL lookup columns.
 
     ``dim`` must be unique on ``keys`` for the result to keep one row per fact.
+    ``tasks`` deals the facts to that many tasks instead of a number that Spark picks.
     """
-    f = facts.withColumns({f"__lookup_{k}": _spread_key(facts, k) for k in keys}).alias("f")
+    f = facts.withColumns({f"__lookup_{k}": _spread_key(facts, k) for k in keys})
+    f = (f if tasks is None else f.repartition(tasks, *[f"__lookup_{k}" for k in keys])).alias("f")
     d = dim.withColumnsRenamed({k: f"__dim_{k}" for k in keys}).alias("d")
     cond = reduce(and_, [(F.col(f"f.__lookup_{k}") == F.col(f"d.__dim_{k}")) & F.col(f"f.{k}").isNotNull() for k in keys])
     extra = [c for c in dim.columns if c not in keys]

@@ -9,9 +9,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsreports.functions import month_start, sum_if
+from opsreports.functions import count_if, month_start, sum_if
 from opsreports.operators.lookups import lookup
-from opsreports.plans.sales import clean_moves, is_credit, is_invoice, moves_of, with_route
+from opsreports.plans.sales import clean_moves, is_credit, is_invoice, moves_of
 from opsreports.sources import Tables, full_refresh, new_folder
 
 
@@ -48,28 +48,63 @@ def credits_matched_to_sales(moves: DataFrame, unique: bool = False) -> DataFram
 
 
 LEVELS = {"month": "all_months", "route_code": "all_routes", "product_class": "all_classes"}
+LINES_PER_TASK = 250_000
 
 
 def sales_dashboard_totals(moves: DataFrame, orders: DataFrame, stock: DataFrame, unique: bool = False) -> DataFrame:
     """Sales, cost, returns and customers per month, route and product class, with every subtotal and the grand total.
 
     In a subtotal the columns left out are NULL and their flag is true; a NULL with a
-    false flag is a value of its own.  The lines are summed once, per customer within
-    the finest level; all eight levels are then added up from these rows, which also
-    say which customers a level has.
+    false flag is a value of its own.
+
+    Money is summed and customers are counted in the finest level first; only its rows,
+    which no longer name customers, are added up to the eight levels.  So that this gives
+    each level's customers, a customer counts for a level only in the first of its own rows there.
+
+    The number of tasks follows the number of lines, so that a task's memory does not grow with it.
     """
-    lines = clean_moves(moves, "txn_ts", "order_id", "stock_code", "customer_id", "doc_type", "invoice_value", "cost_value",
-                        unique=unique)
-    lines = lookup(with_route(lines, orders, "route_code"), stock.select("stock_code", "product_class"), "stock_code")
-    money = "decimal(28,2)"
-    finest = lines.groupBy(month_start("txn_ts").alias("month"), "route_code", "product_class", "customer_id").agg(
+    tasks = max(moves.sparkSession.sparkContext.defaultParallelism, math.ceil(moves.count() / LINES_PER_TASK))
+    columns = ["txn_ts", "order_id", "stock_code", "customer_id", "doc_type", "invoice_value", "cost_value"]
+    lines = clean_moves(moves.select("move_id", *columns).repartition(tasks, "move_id"), *columns, unique=unique)
+    lines = lookup(lines, orders.select("order_id", "route_code"), "order_id", tasks=tasks)
+    lines = lookup(lines, stock.select("stock_code", "product_class"), "stock_code")
+    lines = lines.withColumn("month", month_start("txn_ts"))
+    money = ["net_sales", "gross_sales", "returns", "cost"]
+    sums = lines.groupBy(*LEVELS).agg(
         F.sum("invoice_value").alias("net_sales"), sum_if(is_invoice(), "invoice_value").alias("gross_sales"),
         sum_if(is_credit(), "invoice_value").alias("returns"), F.sum("cost_value").alias("cost"))
+    served, firsts = _note_first_of_customer(
+        lines.select(*LEVELS, "customer_id").distinct().repartition(tasks, "customer_id"), list(LEVELS))
+    served = served.groupBy(*LEVELS).agg(
+        *[count_if(F.col("customer_id").isNotNull() & F.col(first)).alias(first) for first in firsts.values()])
+    finest = sums.unionByName(served, allowMissingColumns=True)
     return (finest.cube(*LEVELS).agg(
         *[(F.grouping(column) == 1).alias(flag) for column, flag in LEVELS.items()],
-        *[F.sum(c).cast(money).alias(c) for c in ("net_sales", "gross_sales", "returns", "cost")],
-        F.count_distinct("customer_id").alias("customers"))
-        .select(*LEVELS, *LEVELS.values(), "net_sales", "gross_sales", "returns", "cost", "customers"))
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in money],
+        F.coalesce(*[F.when(F.grouping_id() == level, F.sum(first)) for level, first in firsts.items()], F.lit(0)).alias("customers"))
+        .select(*LEVELS, *LEVELS.values(), *money, "customers"))
+
+
+def _note_first_of_customer(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[int, str]]:
+    """``rows`` with a flag per level: is this the customer's first row with its values in the columns the level keeps?
+
+    Also returns the names of the flags by the level's grouping id.  No customer may have
+    two rows that are equal in all three ``columns``.  A customer's rows are put in three
+    orders, each of which serves the levels that keep the columns it begins with.
+    """
+    rows, firsts = rows.withColumn("first_0", F.lit(True)), {0: "first_0"}
+    for i in range(len(columns)):
+        order, flags = columns[i:] + columns[:i], {}
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        first = F.lag("customer_id").over(in_order).isNull()
+        for n, column in enumerate(order):
+            level = sum(2 ** (len(columns) - 1 - columns.index(c)) for c in order[n:])
+            if level not in firsts:
+                firsts[level] = f"first_{level}"
+                flags[firsts[level]] = first
+            first = first | ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
+        rows = rows.withColumns(flags)
+    return rows, firsts
 
 
 def goods_returned_together(moves: DataFrame, min_share: float = 0.001, min_baskets: int = 3, unique: bool = False) -> DataFrame:

@@ -75,6 +75,28 @@ def test_returned_sets_equal_a_plain_count(spark, odd):
     assert returns.goods_returned_together(moves.where("false")).count() == 0
 
 
+def test_dashboard_customers_equal_a_plain_count_at_every_level(spark, monkeypatch):
+    monkeypatch.setattr(returns, "LINES_PER_TASK", 20)
+    routes, classes = {1: "A", 2: "B", 3: None, 4: ""}, {"s1": "x", "s2": "y", "s3": None}
+    orders = frame(spark, "sales_orders", [{"order_id": k, "route_code": v} for k, v in routes.items()])
+    stock_master = frame(spark, "stock_master", [{"stock_code": k, "product_class": v} for k, v in classes.items()])
+    lines = [{"move_id": i, "txn_ts": f"2023-0{1 + i * i % 3}-1{i % 7}T10:00:00", "order_id": [1, 2, 3, 4, 9, None][i * 7 % 11 % 6],
+              "stock_code": ["s1", "s2", "s3", None][i * 5 % 13 % 4], "customer_id": [None, 1, 1, 1, 2, 3, 4, 5][i * 3 % 17 % 8],
+              "doc_type": "IC"[i % 2], "invoice_value": i} for i in range(150)]
+    served, sales = {}, Counter()
+    for r in lines:
+        values = (dt.date(2023, int(r["txn_ts"][5:7]), 1), routes.get(r["order_id"]), classes.get(r["stock_code"]))
+        for n in range(4):
+            for out in combinations(range(3), n):
+                key = tuple(None if k in out else v for k, v in enumerate(values)) + tuple(k in out for k in range(3))
+                served.setdefault(key, set()).add(r["customer_id"])
+                sales[key] += r["invoice_value"]
+    got = returns.sales_dashboard_totals(frame(spark, "sales_moves", lines + lines[:40]), orders, stock_master)
+    rows = got.collect()
+    assert len(rows) == len(served)
+    assert {tuple(r)[:6]: (r.customers, r.net_sales) for r in rows} == {k: (len(v - {None}), sales[k]) for k, v in served.items()}
+
+
 def test_open_bins_are_dealt_evenly_to_the_days_left(spark):
     bins = frame(spark, "bins", [{"bin_code": f"B{i:03d}", "warehouse": "01", "bin_level": "Remove from Grid"} for i in range(100)]
                  + [{"bin_code": "X", "warehouse": "02", "bin_level": "Remove from Grid"}])

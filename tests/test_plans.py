@@ -51,6 +51,12 @@ def _scan_blocks(text: str, table: str) -> list[str]:
     return [b for b in blocks if b.startswith("Scan parquet") and f"{table}.parquet" in b]
 
 
+def test_dashboard_lines_are_not_repeated_for_every_level(spark, sf0001):
+    nodes = re.split(r"\n\(\d+\) ", plan(spark, job("sales_dashboard_totals")(spark, sf0001)))
+    repeating = [n for n in nodes if n.startswith("Expand")]
+    assert repeating and not any("customer_id" in n for n in repeating)
+
+
 def test_date_range_reaches_the_scan_and_columns_are_pruned(spark, sf0001):
     text = plan(spark, job("customer_returns")(spark, sf0001))
     scan = _scan_blocks(text, "sales_moves")
